@@ -1,0 +1,104 @@
+"""Reference SQL (DuckDB dialect) stating what the master and cleaning jobs return.
+
+Each constant is a complete query over views named after the input tables
+(gen_points, load_points, countries). The test-suite runs them in DuckDB and
+compares with the Spark jobs. They are written independently of the Spark code:
+plain SQL grids, windows and conditional aggregation.
+"""
+
+_GREEN10 = ["B01", "B09", "B10", "B11", "B12", "B13", "B15", "B16", "B18", "B19"]
+
+# Hourly master rows: landed readings rolled up to the ceiling hour per country and type.
+_MASTER_CTE = """
+readings AS (
+    SELECT point_id, source_file, end_time, area_id, unit_name, psr_type, quantity FROM gen_points
+    UNION ALL
+    SELECT point_id, source_file, end_time, area_id, unit_name, 'All' AS psr_type, "load" AS quantity
+    FROM load_points
+),
+hourly AS (
+    SELECT regexp_extract(source_file, '(gen|load)_(..)', 2) AS country_code, psr_type,
+           date_trunc('hour', strptime(end_time, '%Y-%m-%dT%H:%M+00:00Z') - INTERVAL 1 MICROSECOND)
+               + INTERVAL 1 HOUR AS time,
+           point_id, area_id, unit_name, CASE WHEN isnan(quantity) THEN NULL ELSE quantity END AS quantity
+    FROM readings
+),
+master AS (
+    SELECT c.country_id, h.psr_type, h.time,
+           arg_min({'a': h.area_id, 'u': h.unit_name}, h.point_id).a AS area_id,
+           arg_min({'a': h.area_id, 'u': h.unit_name}, h.point_id).u AS unit_name,
+           coalesce(sum(h.quantity), 0)::DOUBLE AS quantity
+    FROM hourly h JOIN countries c ON c.country_code = h.country_code
+    GROUP BY c.country_id, h.psr_type, h.time
+)"""
+
+HOURLY_MASTER_SQL = f"""
+WITH {_MASTER_CTE}
+SELECT country_id, psr_type, time, area_id, unit_name, quantity FROM master
+"""
+
+
+def _fill(src: str, keys: str) -> str:
+    """Linear fill by time within keys; edges take the nearest value."""
+    return f"""
+    SELECT *, coalesce(v, pv + (nv - pv) * (epoch(time) - pt) / (nt - pt), pv, nv) AS filled
+    FROM (
+        SELECT *,
+            last_value(v IGNORE NULLS) OVER up AS pv,
+            last_value(CASE WHEN v IS NOT NULL THEN epoch(time) END IGNORE NULLS) OVER up AS pt,
+            first_value(v IGNORE NULLS) OVER down AS nv,
+            first_value(CASE WHEN v IS NOT NULL THEN epoch(time) END IGNORE NULLS) OVER down AS nt
+        FROM {src}
+        WINDOW up AS (PARTITION BY {keys} ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+               down AS (PARTITION BY {keys} ORDER BY time ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+    )"""
+
+
+_CLEAN_CTE = f"""{_MASTER_CTE},
+load_rows AS (SELECT country_id, time, quantity AS v FROM master WHERE psr_type = 'All' AND country_id <> 1),
+load_grid AS (
+    SELECT c.country_id, unnest(generate_series(b.lo, b.hi, INTERVAL 1 HOUR)) AS time
+    FROM (SELECT DISTINCT country_id FROM load_rows) c,
+         (SELECT min(time) AS lo, max(time) AS hi FROM load_rows) b
+),
+load_dense AS (SELECT g.country_id, g.time, l.v FROM load_grid g LEFT JOIN load_rows l USING (country_id, time)),
+clean_load AS (SELECT time, country_id, filled AS load FROM ({_fill('load_dense', 'country_id')})),
+gen_rows AS (SELECT country_id, psr_type, time, quantity AS v FROM master WHERE psr_type <> 'All' AND country_id <> 1),
+gen_grid AS (
+    SELECT c.country_id, t.psr_type, unnest(generate_series(b.lo, b.hi, INTERVAL 1 HOUR)) AS time
+    FROM (SELECT DISTINCT country_id FROM gen_rows) c,
+         (SELECT DISTINCT psr_type FROM gen_rows) t,
+         (SELECT min(time) AS lo, max(time) AS hi FROM gen_rows) b
+),
+gen_dense AS (
+    SELECT g.country_id, g.psr_type, g.time,
+           CASE WHEN count(r.v) OVER (PARTITION BY g.country_id, g.psr_type) = 0 THEN 0.0 ELSE r.v END AS v
+    FROM gen_grid g LEFT JOIN gen_rows r USING (country_id, psr_type, time)
+),
+gen_filled AS (SELECT time, country_id, psr_type, filled FROM ({_fill('gen_dense', 'country_id, psr_type')})),
+clean_gen AS (
+    SELECT time, country_id,
+        {", ".join(f"coalesce(max(CASE WHEN psr_type = '{t}' THEN filled END), 0.0) AS {t}" for t in _GREEN10)}
+    FROM gen_filled GROUP BY time, country_id
+),
+clean AS (
+    SELECT l.time, l.country_id, l.load, {", ".join(f"g.{t}" for t in _GREEN10)}
+    FROM clean_load l JOIN clean_gen g USING (country_id, time)
+)"""
+
+CLEAN_LOAD_SQL = f"WITH {_CLEAN_CTE}\nSELECT time, country_id, load FROM clean_load"
+
+CLEAN_GENERATION_SQL = f"WITH {_CLEAN_CTE}\nSELECT * FROM clean_gen"
+
+CLEAN_TABLE_SQL = f"WITH {_CLEAN_CTE}\nSELECT * FROM clean"
+
+# Largest observed surplus per hour: ties to the lowest country id.
+OBSERVED_WINNER_SQL = f"""
+WITH {_CLEAN_CTE},
+surplus AS (SELECT time, country_id, {" + ".join(_GREEN10)} - load AS surplus FROM clean),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY time ORDER BY surplus DESC, country_id ASC) AS r
+    FROM surplus WHERE surplus IS NOT NULL
+)
+SELECT time, country_id::INTEGER AS target, surplus FROM ranked WHERE r = 1
+"""
