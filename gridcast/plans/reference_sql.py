@@ -102,3 +102,82 @@ ranked AS (
 )
 SELECT time, country_id::INTEGER AS target, surplus FROM ranked WHERE r = 1
 """
+
+_TIME = "strptime(end_time, '%Y-%m-%dT%H:%M+00:00Z')"
+
+# Generation readings per file summed into ceiling hours, with the number of readings.
+HOURLY_ROLLUP_CEIL_SQL = f"""
+SELECT source_file,
+       date_trunc('hour', {_TIME} - INTERVAL 1 MICROSECOND) + INTERVAL 1 HOUR AS time,
+       coalesce(sum(CASE WHEN isnan(quantity) THEN NULL ELSE quantity END), 0)::DOUBLE AS quantity,
+       count(*) AS n_rows
+FROM gen_points GROUP BY 1, 2
+"""
+
+# Load readings per file summed by the nearest hour, half hours to the even hour.
+HOURLY_ROLLUP_ROUND_SQL = f"""
+SELECT source_file,
+       make_timestamp((round_even(epoch({_TIME}) / 3600, 0) * 3600 * 1000000)::BIGINT) AS time,
+       coalesce(sum(CASE WHEN isnan("load") THEN NULL ELSE "load" END), 0)::DOUBLE AS "load"
+FROM load_points GROUP BY 1, 2
+"""
+
+# Area, unit and type of the smallest point_id per file and ceiling hour.
+FIRST_PER_HOUR_SQL = f"""
+SELECT source_file,
+       date_trunc('hour', {_TIME} - INTERVAL 1 MICROSECOND) + INTERVAL 1 HOUR AS time,
+       arg_min({{'a': area_id, 'u': unit_name, 't': psr_type}}, point_id).a AS area_id,
+       arg_min({{'a': area_id, 'u': unit_name, 't': psr_type}}, point_id).u AS unit_name,
+       arg_min({{'a': area_id, 'u': unit_name, 't': psr_type}}, point_id).t AS psr_type
+FROM gen_points GROUP BY 1, 2
+"""
+
+_GREEN12 = ["B01", "B09", "B10", "B11", "B12", "B13", "B14", "B15", "B16", "B17", "B18", "B19"]
+
+_LOAD_GRID_CTE = f"""{_MASTER_CTE},
+grid_load_rows AS (
+    SELECT country_id,
+           make_timestamp((round_even(epoch(time) / 3600, 0) * 3600 * 1000000)::BIGINT) AS time,
+           coalesce(sum(quantity), 0)::DOUBLE AS load
+    FROM master WHERE psr_type = 'All' GROUP BY 1, 2
+),
+grid_hours AS (
+    SELECT c.country_id, unnest(generate_series(b.lo, b.hi, INTERVAL 1 HOUR)) AS time
+    FROM (SELECT DISTINCT country_id FROM grid_load_rows) c,
+         (SELECT min(time) AS lo, max(time) AS hi FROM grid_load_rows) b
+),
+load_grid AS (
+    SELECT g.time, g.country_id, r.load FROM grid_hours g LEFT JOIN grid_load_rows r USING (country_id, time)
+)"""
+
+# Hourly load of every country on the complete hour grid, gaps null.
+HOURLY_LOAD_GRID_SQL = f"WITH {_LOAD_GRID_CTE}\nSELECT * FROM load_grid"
+
+# Wide table: load grid inner-joined to observed generation, re-gridded, imputed and pivoted.
+WIDE_TABLE_SQL = f"""
+WITH {_LOAD_GRID_CTE},
+green AS (
+    SELECT time, country_id,
+           coalesce(sum(CASE WHEN psr_type IN ({", ".join(f"'{t}'" for t in _GREEN12)}) THEN quantity END), 0)::DOUBLE AS green
+    FROM master WHERE psr_type <> 'All' GROUP BY 1, 2
+),
+joined AS (SELECT l.time, l.country_id, l.load, g.green FROM load_grid l JOIN green g USING (country_id, time)),
+wide_hours AS (
+    SELECT c.country_id, unnest(generate_series(b.lo, b.hi, INTERVAL 1 HOUR)) AS time
+    FROM (SELECT DISTINCT country_id FROM joined) c,
+         (SELECT min(time) AS lo, max(time) AS hi FROM joined) b
+),
+regrid AS (
+    SELECT h.time, h.country_id, j.load, coalesce(j.green, 0) AS green
+    FROM wide_hours h LEFT JOIN joined j USING (country_id, time)
+),
+imputed AS (
+    SELECT time, country_id, green,
+           coalesce(load, (lag(load) OVER w + lead(load) OVER w) / 2, 0) AS load
+    FROM regrid WINDOW w AS (PARTITION BY country_id ORDER BY time)
+)
+SELECT time,
+    {", ".join(f"coalesce(max(CASE WHEN country_id = {k} THEN green END), 0) AS green_energy_{k}" for k in range(9))},
+    {", ".join(f"coalesce(max(CASE WHEN country_id = {k} THEN load END), 0) AS load_{k}" for k in range(9))}
+FROM imputed GROUP BY time
+"""
