@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -77,3 +77,15 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame as Parquet below the shared checkpoint folder and read it back.
+
+    Cuts the lineage of a result that later steps scan several times, without
+    recomputing it and without relying on executor-local storage.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast import schemas
-from gridcast.config import ship_library
+from gridcast.config import materialize, ship_library
 from gridcast.energy import GREEN10, MODEL_SERIES
 from gridcast.operators.features import (N_FEATURES, N_LAGS, SERIES_KEYS, feature_matrix, linear_score,
                                          next_row_features, scaled, scaling)
@@ -133,7 +133,7 @@ def holdout_rmse(predictions: DataFrame) -> DataFrame:
 
 def forecast_next_hour(series: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Refit on all rows (no holdout) and forecast the hour after each series' data."""
-    fm = feature_matrix(series, holdout_fraction=0.0)
+    fm = materialize(feature_matrix(series, holdout_fraction=0.0), "features-all-rows")
     models = fit_models(fm, alpha)
     last = fm.where(F.col("trend") == F.col("n_rows"))
     nxt = next_row_features(last)
@@ -167,7 +167,7 @@ def predicted_winner(predictions: DataFrame, with_surplus: bool = False) -> Data
 
 def models_and_backtest(clean: DataFrame, alpha: float = ALPHA) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Feature matrix, fitted models and holdout predictions of a clean table."""
-    fm = feature_matrix(series_long(clean))
+    fm = materialize(feature_matrix(series_long(clean)), "features")
     models = fit_models(fm, alpha)
     return fm, models, backtest(fm, models)
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.config import prepare_session, run_folder
+from gridcast.config import materialize, prepare_session, run_folder
 from gridcast.energy import GREEN10, LOAD_TYPE, MODELLED_COUNTRY_IDS, PSR_TYPES
 from gridcast.functions import time as TM
 from gridcast.functions.calendar import cyclical_columns
@@ -66,7 +66,7 @@ def _is_load() -> F.Column:
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table, checkpointed: the forecasting steps scan it several times."""
-    return C.clean_from_master(materialized_master(spark, folder)).checkpoint()
+    return materialize(C.clean_from_master(materialized_master(spark, folder)), "clean")
 
 
 # ----------------------------------------------------------------- master tables
@@ -318,7 +318,7 @@ def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Split the wide table in time order and write train and test tables."""
-    wide = C.wide_table(materialized_master(spark, folder)).checkpoint()
+    wide = materialize(C.wide_table(materialized_master(spark, folder)), "wide")
     labelled = chrono_split(wide)
     out = run_folder(spark, "wide-split")
     for part in ("train", "test"):
@@ -357,7 +357,7 @@ def observed_surplus_winner(spark: SparkSession, folder: str) -> DataFrame:
 
 def winner_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Hours won per country and its share of all hours."""
-    clean = C.clean_from_master(materialized_master(spark, folder)).checkpoint()
+    clean = materialize(C.clean_from_master(materialized_master(spark, folder)), "clean")
     winners = C.observed_winner(clean)
     total = winners.select(F.count(F.lit(1))).scalar()
     won = winners.groupBy(F.col("target").alias("country_id")).agg(F.count(F.lit(1)).alias("hours_won"))
@@ -477,8 +477,8 @@ def scale_features(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- forecasting
 
 def _fitted(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    fm = FE.feature_matrix(_series(spark, folder)).checkpoint()
-    return fm, FC.fit_models(fm).checkpoint()
+    fm = materialize(FE.feature_matrix(_series(spark, folder)), "features")
+    return fm, materialize(FC.fit_models(fm), "models")
 
 
 def fit_series_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,6 +511,6 @@ def forecast_next_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_next_hour_winner(spark: SparkSession, folder: str) -> DataFrame:
     """Country expected to have the largest green surplus in the hour after the data."""
-    preds = FC.forecast_next_hour(_series(spark, folder)).checkpoint()
+    preds = materialize(FC.forecast_next_hour(_series(spark, folder)), "next-hour")
     return FC.predicted_winner(preds, with_surplus=True)
 

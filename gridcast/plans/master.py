@@ -69,14 +69,17 @@ def document_master(docs: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def write_master(master: DataFrame, folder: str) -> tuple[str, str]:
-    """Write the generation and load master tables (Parquet); returns their paths."""
-    gen_path, load_path = f"{folder}/master_gen", f"{folder}/master_load"
-    master.where(F.col("psr_type") != LOAD_TYPE).write.mode("overwrite").parquet(gen_path)
-    master.where(F.col("psr_type") == LOAD_TYPE).write.mode("overwrite").parquet(load_path)
-    return gen_path, load_path
+    """Write the generation and load master tables in one pass; returns their paths.
+
+    Both live below ``folder`` as ``table=master_gen`` and ``table=master_load``
+    (Parquet), so the roll-up runs once and each table can be read on its own.
+    """
+    kind = F.when(F.col("psr_type") == LOAD_TYPE, "master_load").otherwise("master_gen")
+    master.withColumn("table", kind).write.mode("overwrite").partitionBy("table").parquet(folder)
+    return f"{folder}/table=master_gen", f"{folder}/table=master_load"
 
 
 def read_master(spark: SparkSession, folder: str) -> DataFrame:
     """Read both written master tables back with the declared schema."""
     read = spark.read.schema(schemas.MASTER)
-    return read.parquet(f"{folder}/master_gen").unionByName(read.parquet(f"{folder}/master_load"))
+    return read.parquet(f"{folder}/table=master_gen").unionByName(read.parquet(f"{folder}/table=master_load"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.config import prepare_session, run_folder
+from gridcast.config import materialize, prepare_session, run_folder
 from gridcast.functions.time import minutes_between, try_parse_landed_time
 from gridcast.operators.lookup import bounded_broadcast
 from gridcast.plans.jobs import materialized_master
@@ -63,7 +63,7 @@ def landed_points_validation(spark: SparkSession, folder: str) -> DataFrame:
         ("gen_points", "gen", tables.read_gen_points(spark, folder)),
         ("load_points", "load", tables.read_load_points(spark, folder)),
     ):
-        checked = validation_reasons(rows, kind, countries, areas).checkpoint()
+        checked = materialize(validation_reasons(rows, kind, countries, areas), "checked")
         checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
             f"{out}/validated/{name}"
         )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.config import prepare_session, run_folder
+from gridcast.config import materialize, prepare_session, run_folder
 from gridcast.energy import COUNTRY_IDS
 from gridcast.operators.features import feature_matrix
 from gridcast.operators.split import chronological_split
@@ -101,7 +101,7 @@ def processing_stage_run(spark: SparkSession, layout: RunLayout) -> DataFrame:
     """Read the master tables back; write clean, train and test; return their row counts."""
     master = read_master(spark, layout.master)
     FS.write_clean_csv(C.clean_from_master(master), layout.clean)
-    wide = C.wide_table(master).checkpoint()
+    wide = materialize(C.wide_table(master), "wide")
     labelled = chronological_split(wide)
     FS.write_wide_csv(labelled.where(F.col("split") == "train").drop("split"), layout.train)
     FS.write_wide_csv(labelled.where(F.col("split") == "test").drop("split"), layout.test)
@@ -120,7 +120,7 @@ def written_counts(spark: SparkSession, layout: RunLayout) -> DataFrame:
 def training_stage_run(spark: SparkSession, layout: RunLayout) -> DataFrame:
     """Read the clean table back, fit every series and write the model table."""
     clean = FS.read_clean_csv(spark, layout.clean)
-    fm = feature_matrix(FC.series_long(clean)).checkpoint()
+    fm = materialize(feature_matrix(FC.series_long(clean)), "features")
     FS.write_models(FC.fit_models(fm), layout.models)
     models = FS.read_models(spark, layout.models)
     # Series too short to fit keep null weights; they are listed in their own table.

@@ -97,32 +97,40 @@ def series_counts(series: Column) -> tuple[Column, Column, Column]:
 def document_points(parsed: DataFrame) -> DataFrame:
     """One row per Point of every Period of every TimeSeries, in document order.
 
-    Adds series_index, period_index and position (all 1-based), minutes,
-    start_time, end_time, area fields, unit, psr_type and quantity. A series
-    without a Period gives no rows; a resolution other than PT<n>M fails.
+    Adds series_index, period_index and position (all 1-based), point_pos
+    (0-based place in its period), minutes, start_time, end_time, the area
+    fields, unit, the series' production type and quantity. A series without a
+    Period gives no rows; a resolution other than PT<n>M fails the query.
+    Each explode step keeps only the fields still needed, so a point row never
+    carries its whole parent series.
     """
-    s = parsed.select("*", F.posexplode("series").alias("series_pos", "ts")).drop("series")
-    p = s.select("*", F.posexplode("ts.Period").alias("period_pos", "period"))
-    pt = p.select("*", F.posexplode("period.Point").alias("point_pos", "point"))
-    minutes = resolution_minutes(F.col("period.resolution"))
-    start = parse_document_time(F.col("period.timeInterval.start"))
-    position = F.col("point.position").cast("int")
-    out = pt.select(
-        *[c for c in parsed.columns if c != "series"],
+    base = [c for c in parsed.columns if c != "series"]
+    s = parsed.select(*base, F.posexplode("series").alias("series_pos", "ts")).select(
+        *base,
         (F.col("series_pos") + 1).alias("series_index"),
         F.col("ts.mRID").alias("series_mrid"),
-        (F.col("period_pos") + 1).alias("period_index"),
-        F.col("point_pos").alias("point_pos"),
-        position.alias("position"),
-        minutes.alias("minutes"),
-        start.alias("period_start_time"),
         F.col("ts").getField("inBiddingZone_Domain.mRID").alias("in_area"),
         F.col("ts").getField("outBiddingZone_Domain.mRID").alias("out_area"),
         F.col("ts").getField("quantity_Measure_Unit.name").alias("unit_name"),
         F.col("ts.MktPSRType.psrType").alias("series_psr_type"),
+        F.col("ts.Period").alias("_periods"),
+    )
+    series_cols = [c for c in s.columns if c != "_periods"]
+    p = s.select(*series_cols, F.posexplode("_periods").alias("period_pos", "period")).select(
+        *series_cols,
+        (F.col("period_pos") + 1).alias("period_index"),
+        parse_document_time(F.col("period.timeInterval.start")).alias("period_start_time"),
+        resolution_minutes(F.col("period.resolution")).alias("minutes"),
+        F.col("period.Point").alias("_points"),
+    )
+    period_cols = [c for c in p.columns if c != "_points"]
+    pt = p.select(*period_cols, F.posexplode("_points").alias("point_pos", "point")).select(
+        *period_cols,
+        "point_pos",
+        F.col("point.position").cast("int").alias("position"),
         F.col("point.quantity").try_cast("double").alias("quantity"),
     )
-    out = out.withColumn("end_time", point_end_time("period_start_time", "minutes", "position"))
+    out = pt.withColumn("end_time", point_end_time("period_start_time", "minutes", "position"))
     return out.withColumn("start_time", add_minutes("end_time", -F.col("minutes")))
 
 
