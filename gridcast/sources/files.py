@@ -91,12 +91,12 @@ def write_master_csv(master: DataFrame, folder: str) -> tuple[str, str]:
         F.col("_c0").alias(""), "Time", F.col("area_id").alias("AreaID"),
         F.col("unit_name").alias("UnitName"), F.col("psr_type").alias("PsrType"),
         "quantity", F.col("country_id").alias("CountryID"),
-    ).write.mode("overwrite").option("header", True).csv(gen_path)
+    ).write.mode("overwrite").option("header", True).option("emptyValue", "").csv(gen_path)
     load = with_row_index(m.where(F.col("psr_type") == LOAD_TYPE), ["area_id", "country_id", "time"])
     load.select(
         F.col("_c0").alias(""), F.col("area_id").alias("AreaID"), F.col("country_id").alias("CountryID"),
         F.col("psr_type").alias("PsrType"), "Time", F.col("unit_name").alias("UnitName"), "quantity",
-    ).write.mode("overwrite").option("header", True).csv(load_path)
+    ).write.mode("overwrite").option("header", True).option("emptyValue", "").csv(load_path)
     return gen_path, load_path
 
 
