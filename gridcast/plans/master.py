@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcast import schemas
 from gridcast.energy import LOAD_TYPE
@@ -71,15 +72,23 @@ def document_master(docs: DataFrame, countries: DataFrame) -> DataFrame:
 def write_master(master: DataFrame, folder: str) -> tuple[str, str]:
     """Write the generation and load master tables in one pass; returns their paths.
 
-    Both live below ``folder`` as ``table=master_gen`` and ``table=master_load``
-    (Parquet), so the roll-up runs once and each table can be read on its own.
+    Both live below ``folder`` as ``table=master_gen`` and ``table=master_load``,
+    each partitioned by ``psr_type``. The roll-up runs once, each table can be
+    read on its own, and filters on the production type ('All', the green
+    types) prune files instead of scanning them.
     """
     kind = F.when(F.col("psr_type") == LOAD_TYPE, "master_load").otherwise("master_gen")
-    master.withColumn("table", kind).write.mode("overwrite").partitionBy("table").parquet(folder)
+    master.withColumn("table", kind).write.mode("overwrite").partitionBy("table", "psr_type").parquet(folder)
     return f"{folder}/table=master_gen", f"{folder}/table=master_load"
 
 
+_STORED = T.StructType(
+    [f for f in schemas.MASTER.fields if f.name != "psr_type"]
+    + [T.StructField("table", T.StringType()), T.StructField("psr_type", T.StringType())]
+)
+
+
 def read_master(spark: SparkSession, folder: str) -> DataFrame:
     """Read both written master tables back with the declared schema."""
-    read = spark.read.schema(schemas.MASTER)
-    return read.parquet(f"{folder}/table=master_gen").unionByName(read.parquet(f"{folder}/table=master_load"))
+    stored = spark.read.schema(_STORED).option("basePath", folder).parquet(folder)
+    return stored.select(*MASTER_COLUMNS)
