@@ -1,9 +1,9 @@
 """Lasso solve on Gram statistics, used inside Spark tasks.
 
 Minimises  sum((y - b - x.w)^2) / (2m) + alpha * |w|_1  with a free intercept.
-Spark computes the sufficient statistics (n, sum x, sum y, X'X, X'y) with a
-distributed aggregate; this module only solves the small p x p problem of one
-series: cyclic coordinate descent on the centred Gram matrix, followed by an
+Spark tasks reduce their rows to per-series moments (count, means, centred
+co-moments, minima and maxima); this module combines such partial moments and
+solves the small p x p problem of one series: cyclic coordinate descent on the centred Gram matrix, followed by an
 exact active-set step that is accepted only when it satisfies the optimality
 (KKT) conditions.
 """
@@ -85,3 +85,48 @@ def fit_from_stats(n: float, sx: np.ndarray, sy: float, sxx: np.ndarray, sxy: np
     c = sxy / n - mx * my
     w, converged = lasso_from_gram(G, c, alpha)
     return float(my - mx @ w), w, converged
+
+
+class Moments:
+    """Count, mean, centred co-moment matrix, minimum and maximum of rows z = [x, y].
+
+    Partial moments from different tasks combine exactly with the pairwise
+    update of Chan, Golub and LeVeque, which stays accurate when values are
+    large compared with their spread.
+    """
+
+    def __init__(self, n: int, mean: np.ndarray, m2: np.ndarray, lo: np.ndarray, hi: np.ndarray):
+        self.n, self.mean, self.m2, self.lo, self.hi = n, mean, m2, lo, hi
+
+    @classmethod
+    def of(cls, z: np.ndarray) -> "Moments":
+        mean = z.mean(axis=0)
+        zc = z - mean
+        return cls(z.shape[0], mean, zc.T @ zc, z.min(axis=0), z.max(axis=0))
+
+    def merge(self, other: "Moments") -> "Moments":
+        n = self.n + other.n
+        delta = other.mean - self.mean
+        mean = self.mean + delta * (other.n / n)
+        m2 = self.m2 + other.m2 + np.outer(delta, delta) * (self.n * other.n / n)
+        return Moments(n, mean, m2, np.minimum(self.lo, other.lo), np.maximum(self.hi, other.hi))
+
+
+def fit_scaled_lasso(moments: Moments, alpha: float) -> tuple[float, np.ndarray, np.ndarray, np.ndarray, bool]:
+    """Lasso on min-max scaled inputs from the moments of z = [x, y].
+
+    Each input is scaled as (x - x_min) / x_range over the same rows, with a
+    zero range replaced by 1; y is not scaled. Returns (intercept, weights,
+    x_min, x_range, converged).
+    """
+    p = moments.mean.size - 1
+    n = float(moments.n)
+    x_min = moments.lo[:p]
+    x_range = moments.hi[:p] - x_min
+    x_range = np.where(x_range == 0, 1.0, x_range)
+    G = moments.m2[:p, :p] / np.outer(x_range, x_range) / n
+    G = (G + G.T) / 2.0
+    c = moments.m2[:p, p] / x_range / n
+    w, converged = lasso_from_gram(G, c, alpha)
+    mean_scaled = (moments.mean[:p] - x_min) / x_range
+    return float(moments.mean[p] - mean_scaled @ w), w, x_min, x_range, converged

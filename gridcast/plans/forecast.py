@@ -1,10 +1,11 @@
 """Per-series lasso autoregressions: fit, backtest, error and next-hour forecast.
 
 Work is partitioned by series. The fit never ships a series' rows to Python
-as one group: each task folds its Arrow batches into per-series sums
-(n, sum x, sum y, X'X, X'y) with NumPy, Spark shuffles those small partial
-sums by series, and one small p x p lasso problem is solved per series.
-Scoring is a JVM expression over the model table.
+as one group: each task folds its Arrow batches into per-series moments
+(count, means, centred co-moments, minima and maxima) with NumPy, Spark
+shuffles only those small partial moments by series, and one small p x p
+lasso problem is solved per series. Scoring is a JVM expression over the
+model table.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from gridcast import schemas
 from gridcast.config import materialize, ship_library
 from gridcast.energy import GREEN10, MODEL_SERIES
-from gridcast.operators.features import (N_FEATURES, N_LAGS, SERIES_KEYS, feature_matrix, linear_score,
-                                         next_row_features, scaled, scaling)
-from gridcast.operators.lasso import fit_from_stats
+from gridcast.operators.features import (N_LAGS, SERIES_KEYS, feature_matrix, linear_score,
+                                         next_row_features, scaled)
+from gridcast.operators.lasso import Moments, fit_scaled_lasso
 from gridcast.operators.rank import largest_per_time
 from gridcast.operators.reshape import unpivot_columns
 
@@ -29,10 +30,13 @@ ALPHA = 1.0
 MODEL_COLUMNS = [f.name for f in schemas.MODELS.fields]
 
 _PARTIAL_SCHEMA = (
-    "country_id int, series string, n long, sx array<double>, sy double, "
-    "sxx array<double>, sxy array<double>"
+    "country_id int, series string, n long, mean array<double>, m2 array<double>, "
+    "lo array<double>, hi array<double>"
+)
+_SOLUTION_SCHEMA = (
+    "country_id int, series string, intercept double, coef array<double>, x_min array<double>, "
+    "x_range array<double>, n_fit long, converged boolean"
 )
-_SOLUTION_SCHEMA = "country_id int, series string, intercept double, coef array<double>, n_fit long, converged boolean"
 
 
 def series_long(clean: DataFrame, names: list[str] = MODEL_SERIES) -> DataFrame:
@@ -42,39 +46,41 @@ def series_long(clean: DataFrame, names: list[str] = MODEL_SERIES) -> DataFrame:
     )
 
 
-def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    acc: dict[tuple, list] = {}
+def _partial_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold a task's rows into per-series moments of z = [features, value]."""
+    acc: dict[tuple, Moments] = {}
     for pdf in batches:
         if pdf.empty:
             continue
         for key, g in pdf.groupby(["country_id", "series"], sort=False):
-            X = np.vstack(g["x"].to_numpy()).astype(float)
-            y = g["y"].to_numpy(dtype=float)
-            parts = [len(y), X.sum(axis=0), y.sum(), X.T @ X, X.T @ y]
-            if key in acc:
-                acc[key] = [a + b for a, b in zip(acc[key], parts)]
-            else:
-                acc[key] = parts
-    for (country, series), (n, sx, sy, sxx, sxy) in acc.items():
-        yield pd.DataFrame(
-            {
-                "country_id": [country], "series": [series], "n": [int(n)], "sx": [sx.tolist()],
-                "sy": [float(sy)], "sxx": [sxx.ravel().tolist()], "sxy": [sxy.tolist()],
-            }
-        )
-
-
-def _solver(alpha: float, p: int):
+            z = np.column_stack([np.vstack(g["features"].to_numpy()).astype(float), g["value"].to_numpy(dtype=float)])
+            m = Moments.of(z)
+            acc[key] = acc[key].merge(m) if key in acc else m
+    for (country, series), m in acc.items():
+        yield pd.DataFrame({
+            "country_id": [country], "series": [series], "n": [int(m.n)], "mean": [m.mean.tolist()],
+            "m2": [m.m2.ravel().tolist()], "lo": [m.lo.tolist()], "hi": [m.hi.tolist()],
+        })
+
+
+def _solver(alpha: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = int(pdf["n"].sum())
         key = {"country_id": [pdf["country_id"].iloc[0]], "series": [pdf["series"].iloc[0]]}
-        if n < 2:
-            return pd.DataFrame({**key, "intercept": [None], "coef": [None], "n_fit": [n], "converged": [False]})
-        sx = np.sum(np.vstack(pdf["sx"].to_numpy()), axis=0)
-        sxx = np.sum(np.vstack(pdf["sxx"].to_numpy()), axis=0).reshape(p, p)
-        sxy = np.sum(np.vstack(pdf["sxy"].to_numpy()), axis=0)
-        b, w, ok = fit_from_stats(float(n), sx, float(pdf["sy"].sum()), sxx, sxy, alpha)
-        return pd.DataFrame({**key, "intercept": [b], "coef": [w.tolist()], "n_fit": [n], "converged": [ok]})
+        parts = []
+        for r in pdf.itertuples():
+            mean = np.asarray(r.mean, dtype=float)
+            q = mean.size
+            parts.append(Moments(int(r.n), mean, np.asarray(r.m2, dtype=float).reshape(q, q),
+                                 np.asarray(r.lo, dtype=float), np.asarray(r.hi, dtype=float)))
+        total = parts[0]
+        for m in parts[1:]:
+            total = total.merge(m)
+        if total.n < 2:
+            return pd.DataFrame({**key, "intercept": [None], "coef": [None], "x_min": [None], "x_range": [None],
+                                 "n_fit": [int(total.n)], "converged": [False]})
+        b, w, x_min, x_range, ok = fit_scaled_lasso(total, alpha)
+        return pd.DataFrame({**key, "intercept": [b], "coef": [w.tolist()], "x_min": [x_min.tolist()],
+                             "x_range": [x_range.tolist()], "n_fit": [int(total.n)], "converged": [ok]})
 
     return solve
 
@@ -82,22 +88,19 @@ def _solver(alpha: float, p: int):
 def fit_models(features: DataFrame, alpha: float = ALPHA, fit_roles: tuple = ("fit",)) -> DataFrame:
     """One model row per series of the feature matrix.
 
-    Inputs are min-max scaled on the fit rows; a series with fewer than two
-    fit rows gets null intercept and coef (it is reported, not failed).
+    Each task reduces its fit rows to per-series moments; Spark shuffles only
+    those by series, and one small lasso per series is solved on inputs
+    min-max scaled over its fit rows. A series with fewer than two fit rows
+    gets null intercept and coef (it is reported, not failed).
     """
     ship_library(features.sparkSession)
-    fit = features.where(F.col("role").isin(list(fit_roles)))
-    scale = scaling(fit)
-    rows = fit.join(scale, SERIES_KEYS).select(
-        *SERIES_KEYS, scaled(F.col("features"), F.col("x_min"), F.col("x_range")).alias("x"),
-        F.col("value").alias("y"),
-    )
-    partials = rows.mapInPandas(_partial_sums, _PARTIAL_SCHEMA)
-    solved = partials.groupBy(*SERIES_KEYS).applyInPandas(_solver(alpha, N_FEATURES), _SOLUTION_SCHEMA)
+    fit = features.where(F.col("role").isin(list(fit_roles))).select(*SERIES_KEYS, "features", "value")
+    partials = fit.mapInPandas(_partial_moments, _PARTIAL_SCHEMA)
+    solved = partials.groupBy(*SERIES_KEYS).applyInPandas(_solver(alpha), _SOLUTION_SCHEMA)
     series = features.groupBy(*SERIES_KEYS).agg(
         F.first("week_period").alias("week_period"), F.first("day_period").alias("day_period")
     )
-    models = series.join(scale, SERIES_KEYS, "left").join(solved, SERIES_KEYS, "left")
+    models = series.join(solved, SERIES_KEYS, "left")
     return models.select(
         *SERIES_KEYS, "intercept", "coef", "x_min", "x_range", "week_period", "day_period",
         F.coalesce(F.col("n_fit"), F.lit(0)).cast("long").alias("n_train"),

@@ -110,3 +110,32 @@ def test_forecast_next_hour_time_and_trend(spark):
     out = FC.forecast_next_hour(s).collect()
     assert len(out) == 1 and out[0].time == T0 + dt.timedelta(hours=200)
     assert out[0].predicted == pytest.approx(5.0)
+
+
+def test_merged_moments_equal_one_pass():
+    from gridcast.operators.lasso import Moments
+
+    rng = np.random.default_rng(11)
+    z = np.column_stack([1e6 + rng.random((500, 4)) * 1e-3, rng.random(500)])
+    parts = [Moments.of(z[:7]), Moments.of(z[7:260]), Moments.of(z[260:])]
+    merged = parts[0].merge(parts[1]).merge(parts[2])
+    whole = Moments.of(z)
+    assert merged.n == 500
+    assert np.allclose(merged.mean, whole.mean, rtol=1e-15, atol=0)
+    # entries agree to 1e-6 of the geometric mean of their row and column variances
+    scale = np.sqrt(np.outer(np.diag(whole.m2), np.diag(whole.m2)))
+    assert np.all(np.abs(merged.m2 - whole.m2) <= 1e-6 * scale)
+    assert np.array_equal(merged.lo, whole.lo) and np.array_equal(merged.hi, whole.hi)
+
+
+def test_scaled_fit_matches_fit_on_scaled_rows():
+    from gridcast.operators.lasso import Moments, fit_scaled_lasso
+
+    rng = np.random.default_rng(5)
+    X = rng.random((200, 6)) * [1, 10, 100, 1000, 1, 1] + [0, 5, 0, 1e4, 3, 3]
+    X[:, 5] = 3.0
+    y = X @ [1, -0.5, 0.02, 0.001, 4, 0] + rng.normal(0, 0.1, 200)
+    b, w, lo, rng_, ok = fit_scaled_lasso(Moments.of(np.column_stack([X, y])), 0.05)
+    Xs = (X - lo) / rng_
+    assert rng_[5] == 1.0 and ok
+    assert kkt_violation(Xs, y, b, w, 0.05) < 1e-8
