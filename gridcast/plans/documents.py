@@ -20,7 +20,7 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _points(docs: DataFrame) -> DataFrame:
-    return xml.document_points(xml.parse_bodies(docs))
+    return xml.document_points(xml.parse_bodies(xml.spread(docs)))
 
 
 def xml_generation_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def fetch_audit(docs: DataFrame) -> DataFrame:
     Counts of series, periods and points are taken over latest fetches only.
     """
     w = Window.partitionBy(*xml.REQUEST_KEY).orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
-    parsed = xml.parse_bodies(docs)
+    parsed = xml.parse_bodies(xml.spread(docs))
     n_series, n_periods, n_points = xml.series_counts(F.col("series"))
     flagged = parsed.select(
         "country_code", "doc_type", "fetched_at", "http_status",

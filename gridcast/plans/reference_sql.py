@@ -181,3 +181,244 @@ SELECT time,
     {", ".join(f"coalesce(max(CASE WHEN country_id = {k} THEN load END), 0) AS load_{k}" for k in range(9))}
 FROM imputed GROUP BY time
 """
+
+_PSR20 = [f"B{i:02d}" for i in range(1, 21)]
+_MODELLED = [0, 2, 3, 4, 5, 6, 7, 8]
+_SERIES = ["load"] + _GREEN10
+
+
+def _in(values: list[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+# Master rows without country 1, area and unit dropped.
+EXCLUDE_COUNTRIES_SQL = f"""WITH {_MASTER_CTE}
+SELECT country_id, psr_type, time, quantity FROM master WHERE country_id <> 1"""
+
+# Master generation rows of the ten green types.
+SELECT_GREEN_SOURCES_SQL = f"""WITH {_MASTER_CTE}
+SELECT country_id, psr_type, time, area_id, unit_name, quantity FROM master WHERE psr_type IN ({_in(_GREEN10)})"""
+
+# Master load inner-joined to master generation on country and hour.
+JOIN_LOAD_GENERATION_SQL = f"""WITH {_MASTER_CTE}
+SELECT g.country_id, g.time, g.psr_type, l.quantity AS load, g.quantity
+FROM master l JOIN master g ON l.country_id = g.country_id AND l.time = g.time
+WHERE l.psr_type = 'All' AND g.psr_type <> 'All'"""
+
+_DENSE_LOAD_CTE = f"""{_MASTER_CTE},
+m_load AS (SELECT country_id, time, quantity FROM master WHERE psr_type = 'All'),
+m_load_grid AS (
+    SELECT c.country_id, unnest(generate_series(b.lo, b.hi, INTERVAL 1 HOUR)) AS time
+    FROM (SELECT DISTINCT country_id FROM m_load) c, (SELECT min(time) lo, max(time) hi FROM m_load) b
+)"""
+
+# Master load on the full hours x countries grid.
+DENSIFY_HOURLY_SQL = f"""WITH {_DENSE_LOAD_CTE}
+SELECT g.time, g.country_id, l.quantity FROM m_load_grid g LEFT JOIN m_load l USING (country_id, time)"""
+
+# Master load on the grid 2022-01-02 00:00 to 2022-01-03 23:00.
+FILL_MISSING_DATES_SQL = f"""WITH {_MASTER_CTE},
+m_load AS (SELECT country_id, time, quantity FROM master WHERE psr_type = 'All'),
+g AS (
+    SELECT c.country_id, unnest(generate_series(TIMESTAMP '2022-01-02 00:00:00', TIMESTAMP '2022-01-03 23:00:00',
+                                                INTERVAL 1 HOUR)) AS time
+    FROM (SELECT DISTINCT country_id FROM m_load) c
+)
+SELECT g.time, g.country_id, l.quantity FROM g LEFT JOIN m_load l USING (country_id, time)"""
+
+_DENSE_GEN_CTE = f"""{_MASTER_CTE},
+m_gen AS (SELECT country_id, psr_type, time, quantity FROM master WHERE psr_type <> 'All'),
+m_gen_grid AS (
+    SELECT c.country_id, t.psr_type, unnest(generate_series(b.lo, b.hi, INTERVAL 1 HOUR)) AS time
+    FROM (SELECT DISTINCT country_id FROM m_gen) c, (SELECT DISTINCT psr_type FROM m_gen) t,
+         (SELECT min(time) lo, max(time) hi FROM m_gen) b
+),
+m_gen_dense AS (
+    SELECT g.time, g.country_id, g.psr_type, r.quantity
+    FROM m_gen_grid g LEFT JOIN m_gen r USING (country_id, psr_type, time)
+)"""
+
+# Master generation on the full hours x countries x types grid.
+DENSIFY_HOURLY_BY_TYPE_SQL = f"WITH {_DENSE_GEN_CTE}\nSELECT * FROM m_gen_dense"
+
+# The generation grid with series that have no value at all set to 0.
+ZERO_FILL_EMPTY_SERIES_SQL = f"""WITH {_DENSE_GEN_CTE}
+SELECT time, country_id, psr_type,
+       CASE WHEN count(quantity) OVER (PARTITION BY country_id, psr_type) = 0 THEN 0.0 ELSE quantity END AS quantity
+FROM m_gen_dense"""
+
+# Types B01..B20 as averaged columns over the generation grid.
+PIVOT_GENERATION_DENSE_SQL = f"""WITH {_DENSE_GEN_CTE}
+SELECT time, country_id, {", ".join(f"avg(CASE WHEN psr_type = '{t}' THEN quantity END) AS {t}" for t in _PSR20)}
+FROM m_gen_dense GROUP BY time, country_id"""
+
+# Types B01..B20 as averaged columns over observed generation.
+PIVOT_GENERATION_SPARSE_SQL = f"""WITH {_MASTER_CTE}
+SELECT time, country_id, {", ".join(f"avg(CASE WHEN psr_type = '{t}' THEN quantity END) AS {t}" for t in _PSR20)}
+FROM master WHERE psr_type <> 'All' AND quantity IS NOT NULL GROUP BY time, country_id"""
+
+# Ten- and twelve-type green totals of observed generation.
+GREEN_ENERGY_TOTAL_SQL = f"""WITH {_MASTER_CTE},
+sparse AS (
+    SELECT time, country_id, {", ".join(f"avg(CASE WHEN psr_type = '{t}' THEN quantity END) AS {t}" for t in _PSR20)}
+    FROM master WHERE psr_type <> 'All' AND quantity IS NOT NULL GROUP BY time, country_id
+)
+SELECT time, country_id, {" + ".join(f"coalesce({t}, 0)" for t in _GREEN10)} AS green10,
+       {" + ".join(f"coalesce({t}, 0)" for t in _GREEN12)} AS green12
+FROM sparse"""
+
+# Time bounds, key counts and grid sizes of load and generation.
+SERIES_EXTENT_SQL = f"""WITH {_MASTER_CTE},
+k AS (SELECT CASE WHEN psr_type = 'All' THEN 'load' ELSE 'generation' END AS kind, * FROM master),
+e AS (
+    SELECT kind, min(time) AS min_time, max(time) AS max_time,
+           (date_diff('hour', min(time), max(time)) + 1)::BIGINT AS n_hours,
+           count(DISTINCT country_id)::BIGINT AS n_countries, count(DISTINCT psr_type)::BIGINT AS n_types
+    FROM k GROUP BY kind
+)
+SELECT *, CASE WHEN kind = 'load' THEN n_hours * n_countries ELSE n_hours * n_countries * n_types END AS grid_rows
+FROM e"""
+
+# Coverage of every master series.
+SERIES_COVERAGE_REPORT_SQL = f"""WITH {_MASTER_CTE}
+SELECT country_id, psr_type, min(time) AS first_hour, max(time) AS last_hour, count(*) AS hours_present,
+       date_diff('hour', min(time), max(time)) + 1 - count(*) AS hours_missing,
+       count(*) FILTER (WHERE quantity = 0) AS zero_hours
+FROM master GROUP BY country_id, psr_type"""
+
+# The hourly load grid filled on straight lines by time per country.
+INTERPOLATE_LINEAR_SQL = f"""WITH {_LOAD_GRID_CTE},
+lg AS (SELECT time, country_id, load AS v FROM load_grid)
+SELECT time, country_id, filled AS load FROM ({_fill('lg', 'country_id')})"""
+
+# The hourly load grid with nulls replaced by the neighbours' mean, else 0.
+IMPUTE_NEIGHBOR_MEAN_SQL = f"""WITH {_LOAD_GRID_CTE}
+SELECT time, country_id, coalesce(load, (lag(load) OVER w + lead(load) OVER w) / 2, 0) AS load
+FROM load_grid WINDOW w AS (PARTITION BY country_id ORDER BY time)"""
+
+# Rolling load aggregates over the hourly load grid.
+ROLLING_AGG_SQL = f"""WITH {_LOAD_GRID_CTE}
+SELECT time, country_id,
+       CASE WHEN count(load) OVER w = 24 THEN avg(load) OVER w END AS load_mean_24
+FROM load_grid WINDOW w AS (PARTITION BY country_id ORDER BY time ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)"""
+
+ROLLING_SAME_HOUR_SQL = f"""WITH {_LOAD_GRID_CTE}
+SELECT time, country_id,
+       CASE WHEN count(load) OVER w = 7 THEN avg(load) OVER w END AS load_same_hour_7
+FROM load_grid
+WINDOW w AS (PARTITION BY country_id, hour(time) ORDER BY time ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"""
+
+ROLLING_SAME_HOUR_WEEKDAY_SQL = f"""WITH {_LOAD_GRID_CTE}
+SELECT time, country_id,
+       CASE WHEN count(load) OVER w = 2 THEN sum(load) OVER w END AS load_same_slot_2
+FROM load_grid
+WINDOW w AS (PARTITION BY country_id, hour(time), isodow(time) ORDER BY time ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING)"""
+
+# Month, weekday (Monday 0) and hour sine/cosine terms of every grid hour.
+CYCLICAL_TIME_FEATURES_SQL = f"""WITH {_LOAD_GRID_CTE}
+SELECT time,
+       sin(2 * pi() * month(time) / 12) AS month_sin, cos(2 * pi() * month(time) / 12) AS month_cos,
+       sin(2 * pi() * (isodow(time) - 1) / 7) AS weekday_sin, cos(2 * pi() * (isodow(time) - 1) / 7) AS weekday_cos,
+       sin(2 * pi() * hour(time) / 24) AS hour_sin, cos(2 * pi() * hour(time) / 24) AS hour_cos
+FROM (SELECT DISTINCT time FROM load_grid)"""
+
+# Observed surplus per country and hour, its matrix, and hours won per country.
+SURPLUS_SQL = f"""WITH {_CLEAN_CTE}
+SELECT time, country_id, {" + ".join(_GREEN10)} - load AS surplus FROM clean"""
+
+PIVOT_SURPLUS_SQL = f"""WITH {_CLEAN_CTE},
+s AS (SELECT time, country_id, {" + ".join(_GREEN10)} - load AS surplus FROM clean)
+SELECT time, {", ".join(f"avg(CASE WHEN country_id = {k} THEN surplus END) AS surplus_{k}" for k in _MODELLED)}
+FROM s GROUP BY time"""
+
+WINNER_SHARE_BY_COUNTRY_SQL = f"""WITH {_CLEAN_CTE},
+s AS (SELECT time, country_id, {" + ".join(_GREEN10)} - load AS surplus FROM clean),
+w AS (
+    SELECT time, country_id AS target FROM (
+        SELECT *, row_number() OVER (PARTITION BY time ORDER BY surplus DESC, country_id) AS r
+        FROM s WHERE surplus IS NOT NULL) WHERE r = 1
+),
+ids AS (SELECT DISTINCT country_id FROM clean)
+SELECT i.country_id, count(w.target)::BIGINT AS hours_won, count(w.target) / (SELECT count(*) FROM w) AS share
+FROM ids i LEFT JOIN w ON w.target = i.country_id GROUP BY i.country_id"""
+
+# Clean load and B16 per country as columns.
+PIVOT_COUNTRY_WIDE_SQL = f"""WITH {_CLEAN_CTE}
+SELECT time, {", ".join(f"max(CASE WHEN country_id = {k} THEN load END) AS load_{k}" for k in _MODELLED)},
+       {", ".join(f"max(CASE WHEN country_id = {k} THEN B16 END) AS B16_{k}" for k in _MODELLED)}
+FROM clean GROUP BY time"""
+
+_LONG_CTE = f"""{_CLEAN_CTE},
+long AS (
+    {" UNION ALL ".join(f"SELECT country_id, '{c}' AS series, time, {c} AS value FROM clean" for c in _SERIES)}
+)"""
+
+# The clean table in long form, with row positions and the holdout flag.
+UNPIVOT_SERIES_SQL = f"WITH {_LONG_CTE}\nSELECT * FROM long"
+
+TIME_TREND_SQL = f"""WITH {_LONG_CTE}
+SELECT country_id, series, time, row_number() OVER (PARTITION BY country_id, series ORDER BY time) AS trend FROM long"""
+
+SERIES_HOLDOUT_SQL = f"""WITH {_LONG_CTE}
+SELECT country_id, series, time,
+       row_number() OVER w > count(*) OVER (PARTITION BY country_id, series)
+           - floor(count(*) OVER (PARTITION BY country_id, series) * 0.2) AS holdout
+FROM long WINDOW w AS (PARTITION BY country_id, series ORDER BY time)"""
+
+SEASONAL_FOURIER_SQL = f"""WITH {_LONG_CTE},
+t AS (SELECT *, weekofyear(time) AS w, dayofmonth(time) AS d,
+             max(weekofyear(time)) OVER (PARTITION BY country_id, series) AS wp,
+             max(dayofmonth(time)) OVER (PARTITION BY country_id, series) AS dp FROM long)
+SELECT country_id, series, time, sin(2 * pi() * w / wp) AS week_sin, cos(2 * pi() * w / wp) AS week_cos,
+       sin(2 * pi() * d / dp) AS day_sin, cos(2 * pi() * d / dp) AS day_cos
+FROM t"""
+
+# Row counts of the master and clean tables.
+STAGE_ROW_COUNTS_SQL = f"""WITH {_CLEAN_CTE}
+SELECT 'master_load' AS stage, count(*) AS n_rows FROM master WHERE psr_type = 'All'
+UNION ALL SELECT 'master_generation', count(*) FROM master WHERE psr_type <> 'All'
+UNION ALL SELECT 'clean_load', count(*) FROM clean_load
+UNION ALL SELECT 'clean_generation', count(*) FROM clean_gen
+UNION ALL SELECT 'clean_table', count(*) FROM clean"""
+
+# Landed rows: layouts, lookups and time texts.
+NORMALIZE_LOAD_SQL = """
+SELECT point_id, source_file, start_time, end_time, area_id, unit_name, 'All' AS psr_type,
+       CASE WHEN isnan("load") THEN NULL ELSE "load" END AS quantity, landed_at
+FROM load_points"""
+
+UNION_SERIES_SQL = """
+SELECT point_id, source_file, start_time, end_time, area_id, unit_name, psr_type,
+       CASE WHEN isnan(quantity) THEN NULL ELSE quantity END AS quantity, NULL::DOUBLE AS "load", landed_at
+FROM gen_points
+UNION ALL
+SELECT point_id, source_file, start_time, end_time, area_id, unit_name, NULL, NULL,
+       CASE WHEN isnan("load") THEN NULL ELSE "load" END, landed_at
+FROM load_points"""
+
+COUNTRY_LOOKUP_SQL = """
+WITH f AS (SELECT source_file FROM gen_points UNION SELECT source_file FROM load_points)
+SELECT f.source_file, regexp_extract(f.source_file, '(gen|load)_(..)', 2) AS country_code, c.country_id, c.zone_area
+FROM f JOIN countries c ON c.country_code = regexp_extract(f.source_file, '(gen|load)_(..)', 2)"""
+
+SELECT_PERIOD_SQL = f"""
+SELECT point_id, source_file, start_time, end_time, area_id, unit_name, psr_type,
+       CASE WHEN isnan(quantity) THEN NULL ELSE quantity END AS quantity, landed_at
+FROM gen_points
+WHERE {_TIME} >= TIMESTAMP '2022-01-02 00:00:00' AND {_TIME} < TIMESTAMP '2022-01-04 00:00:00'
+  AND regexp_extract(source_file, 'gen_(..)', 1) IN ('DE', 'HU', 'NL')"""
+
+TIMESTAMP_TEXT_SQL = """
+WITH t AS (SELECT start_time AS text FROM gen_points UNION SELECT end_time FROM gen_points
+           UNION SELECT start_time FROM load_points UNION SELECT end_time FROM load_points)
+SELECT text, strptime(text, '%Y-%m-%dT%H:%M+00:00Z') AS ts,
+       strftime(strptime(text, '%Y-%m-%dT%H:%M+00:00Z'), '%Y-%m-%dT%H:%M+00:00Z') AS text_out,
+       strftime(strptime(text, '%Y-%m-%dT%H:%M+00:00Z'), '%Y-%m-%d %H:%M:%S') AS plain
+FROM t"""
+
+INTERVAL_MINUTES_SQL = """
+WITH p AS (SELECT start_time, end_time FROM gen_points UNION SELECT start_time, end_time FROM load_points)
+SELECT start_time, end_time,
+       (epoch(strptime(end_time, '%Y-%m-%dT%H:%M+00:00Z')) - epoch(strptime(start_time, '%Y-%m-%dT%H:%M+00:00Z'))) / 60.0
+           AS minutes
+FROM p"""

@@ -46,6 +46,19 @@ DOCUMENT = T.StructType([T.StructField("TimeSeries", T.ArrayType(TIME_SERIES))])
 REQUEST_KEY = ["doc_type", "domain_area", "period_start", "period_end"]
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Spread documents over the cluster's cores when the scan gives fewer partitions.
+
+    A few very large bodies in a few files would otherwise be parsed by a
+    few tasks. Inputs that already split into enough partitions are left as
+    they are, so large inputs take no extra shuffle.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() >= cores:
+        return docs
+    return docs.repartition(cores, "doc_id")
+
+
 def parse_bodies(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``series``: the array of parsed TimeSeries (null for bodies without one)."""
     parsed = F.from_xml(F.col(body), DOCUMENT)
