@@ -422,3 +422,47 @@ SELECT start_time, end_time,
        (epoch(strptime(end_time, '%Y-%m-%dT%H:%M+00:00Z')) - epoch(strptime(start_time, '%Y-%m-%dT%H:%M+00:00Z'))) / 60.0
            AS minutes
 FROM p"""
+
+# First 80 percent of wide-table hours are 'train', the rest 'test'.
+CHRONOLOGICAL_SPLIT_SQL = f"""WITH w AS ({WIDE_TABLE_SQL})
+SELECT time, CASE WHEN row_number() OVER (ORDER BY time) <= floor(0.8 * count(*) OVER ()) THEN 'train' ELSE 'test' END
+    AS split
+FROM w"""
+
+_LANDED_TEXT = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}\+00:00Z"
+_GEN_FILE = r"gen_([A-Z]{2})_(B[0-9]{2})\.csv"
+_LOAD_FILE = r"load_([A-Z]{2})\.csv()"
+
+_VALID_SQL_CHECKS = """
+    CASE
+        WHEN c.country_code IS NULL THEN 'bad_file'
+        WHEN NOT regexp_full_match(r.start_time, '@TEXT@') OR NOT regexp_full_match(r.end_time, '@TEXT@') THEN 'bad_time'
+        WHEN date_diff('minute', strptime(r.start_time, '%Y-%m-%dT%H:%M+00:00Z'),
+                       strptime(r.end_time, '%Y-%m-%dT%H:%M+00:00Z')) NOT IN (15, 30, 60) THEN 'bad_interval'
+        @TYPE@
+        WHEN @AREA@ THEN 'unknown_area'
+        WHEN r.copy_no > 1 THEN 'repeat'
+    END"""
+
+
+def _validation(table: str, pattern: str, type_check: str, area_check: str) -> str:
+    checks = (_VALID_SQL_CHECKS.replace("@TEXT@", _LANDED_TEXT).replace("@TYPE@", type_check)
+              .replace("@AREA@", area_check))
+    return f"""
+    SELECT '{table}' AS table_name, r.point_id, {checks} AS reason
+    FROM (SELECT *, regexp_extract(source_file, '{pattern}', 1) AS code,
+                 regexp_extract(source_file, '{pattern}', 2) AS ftype,
+                 row_number() OVER (PARTITION BY point_id) AS copy_no FROM {table}) r
+    LEFT JOIN countries c ON c.country_code = r.code AND regexp_full_match(r.source_file, '{pattern}')
+    LEFT JOIN control_areas a ON a.area_id = r.area_id AND a.country_code = r.code"""
+
+
+_GEN_CHECKED = _validation("gen_points", _GEN_FILE, "WHEN r.psr_type IS DISTINCT FROM r.ftype THEN 'type_mismatch'",
+                           "a.area_id IS NULL AND r.area_id IS NOT NULL")
+_LOAD_CHECKED = _validation("load_points", _LOAD_FILE, "", "a.area_id IS NULL")
+
+# Quarantined landed rows per table, point and first failing reason.
+LANDED_POINTS_VALIDATION_SQL = f"""
+WITH checked AS ({_GEN_CHECKED} UNION ALL {_LOAD_CHECKED})
+SELECT table_name, point_id, reason, count(*) AS n_rows FROM checked WHERE reason IS NOT NULL
+GROUP BY table_name, point_id, reason"""

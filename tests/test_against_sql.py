@@ -51,6 +51,9 @@ CASES = [
     ("timestamp_text", R.TIMESTAMP_TEXT_SQL, ["text"]),
     ("interval_minutes", R.INTERVAL_MINUTES_SQL, ["start_time", "end_time"]),
     ("series_coverage_report", R.SERIES_COVERAGE_REPORT_SQL, ["country_id", "psr_type"]),
+    ("landed_points_validation", R.LANDED_POINTS_VALIDATION_SQL, ["table_name", "point_id", "reason"]),
+    ("chronological_split", R.CHRONOLOGICAL_SPLIT_SQL, ["time"]),
+    ("wide_train_test_split", R.CHRONOLOGICAL_SPLIT_SQL, ["time"]),
 ]
 
 
