@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,9 +61,6 @@ def ship_library(spark: SparkSession) -> None:
     there. It is zipped on the driver and added with ``addPyFile``, which
     distributes it through Spark's own file server.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:

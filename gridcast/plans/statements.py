@@ -1,9 +1,10 @@
-"""Reference SQL (DuckDB dialect) stating what the master and cleaning jobs return.
+"""What the relational jobs return, stated as plain SQL (DuckDB dialect).
 
 Each constant is a complete query over views named after the input tables
-(gen_points, load_points, countries). The test-suite runs them in DuckDB and
-compares with the Spark jobs. They are written independently of the Spark code:
-plain SQL grids, windows and conditional aggregation.
+(gen_points, load_points, countries, control_areas). The test-suite runs them
+in DuckDB and compares the results with the Spark jobs. They are written
+independently of the Spark code: plain SQL grids, windows and conditional
+aggregation.
 """
 
 _GREEN10 = ["B01", "B09", "B10", "B11", "B12", "B13", "B15", "B16", "B18", "B19"]

@@ -3,7 +3,7 @@
 import pytest
 
 from gridcast.plans import jobs, reports
-from gridcast.plans import reference_sql as R
+from gridcast.plans import statements as R
 from tests.helpers import assert_same_rows, duck, to_pandas
 
 CASES = [
