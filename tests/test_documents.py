@@ -174,3 +174,42 @@ def test_fetch_audit_counts(spark, countries):
     assert (g.n_docs, g.n_errors, g.n_superseded, g.n_series, g.n_periods, g.n_points) == (2, 0, 1, 1, 2, 4)
     a = rows["A65"]
     assert (a.n_docs, a.n_errors, a.n_series, a.n_points) == (1, 1, 0, 0)
+
+
+def test_point_interval_sink_and_audit_match_brute_force(spark, data_dir):
+    from gridcast.plans.documents import document_fetch_audit, partitioned_series_sink, point_interval
+
+    folder = f"{data_dir}/sf0.01"
+    docs = to_pandas(tables.read_market_documents(spark, folder))
+    docs["fetched_at"] = pd.to_datetime(docs["fetched_at"])
+    pts = brute_points(docs)
+
+    expected = pts.assign(minutes=lambda p: ((p.end_time - p.start_time).dt.total_seconds() // 60).astype("int32"))
+    actual = to_pandas(point_interval(spark, folder))
+    expected = expected[["doc_id", "series_mrid", "period_index", "position", "minutes", "start_time", "end_time"]]
+    assert_same_rows(actual, expected, ["doc_id", "series_mrid", "period_index", "position"])
+
+    gen = pts[(pts.doc_type == "A75") & pts.psr.notna()].assign(psr_type=lambda p: p.psr)
+    load = pts[pts.doc_type == "A65"].assign(psr_type="All")
+    counts = pd.concat([gen, load]).groupby(["country_code", "psr_type"]).size().rename("n_rows").reset_index()
+    assert_same_rows(to_pandas(partitioned_series_sink(spark, folder)), counts, ["country_code", "psr_type"])
+
+    key = ["doc_type", "domain_area", "period_start", "period_end"]
+    latest_ids = set(docs.sort_values(["fetched_at", "doc_id"]).groupby(key).tail(1).doc_id)
+    rows = []
+    for d in docs.itertuples():
+        try:
+            root = ET.fromstring(d.body.encode())
+            ts = root.findall(NS + "TimeSeries")
+        except ET.ParseError:
+            ts = []
+        periods = [p for s in ts for p in s.findall(NS + "Period")]
+        latest = d.doc_id in latest_ids
+        rows.append(dict(country_code=d.country_code, doc_type=d.doc_type, error=d.http_status != 200 or not ts,
+                         superseded=not latest, ns=len(ts) if latest else 0, np=len(periods) if latest else 0,
+                         npt=sum(len(p.findall(NS + "Point")) for p in periods) if latest else 0,
+                         fetched_at=d.fetched_at))
+    b = pd.DataFrame(rows).groupby(["country_code", "doc_type"], as_index=False).agg(
+        n_docs=("error", "size"), n_errors=("error", "sum"), n_superseded=("superseded", "sum"),
+        n_series=("ns", "sum"), n_periods=("np", "sum"), n_points=("npt", "sum"), last_fetched_at=("fetched_at", "max"))
+    assert_same_rows(to_pandas(document_fetch_audit(spark, folder)), b, ["country_code", "doc_type"])
