@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.config import prepare_session, run_folder
@@ -61,12 +61,12 @@ def fetch_audit(docs: DataFrame) -> DataFrame:
 
     Counts of series, periods and points are taken over latest fetches only.
     """
-    w = Window.partitionBy(*xml.REQUEST_KEY).orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
     parsed = xml.parse_bodies(xml.spread(docs))
+    latest = xml.latest_fetch_ids(docs).withColumn("latest", F.lit(True))
     n_series, n_periods, n_points = xml.series_counts(F.col("series"))
-    flagged = parsed.select(
+    flagged = parsed.join(latest, "doc_id", "left").select(
         "country_code", "doc_type", "fetched_at", "http_status",
-        (F.row_number().over(w) == 1).alias("latest"),
+        F.coalesce(F.col("latest"), F.lit(False)).alias("latest"),
         n_series.alias("ns"), n_periods.alias("np"), n_points.alias("npt"),
     )
     error = (F.col("http_status") != 200) | (F.col("ns") == 0)

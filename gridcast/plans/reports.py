@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.config import materialize, prepare_session, run_folder
@@ -17,10 +17,10 @@ VALID_INTERVALS = [15.0, 30.0, 60.0]
 
 
 def validation_reasons(rows: DataFrame, kind: str, countries: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add ``reason``: the first failed check of a landed row, or null when it passes.
+    """Add ``reason``: the first failed format check of a landed row, or null when it passes.
 
     Checks in order: bad_file, bad_time, bad_interval, type_mismatch,
-    unknown_area, repeat (a further copy of an already seen point_id).
+    unknown_area. Repeats are counted separately (see ``quarantine_counts``).
     """
     pattern = GEN_FILE if kind == "gen" else LOAD_FILE
     code = F.regexp_extract("source_file", pattern, 1)
@@ -31,8 +31,6 @@ def validation_reasons(rows: DataFrame, kind: str, countries: DataFrame, areas:
     df = df.join(known, F.col("_code") == F.col("_cc"), "left")
     df = df.join(area_dim, (F.col("area_id") == F.col("_area")) & (F.col("_code") == F.col("_acc")), "left")
     start, end = try_parse_landed_time("start_time"), try_parse_landed_time("end_time")
-    copy_no = F.row_number().over(Window.partitionBy("point_id").orderBy(F.lit(1)))
-    df = df.withColumn("_copy", copy_no)
     bad_area = F.col("_area").isNull() & F.col("area_id").isNotNull()
     if kind == "load":
         bad_area = bad_area | F.col("area_id").isNull()
@@ -43,16 +41,44 @@ def validation_reasons(rows: DataFrame, kind: str, countries: DataFrame, areas:
         .when(~minutes_between(start, end).isin(VALID_INTERVALS), "bad_interval")
         .when(type_mismatch, "type_mismatch")
         .when(bad_area, "unknown_area")
-        .when(F.col("_copy") > 1, "repeat")
     )
-    return df.withColumn("reason", reason).drop("_code", "_ftype", "_cc", "_area", "_acc", "_copy")
+    return df.withColumn("reason", reason).drop("_code", "_ftype", "_cc", "_area", "_acc")
+
+
+def landed_copies(checked: DataFrame) -> DataFrame:
+    """One row per point_id: the row, its format reason and its number of copies.
+
+    Rows equal in point_id are copies, so they share one reason. The count is
+    an aggregate combined before the shuffle, so a point landed very many
+    times does not make one large task.
+    """
+    cols = [c for c in checked.columns if c != "point_id"]
+    return checked.groupBy("point_id").agg(
+        *[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("n_copies")
+    )
+
+
+def quarantine_counts(copies: DataFrame) -> DataFrame:
+    """Quarantined copies per point and reason.
+
+    A failed format check quarantines every copy; otherwise the first copy
+    passes and every further copy is a 'repeat'.
+    """
+    failed = copies.where(F.col("reason").isNotNull()).select(
+        "point_id", "reason", F.col("n_copies").alias("n_rows")
+    )
+    repeats = copies.where(F.col("reason").isNull() & (F.col("n_copies") > 1)).select(
+        "point_id", F.lit("repeat").alias("reason"), (F.col("n_copies") - 1).alias("n_rows")
+    )
+    return failed.unionByName(repeats)
 
 
 def landed_points_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine landed rows that break the landed-file format, with a reason.
 
-    Passing rows go to a validated table and failing rows to a quarantine
-    table; the returned rows count quarantined copies per point and reason.
+    Passing rows (one copy per point) go to a validated table; failing rows go
+    to a quarantine table with their reason and number of quarantined copies.
+    The returned rows count quarantined copies per point and reason.
     """
     prepare_session(spark)
     countries = tables.read_countries(spark, folder)
@@ -63,16 +89,16 @@ def landed_points_validation(spark: SparkSession, folder: str) -> DataFrame:
         ("gen_points", "gen", tables.read_gen_points(spark, folder)),
         ("load_points", "load", tables.read_load_points(spark, folder)),
     ):
-        checked = materialize(validation_reasons(rows, kind, countries, areas), "checked")
-        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
+        copies = materialize(landed_copies(validation_reasons(rows, kind, countries, areas)), f"{name}-copies")
+        copies.where(F.col("reason").isNull()).drop("reason", "n_copies").write.mode("overwrite").parquet(
             f"{out}/validated/{name}"
         )
-        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-        counts = (
-            spark.read.parquet(f"{out}/quarantine/{name}")
-            .groupBy("point_id", "reason")
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.lit(name).alias("table_name"), "point_id", "reason", "n_rows")
+        quarantine = copies.join(quarantine_counts(copies).withColumnRenamed("reason", "_reason"), "point_id")
+        quarantine.drop("reason").withColumnRenamed("_reason", "reason").write.mode("overwrite").parquet(
+            f"{out}/quarantine/{name}"
+        )
+        counts = spark.read.parquet(f"{out}/quarantine/{name}").select(
+            F.lit(name).alias("table_name"), "point_id", "reason", "n_rows"
         )
         result = counts if result is None else result.unionByName(counts)
     return result

@@ -8,7 +8,7 @@ so no document passes through Python or the Spark driver. Acknowledgement
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,21 +65,23 @@ def parse_bodies(docs: DataFrame, body: str = "body") -> DataFrame:
     return docs.withColumn("series", parsed.getField("TimeSeries")).drop(body)
 
 
+def latest_fetch_ids(docs: DataFrame) -> DataFrame:
+    """doc_id of the latest fetch of each request: largest fetched_at, then largest doc_id.
+
+    An aggregate on the small key columns, combined partially before the
+    shuffle, so a request fetched very many times does not become one task.
+    """
+    latest = F.max_by(F.col("doc_id"), F.struct(F.col("fetched_at"), F.col("doc_id")))
+    return docs.groupBy(*REQUEST_KEY).agg(latest.alias("doc_id")).select("doc_id")
+
+
 def latest_fetches(docs: DataFrame) -> DataFrame:
-    """Keep only the latest fetch of each request: largest fetched_at, then largest doc_id.
+    """Keep only the latest fetch of each request.
 
-    The ranking runs on the small key columns only; the bodies are then
-    semi-joined to the winning ids, which adaptive execution broadcasts when
-    that id list is small.
+    The bodies are semi-joined to the winning ids, which adaptive execution
+    broadcasts when that id list is small.
     """
-    w = Window.partitionBy(*REQUEST_KEY).orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
-    latest_ids = (
-        docs.select("doc_id", "fetched_at", *REQUEST_KEY)
-        .withColumn("rank", F.row_number().over(w))
-        .where("rank = 1")
-        .select("doc_id")
-    )
-    return docs.join(latest_ids, "doc_id", "left_semi")
+    return docs.join(latest_fetch_ids(docs), "doc_id", "left_semi")
 
 
 def _bad_count(c: Column) -> Column:

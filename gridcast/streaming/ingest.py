@@ -176,7 +176,7 @@ def start_document_ingest(doc_stream: DataFrame, countries: DataFrame, store: st
         touched_docs = fetches.join(batch_requests, xml.REQUEST_KEY, "left_semi").select("doc_id")
         touched = all_readings.join(touched_docs, "doc_id", "left_semi").select(
             "country_code", "psr_type", "time").distinct()
-        latest = xml.latest_fetches(fetches).select("doc_id")
+        latest = xml.latest_fetch_ids(fetches)
         current = all_readings.join(latest, "doc_id", "left_semi").join(
             touched, ["country_code", "psr_type", "time"], "left_semi")
         rows = hourly_master_from_readings(current, countries).withColumn("deleted", F.lit(False))
