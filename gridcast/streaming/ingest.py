@@ -155,10 +155,12 @@ def start_document_ingest(doc_stream: DataFrame, countries: DataFrame, store: st
                           available_now: bool = True) -> StreamingQuery:
     """Keep the master table current from streamed market documents.
 
-    Each micro-batch stores its fetches and parsed readings, finds the hours
-    touched by its documents and by the earlier fetches they supersede,
-    recomputes those hours from the latest fetch of every request and upserts
-    them into the master log (hours no longer produced are deleted).
+    Each micro-batch stores its fetches and parsed readings (readings
+    partitioned by country), finds the hours touched by its documents and by
+    the earlier fetches they supersede, recomputes those hours from the latest
+    fetch of every request and upserts them into the master log (hours no
+    longer produced are deleted). Only the readings of the batch's countries
+    are read back, by partition pruning.
     """
     spark = doc_stream.sparkSession
     fetch_log, reading_log, master_log = f"{store}/fetches", f"{store}/readings", f"{store}/master"
@@ -166,12 +168,15 @@ def start_document_ingest(doc_stream: DataFrame, countries: DataFrame, store: st
     def upsert(batch: DataFrame, epoch: int) -> None:
         docs = batch.persist()
         _write_epoch(docs.select("doc_id", "fetched_at", *xml.REQUEST_KEY), fetch_log, epoch)
-        points = xml.document_points(xml.parse_bodies(docs))
-        readings = document_hour_readings(points)
-        _write_epoch(readings, reading_log, epoch)
+        readings = document_hour_readings(xml.document_points(xml.parse_bodies(docs)))
+        readings.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").partitionBy(
+            "country_code").parquet(f"{reading_log}/epoch={epoch}")
+        # Countries of this batch's documents; a request and its earlier fetches share one country.
+        countries_touched = [r.country_code for r in docs.select("country_code").distinct().collect()]
         docs.unpersist()
         fetches = spark.read.parquet(fetch_log).drop("epoch")
-        all_readings = spark.read.parquet(reading_log).drop("epoch")
+        all_readings = spark.read.parquet(reading_log).where(F.col("country_code").isin(countries_touched))
+        all_readings = all_readings.drop("epoch")
         batch_requests = spark.read.parquet(f"{fetch_log}/epoch={epoch}").select(*xml.REQUEST_KEY).distinct()
         touched_docs = fetches.join(batch_requests, xml.REQUEST_KEY, "left_semi").select("doc_id")
         touched = all_readings.join(touched_docs, "doc_id", "left_semi").select(
