@@ -52,20 +52,61 @@ def _write_epoch(df: DataFrame, log: str, epoch: int) -> None:
     df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{log}/epoch={epoch}")
 
 
-def read_log(spark: SparkSession, log: str, key: list[str], schema_ddl: str) -> DataFrame:
-    """Current content of an upsert log: the latest row per key, deletions removed."""
+def _latest_snapshot(spark: SparkSession, log: str) -> tuple[DataFrame | None, int]:
     try:
-        rows = spark.read.parquet(log)
+        snaps = spark.read.parquet(f"{log}/_snapshot")
     except AnalysisException:
-        return spark.createDataFrame([], schema_ddl)
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return snaps.where(F.col("upto") == upto).drop("upto").withColumn("epoch", F.lit(upto).cast("long")), upto
+
+
+def _log_rows(spark: SparkSession, log: str) -> DataFrame | None:
+    """Rows of the latest snapshot plus every epoch written after it."""
+    snapshot, upto = _latest_snapshot(spark, log)
+    try:
+        rows = spark.read.parquet(log).where(F.col("epoch") > upto)
+    except AnalysisException:
+        rows = None
+    if snapshot is None:
+        return rows
+    return snapshot if rows is None else snapshot.unionByName(rows)
+
+
+def _latest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
     cols = [c for c in rows.columns if c not in (*key, "epoch")]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("_r"))
-    out = latest.select(*key, "_r.*")
+    return latest.select(*key, "_r.*")
+
+
+def read_log(spark: SparkSession, log: str, key: list[str], schema_ddl: str) -> DataFrame:
+    """Current content of an upsert log: the latest row per key, deletions removed."""
+    rows = _log_rows(spark, log)
+    if rows is None:
+        return spark.createDataFrame([], schema_ddl)
+    out = _latest_rows(rows, key)
     if "deleted" in out.columns:
         out = out.where(~F.col("deleted")).drop("deleted")
     return out
 
 
+def compact_log(spark: SparkSession, log: str, key: list[str]) -> int:
+    """Write the latest row per key (deletions kept) as a snapshot up to the last epoch.
+
+    Later reads start from the newest snapshot and only add the epochs after
+    it, so reading the current table stops growing with the number of
+    micro-batches. Earlier epochs stay in place; nothing is deleted.
+    """
+    rows = _log_rows(spark, log)
+    if rows is None:
+        return -1
+    upto = rows.agg(F.max("epoch")).first()[0]
+    _latest_rows(rows, key).write.mode("overwrite").parquet(f"{log}/_snapshot/upto={upto}")
+    return upto
+
+
 def read_master_log(spark: SparkSession, log: str) -> DataFrame:
     return read_log(spark, log, MASTER_KEY, MASTER_LOG_DDL).select(*MASTER_COLUMNS)
 
@@ -113,7 +154,7 @@ def start_master_ingest(gen_stream: DataFrame, load_stream: DataFrame, countries
 
 def start_observed_winner(gen_stream: DataFrame, load_stream: DataFrame, countries: DataFrame,
                           master_log: str, winner_log: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
     """Keep the hourly observed winners current while landed rows stream in.
 
     Each micro-batch upserts the changed master hours, recomputes the clean
@@ -136,6 +177,9 @@ def start_observed_winner(gen_stream: DataFrame, load_stream: DataFrame, countri
             F.col("n.target").isNull().alias("deleted"),
         )
         _write_epoch(changed, winner_log, epoch)
+        if compact_every and epoch % compact_every == compact_every - 1:
+            compact_log(spark, master_log, MASTER_KEY)
+            compact_log(spark, winner_log, ["time"])
 
     writer = (
         landed_hourly_updates(gen_stream, load_stream).writeStream.outputMode("update")

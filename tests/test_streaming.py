@@ -59,7 +59,7 @@ def test_observed_winner_stream_equals_batch(spark, data_dir, scratch):
         ST.start_observed_winner(ST.read_landed_stream(spark, f"{scratch}/gen", "gen"),
                                  ST.read_landed_stream(spark, f"{scratch}/load", "load"),
                                  countries, f"{scratch}/master", f"{scratch}/winners",
-                                 f"{scratch}/ckpt").awaitTermination()
+                                 f"{scratch}/ckpt", compact_every=1).awaitTermination()
         if step == 0:
             more_gen()
             more_load()
@@ -81,3 +81,18 @@ def test_document_ingest_equals_batch(spark, data_dir, scratch):
     actual = to_pandas(ST.read_master_log(spark, f"{scratch}/store/master"))
     expected = to_pandas(document_master(docs, countries))
     assert_same_rows(actual, expected, ["country_id", "psr_type", "time"])
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    log = f"{scratch}/log"
+    rows = [(0, 1.0, False), (1, 2.0, False), (2, 3.0, False)]
+    spark.createDataFrame(rows, "k int, v double, deleted boolean").write.parquet(f"{log}/epoch=0")
+    spark.createDataFrame([(1, 20.0, False), (2, None, True)], "k int, v double, deleted boolean").write.parquet(
+        f"{log}/epoch=1")
+    before = sorted(tuple(r) for r in ST.read_log(spark, log, ["k"], "k int, v double, deleted boolean").collect())
+    assert ST.compact_log(spark, log, ["k"]) == 1
+    spark.createDataFrame([(0, 10.0, False), (3, 4.0, False)], "k int, v double, deleted boolean").write.parquet(
+        f"{log}/epoch=2")
+    after = sorted(tuple(r) for r in ST.read_log(spark, log, ["k"], "k int, v double, deleted boolean").collect())
+    assert before == [(0, 1.0), (1, 20.0)]
+    assert after == [(0, 10.0), (1, 20.0), (3, 4.0)]
