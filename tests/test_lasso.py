@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import functions as F
 
 from gridcast.operators.features import N_FEATURES, feature_matrix
 from gridcast.operators.lasso import fit_from_stats
