@@ -7,6 +7,7 @@ prediction JSON files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,10 +38,14 @@ def read_landed_csv_folder(spark: SparkSession, folder: str,
     root = folder.rstrip("/")
     out = None
     for kind, schema in (("gen", schemas.GEN_CSV), ("load", schemas.LOAD_CSV)):
+        try:
+            raw = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(
+                f"{root}/*{kind}*"
+            )
+        except AnalysisException:
+            continue
         df = (
-            spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-            .csv(f"{root}/*{kind}*")
-            .withColumn("source_file", _series_name(F.col("_metadata.file_path")))
+            raw.withColumn("source_file", _series_name(F.col("_metadata.file_path")))
             .where(~F.col("source_file").isin(deny))
             .where(F.col("source_file").contains(kind))
         )
@@ -57,6 +62,8 @@ def read_landed_csv_folder(spark: SparkSession, folder: str,
             F.col(value).alias("quantity"),
         )
         out = df if out is None else out.unionByName(df)
+    if out is None:
+        raise FileNotFoundError(f"no landed generation or load files in {folder}")
     return out
 
 

@@ -106,3 +106,12 @@ def test_landed_csv_folder_reads_by_name_and_skips_deny_list(spark, scratch):
         ("gen_DE_B16.csv", "gen", "DE", "B16", 5.5), ("gen_DE_B16.csv", "gen", "DE", "B16", 5.5),
         ("load_NL.csv", "load", "NL", None, None)]
     assert rows[0].end_time == dt.datetime(2022, 1, 1, 0, 15)
+
+
+def test_landed_csv_folder_with_generation_files_only(spark, scratch):
+    # a made-up landed file for the test
+    with open(os.path.join(scratch, "gen_NL_B01.csv"), "w") as fh:
+        fh.write("StartTime,EndTime,AreaID,UnitName,PsrType,quantity\n"
+                 "2022-01-01T00:00+00:00Z,2022-01-01T01:00+00:00Z,,MAW,B01,2.0\n")
+    rows = FS.read_landed_csv_folder(spark, scratch).collect()
+    assert [(r.kind, r.country_code, r.area_id, r.quantity) for r in rows] == [("gen", "NL", None, 2.0)]
