@@ -46,62 +46,56 @@ def validation_reasons(rows: DataFrame, kind: str, countries: DataFrame, areas:
 
 
 def landed_copies(checked: DataFrame) -> DataFrame:
-    """One row per point_id: the row, its format reason and its number of copies.
+    """One row per landed point: the row, its format reason and its number of copies.
 
-    Rows equal in point_id are copies, so they share one reason. The count is
-    an aggregate combined before the shuffle, so a point landed very many
-    times does not make one large task.
+    Rows equal in point_id are copies (all columns equal), so grouping by every
+    column gives one group per point. It is a hash aggregate combined before
+    the shuffle, so a point landed very many times does not make one large task.
     """
-    cols = [c for c in checked.columns if c != "point_id"]
-    return checked.groupBy("point_id").agg(
-        *[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("n_copies")
-    )
+    return checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
-def quarantine_counts(copies: DataFrame) -> DataFrame:
-    """Quarantined copies per point and reason.
+def quarantined(copies: DataFrame) -> DataFrame:
+    """Quarantined rows with their reason and number of quarantined copies.
 
     A failed format check quarantines every copy; otherwise the first copy
     passes and every further copy is a 'repeat'.
     """
-    failed = copies.where(F.col("reason").isNotNull()).select(
-        "point_id", "reason", F.col("n_copies").alias("n_rows")
-    )
-    repeats = copies.where(F.col("reason").isNull() & (F.col("n_copies") > 1)).select(
-        "point_id", F.lit("repeat").alias("reason"), (F.col("n_copies") - 1).alias("n_rows")
-    )
-    return failed.unionByName(repeats)
+    failed = copies.where(F.col("reason").isNotNull()).withColumn("n_rows", F.col("n_copies"))
+    repeats = copies.where(F.col("reason").isNull() & (F.col("n_copies") > 1)).withColumn(
+        "reason", F.lit("repeat")
+    ).withColumn("n_rows", F.col("n_copies") - 1)
+    return failed.unionByName(repeats).drop("n_copies")
+
+
+def quarantine_counts(copies: DataFrame) -> DataFrame:
+    """Quarantined copies per point and reason."""
+    return quarantined(copies).select("point_id", "reason", "n_rows")
 
 
 def landed_points_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine landed rows that break the landed-file format, with a reason.
 
-    Passing rows (one copy per point) go to a validated table; failing rows go
-    to a quarantine table with their reason and number of quarantined copies.
-    The returned rows count quarantined copies per point and reason.
+    Both landed tables are checked in one pass, tagged with their table name.
+    Passing rows (one copy per point) go to a validated table and failing rows
+    to a quarantine table with their reason and number of quarantined copies,
+    both partitioned by table name. The returned rows count quarantined copies
+    per table, point and reason.
     """
     prepare_session(spark)
     countries = tables.read_countries(spark, folder)
     areas = tables.read_control_areas(spark, folder)
+    gen = validation_reasons(tables.read_gen_points(spark, folder), "gen", countries, areas)
+    load = validation_reasons(tables.read_load_points(spark, folder), "load", countries, areas)
+    checked = gen.withColumn("table_name", F.lit("gen_points")).unionByName(
+        load.withColumn("table_name", F.lit("load_points")), allowMissingColumns=True
+    )
     out = run_folder(spark, "validation")
-    result = None
-    for name, kind, rows in (
-        ("gen_points", "gen", tables.read_gen_points(spark, folder)),
-        ("load_points", "load", tables.read_load_points(spark, folder)),
-    ):
-        copies = materialize(landed_copies(validation_reasons(rows, kind, countries, areas)), f"{name}-copies")
-        copies.where(F.col("reason").isNull()).drop("reason", "n_copies").write.mode("overwrite").parquet(
-            f"{out}/validated/{name}"
-        )
-        quarantine = copies.join(quarantine_counts(copies).withColumnRenamed("reason", "_reason"), "point_id")
-        quarantine.drop("reason").withColumnRenamed("_reason", "reason").write.mode("overwrite").parquet(
-            f"{out}/quarantine/{name}"
-        )
-        counts = spark.read.parquet(f"{out}/quarantine/{name}").select(
-            F.lit(name).alias("table_name"), "point_id", "reason", "n_rows"
-        )
-        result = counts if result is None else result.unionByName(counts)
-    return result
+    copies = materialize(landed_copies(checked), "landed-copies")
+    copies.where(F.col("reason").isNull()).drop("reason", "n_copies").write.mode("overwrite").partitionBy(
+        "table_name").parquet(f"{out}/validated")
+    quarantined(copies).write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select("table_name", "point_id", "reason", "n_rows")
 
 
 def coverage(master: DataFrame) -> DataFrame:
