@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from gridcast.config import ship_library
+from gridcast.llm.batches import prepare_workers
 
 #: Unicode white space, as the split pattern means it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -23,7 +23,7 @@ SPLIT = regex.compile(
 #: White space other than single spaces between words; \s also covers a few control characters, which is harmless here.
 IRREGULAR = regex.compile(r"\s | \s|^ | $")
 #: Characters of text whose distinct words are merged together.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -49,7 +49,9 @@ class Merger:
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair makes, or -1."""
-        codes, where = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
+        codes, where = left.astype(np.int64) << 32 | right, slice(None)
+        if len(codes) > 100:
+            codes, where = np.unique(codes, return_inverse=True)
         known, tokens = self.pairs, self.tokens
         found = []
         for code in codes.tolist():
@@ -72,13 +74,12 @@ class Merger:
         before = np.arange(-1, total - 1)
         before[(ends - sizes)[sizes > 0]] = -1
 
+        pair = np.full(total, -1, np.int32)  # rank of the pair that starts at a position
         index: dict[int, list[np.ndarray]] = {}
         waiting: list[int] = []
 
         def add(at: np.ndarray) -> None:
-            if not len(at):
-                return
-            ranks = self._pair_ranks(symbol[at], symbol[following[at]])
+            pair[at] = ranks = self._pair_ranks(symbol[at], symbol[following[at]])
             at, ranks = at[ranks >= 0], ranks[ranks >= 0]
             if not len(at):
                 return
@@ -94,9 +95,10 @@ class Merger:
         add(np.flatnonzero(following >= 0))
         while waiting:
             rank = heapq.heappop(waiting)
-            at = np.unique(np.concatenate(index.pop(rank)))
-            at = at[(symbol[at] >= 0) & (following[at] >= 0)]
-            at = at[self._pair_ranks(symbol[at], symbol[following[at]]) == rank] if len(at) else at
+            at = np.sort(np.concatenate(index.pop(rank)))
+            at = at[pair[at] == rank]
+            if len(at) > 1:
+                at = at[np.concatenate(([True], at[1:] != at[:-1]))]
             if not len(at):
                 continue
             right = following[at]
@@ -109,10 +111,11 @@ class Merger:
                 at, right = at[keep], right[keep]
             after = following[right]
             symbol[at], symbol[right] = rank, -1
+            pair[at] = pair[right] = -1
             following[at] = after
             before[after[after >= 0]] = at[after >= 0]
             previous = before[at]
-            add(np.unique(np.concatenate((previous[previous >= 0], at[after >= 0]))))
+            add(np.concatenate((previous[previous >= 0], at[after >= 0])))
         alive = symbol >= 0
         counts = np.concatenate(([0], np.cumsum(alive)))
         return symbol[alive], counts[ends] - counts[ends - sizes]
@@ -187,7 +190,7 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     text has no ids. Other columns, null or not, pass through.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tokens)
     others = [c for c in docs.columns if c != "text"]
     schema = T.StructType([docs.schema[c] for c in others] + [T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
@@ -211,7 +214,7 @@ def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for, and ``packed``,
     the ids as little-endian unsigned 32-bit integers."""
     spark = encoded.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tokens)
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType()), T.StructField("packed", T.BinaryType())])
 

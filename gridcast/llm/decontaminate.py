@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.config import ship_library
+from gridcast.llm.batches import prepare_workers
 
 SIMILARITY = 0.8
 #: Items that are looked for in one pass over the documents; their index stays at a few MB.
@@ -146,7 +146,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     than MIN_WORDS words are not looked for. Repeated rows give repeated results.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     schema = "doc_id long, item_id long, edits int, item_words int, similarity double"
     blocks = max(1, math.ceil(benchmark.count() / BLOCK_ITEMS))
     passes = []

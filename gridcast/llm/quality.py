@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.config import materialize, ship_library
+from gridcast.config import materialize
+from gridcast.llm.batches import prepare_workers
 
 STATISTICS = [
     "log_words", "word_length", "distinct_words", "repeated_neighbours", "top_word",
@@ -87,7 +88,7 @@ class Discriminant:
 
 def with_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` with an array column ``statistics`` computed from the whole ``text``."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("array<double>")
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -162,7 +163,7 @@ def _calibrate(x: np.ndarray, label: np.ndarray, count: np.ndarray) -> tuple[flo
 
 def fit_documents(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> Discriminant | None:
     """Fit on the documents named by ``labels`` (``doc_id``, ``label``); only statistics are shuffled."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return fit(with_statistics(docs.select("doc_id", "text")).drop("text").join(labels, "doc_id"), shrinkage)
 
 
@@ -173,7 +174,7 @@ def with_scores(docs: DataFrame, model: Discriminant | None) -> DataFrame:
     """
     if model is None:
         return docs.withColumn("quality_score", F.lit(0.5))
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

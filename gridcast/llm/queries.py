@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe, credentials, decontaminate, embeddings, lines, pii, quality, simhash, toxicity
+from gridcast.llm import bpe, credentials, decontaminate, embeddings, lines, pii, quality, repeats, simhash, toxicity
 from gridcast.llm.spans import counted, listed
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -106,3 +106,9 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and group of every embedding."""
     return embeddings.near_vectors(_read(spark, sf_dir, "embeddings"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the byte strings that stand earlier in the corpus."""
+    found = repeats.drop_repeats(_read(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.config import materialize, ship_library
+from gridcast.config import materialize
+from gridcast.llm.batches import prepare_workers
 from gridcast.llm.components import connected_components
 
 SEED = 42
@@ -44,7 +45,7 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``docs`` with a long column ``simhash`` computed from the whole ``text``."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("long")
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

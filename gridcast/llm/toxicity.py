@@ -15,7 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.config import materialize, ship_library
+from gridcast.config import materialize
+from gridcast.llm.batches import prepare_workers
 
 # Function words of English, German, French and Spanish that shape a clause.
 THREATS = "kill hurt destroy punch strangle töten umbringen verprügeln vernichten tuer frapper détruire matar golpear destruir".split()
@@ -135,7 +136,7 @@ def learn(docs: DataFrame, labelled: DataFrame, max_toxic: int = 4000, max_clean
     are kept. Without toxic labels the lexicon is empty.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     wanted = _sample(labelled, 1, max_toxic).withColumn("label", F.lit(1)).unionByName(
         _sample(labelled, 0, max_clean).withColumn("label", F.lit(0)))
     texts = materialize(docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id"), "toxicity-sample")
@@ -186,7 +187,7 @@ def learn(docs: DataFrame, labelled: DataFrame, max_toxic: int = 4000, max_clean
 
 def with_scores(docs: DataFrame, grammar: Grammar) -> DataFrame:
     """``docs`` with ``toxicity``, the probability that the whole text is toxic; null counts as empty."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(grammar)
 
     @F.pandas_udf("double")
