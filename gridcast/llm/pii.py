@@ -14,8 +14,6 @@ REACH = 40
 MIN_CONTEXTS = 3
 #: Shares of an identifier's information above which a term is generalised, or removed.
 GENERALISE, REMOVE = 0.6, 0.85
-#: Terms up to which their list is sent to every executor (a few MB at most).
-BROADCAST_TERMS = 50_000
 WORD = r"\p{L}{3,}+"
 
 
@@ -80,13 +78,10 @@ def _terms(found: DataFrame) -> DataFrame:
     )
 
 
-def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many documents each of ``terms`` occurs."""
-    terms = materialize(terms.select("term").distinct(), "pii-terms")
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    if terms.count() <= BROADCAST_TERMS:
-        return words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
-    return words.groupBy("term").agg(F.count("*").alias("documents")).join(terms, "term", "left_semi")
+def _document_counts(docs: DataFrame) -> DataFrame:
+    """In how many documents each word occurs."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    return docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -107,7 +102,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     own = F.log2(F.lit(float(total)) / F.least("mentions", F.lit(total)))
     shared = F.log2(F.col("together") * F.lit(float(total)) / (F.col("mentions") * F.col("documents")))
     strong = (
-        pairs.join(entities, "entity").join(_document_counts(docs, pairs), "term")
+        pairs.join(entities, "entity").join(_document_counts(docs), "term")
         .withColumn("share", F.when(own > 0, F.least(shared / own, F.lit(1.0))))
         .where(F.col("share") >= GENERALISE)
         .select("entity", "term", F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise").alias("kind"))
