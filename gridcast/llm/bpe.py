@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from gridcast.llm.batches import prepare_workers
+from gridcast.llm.batches import blocks, prepare_workers
 
 #: Unicode white space, as the split pattern means it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -171,18 +171,6 @@ def decode_ids(ids: np.ndarray, tokens: list[bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, ids.tolist()))
 
 
-def _blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    block, size = [], 0
-    for text in texts:
-        block.append(text or "")
-        size += len(block[-1])
-        if size >= BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
 def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     """``docs`` with its whole ``text`` replaced by ``ids``, an array of token ids.
 
@@ -199,7 +187,7 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
         merger = Merger(shared.value)
         for batch in batches:
             texts, done = batch.column("text"), 0
-            for block in _blocks(x.as_py() for x in texts):
+            for block in blocks((x.as_py() or "" for x in texts), BLOCK_CHARS):
                 found = encode_texts(block, merger)
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).astype(np.int32)))

@@ -26,12 +26,14 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gridcast.config import materialize
-from gridcast.llm.batches import prepare_workers
+from gridcast.llm.batches import blocks, prepare_workers
 
 LENGTH, GRAM = 100, 24
 WINDOW = LENGTH - GRAM + 1
 #: Cells in one collection; an anchor with more different cells than this is resolved by grouping strings instead.
 COLLECTION = 20_000
+#: Bytes of text whose hashes are held at a time, at about a hundred times their size.
+BLOCK_BYTES = 1 << 20
 _MASK = 2**64 - 1
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
@@ -83,7 +85,14 @@ def cells(texts: list[bytes]) -> dict[str, np.ndarray]:
 def _file_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cells of whole documents. Repeats within a batch are marked, and spread by a number of their own."""
     for batch in batches:
-        found = pd.DataFrame(cells([(t.as_py() or "").encode("utf-8", "replace") for t in batch.column("text")]))
+        parts, done = [], 0
+        for block in blocks(((t.as_py() or "").encode("utf-8", "replace") for t in batch.column("text")), BLOCK_BYTES):
+            parts.append(pd.DataFrame(cells(block)))
+            parts[-1]["text"] += done
+            done += len(block)
+        if not parts:
+            continue
+        found = pd.concat(parts, ignore_index=True)
         found["doc_id"] = batch.column("doc_id").take(pa.array(found.pop("text"))).to_pandas(types_mapper=pd.ArrowDtype).array
         found = found.sort_values(["doc_id", "start"], kind="stable")
         found["known"] = found.duplicated(["anchor", "content"])
