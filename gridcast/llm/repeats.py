@@ -94,7 +94,7 @@ def _file_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         found = pd.concat(parts, ignore_index=True)
         found["doc_id"] = batch.column("doc_id").take(pa.array(found.pop("text"))).to_pandas(types_mapper=pd.ArrowDtype).array
-        found = found.sort_values(["doc_id", "start"], kind="stable")
+        found = found.sort_values(["doc_id", "start"], kind="stable", na_position="first").drop_duplicates(["doc_id", "start"])
         found["known"] = found.duplicated(["anchor", "content"])
         own = _mixed(np.arange(len(found), dtype=np.uint64) + np.uint64(len(found))).view(np.int64)
         found["anchor"] = np.where(found["known"], own, found["anchor"])
@@ -138,7 +138,7 @@ def repeated_columns(texts: np.ndarray, anchors: np.ndarray, first: np.ndarray,
 
 def _resolve(rows: pd.DataFrame) -> pd.DataFrame:
     """Byte ranges of a collection's cells that are covered by repeated strings."""
-    rows = rows.sort_values(["doc_id", "start"], kind="stable").reset_index(drop=True)
+    rows = rows.sort_values(["doc_id", "start"], kind="stable", na_position="first").drop_duplicates(["doc_id", "start"], ignore_index=True)
     first = WINDOW - 1 - rows["offset"].to_numpy(np.int64)
     texts = np.zeros((len(rows), 2 * WINDOW + LENGTH), np.uint8)
     for row, at, content in zip(texts, first.tolist(), rows["content"]):
@@ -160,10 +160,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         _file_cells, "doc_id long, start long, strings long, offset long, anchor long, content long, known boolean"
     ).select("doc_id", F.col("start").cast("int"), F.col("strings").cast("short"), F.col("offset").cast("short"), "anchor", "content", "known")
     by_anchor = W.partitionBy("anchor")
-    before = F.lag("content").over(by_anchor.orderBy("content", "doc_id", "start"))
+    place = F.struct("doc_id", "start")
+    first = F.first(place).over(W.partitionBy("anchor", "content").orderBy("doc_id", "start"))
     shared = (
-        filed.withColumn("whole", F.col("known") | F.coalesce(before == F.col("content"), F.lit(False)))
-        .withColumn("mixed", F.min("content").over(by_anchor) != F.max("content").over(by_anchor))
+        filed.withColumn("mixed", F.min("content").over(by_anchor) != F.max("content").over(by_anchor))
+        .withColumn("whole", F.col("known") | ~place.eqNullSafe(first))
         .where("whole OR mixed").drop("content", "known", "mixed")
     )
     shared = materialize(shared, "repeated-cells")
@@ -226,7 +227,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     Every byte of the UTF-8 text goes that lies in a string of LENGTH bytes which
     also starts earlier: in a document of smaller id or further up in the same
     one. Strings are judged on the input. A null text counts as empty. Rows that
-    repeat a doc_id are taken for the same document; a null id comes after all others.
+    repeat a doc_id are taken for the same document; a null id comes before all others.
     """
     ranges = repeated_ranges(docs).groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
