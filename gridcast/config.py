@@ -7,6 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -88,3 +89,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A Parquet table that a job may not have written yet: None without its folder, empty without rows.
+
+    Any other failure, such as a damaged table, is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -99,6 +99,7 @@ def partitioned_series_sink(spark: SparkSession, folder: str) -> DataFrame:
     cols = [*_POINT_KEYS, "country_code", "start_time", "end_time", "area_id", "unit_name", "psr_type", "quantity"]
     gen = xml.generation_readings(points).where(F.col("psr_type").isNotNull()).select(*cols)
     load = xml.load_readings(points).withColumn("psr_type", F.lit(LOAD_TYPE)).select(*cols)
-    out = land_readings(gen.unionByName(load), run_folder(spark, "landed-readings"))
-    back = spark.read.parquet(out)
+    readings = gen.unionByName(load)
+    out = land_readings(readings, run_folder(spark, "landed-readings"))
+    back = spark.read.schema(readings.schema).parquet(out)
     return back.groupBy("country_code", "psr_type").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -76,7 +76,8 @@ def _solver(alpha: float):
         for m in parts[1:]:
             total = total.merge(m)
         if total.n < 2:
-            return pd.DataFrame({**key, "intercept": [None], "coef": [None], "x_min": [None], "x_range": [None],
+            _, _, x_min, x_range, _ = fit_scaled_lasso(total, alpha)  # the scaling holds for one row too
+            return pd.DataFrame({**key, "intercept": [None], "coef": [None], "x_min": [x_min.tolist()], "x_range": [x_range.tolist()],
                                  "n_fit": [int(total.n)], "converged": [False]})
         b, w, x_min, x_range, ok = fit_scaled_lasso(total, alpha)
         return pd.DataFrame({**key, "intercept": [b], "coef": [w.tolist()], "x_min": [x_min.tolist()],

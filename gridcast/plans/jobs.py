@@ -128,27 +128,29 @@ def select_period(spark: SparkSession, folder: str) -> DataFrame:
     return select_period_rows(gen, start, end, ["DE", "HU", "NL"])
 
 
-def select_period_rows(rows: DataFrame, start: dt.datetime, end: dt.datetime,
-                       countries: list[str], prefix: str = "gen_") -> DataFrame:
+def select_period_rows(rows: DataFrame, start: dt.datetime | None, end: dt.datetime | None,
+                       countries: list[str] | None, prefix: str = "gen_") -> DataFrame:
     """Landed rows with end time in [start, end) and a file of one of the countries.
 
+    A bound that is None does not restrict the rows, nor do ``countries`` of None.
+
     Landed time text sorts like the time itself, so a text range on end_time
     and file-name prefixes are added as well: both reach the Parquet scan as
     pushed filters and skip row groups; the exact test follows.
     """
-    lo_text = start.astimezone(UTC).strftime("%Y-%m-%dT%H:%M")
-    hi_text = (end.astimezone(UTC) + dt.timedelta(minutes=1)).strftime("%Y-%m-%dT%H:%M")
-    by_file = None
-    for c in countries:
-        cond = F.col("source_file").startswith(f"{prefix}{c}")
-        by_file = cond if by_file is None else by_file | cond
     end_ts = TM.parse_landed_time("end_time")
-    return rows.where(
-        (F.col("end_time") >= F.lit(lo_text)) & (F.col("end_time") < F.lit(hi_text)) & by_file
-    ).where(
-        (end_ts >= F.lit(start)) & (end_ts < F.lit(end))
-        & file_country_code("source_file").isin(countries)
-    )
+    if start is not None:
+        text = start.astimezone(UTC).strftime("%Y-%m-%dT%H:%M")
+        rows = rows.where(F.col("end_time") >= F.lit(text)).where(end_ts >= F.lit(start))
+    if end is not None:
+        text = (end.astimezone(UTC) + dt.timedelta(minutes=1)).strftime("%Y-%m-%dT%H:%M")
+        rows = rows.where(F.col("end_time") < F.lit(text)).where(end_ts < F.lit(end))
+    if countries is not None:
+        by_file = F.lit(False)
+        for c in countries:
+            by_file = by_file | F.col("source_file").startswith(f"{prefix}{c}")
+        rows = rows.where(by_file).where(file_country_code("source_file").isin(countries))
+    return rows
 
 
 def exclude_countries(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,8 +94,9 @@ def landed_points_validation(spark: SparkSession, folder: str) -> DataFrame:
     copies = materialize(landed_copies(checked), "landed-copies")
     copies.where(F.col("reason").isNull()).drop("reason", "n_copies").write.mode("overwrite").partitionBy(
         "table_name").parquet(f"{out}/validated")
-    quarantined(copies).write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("table_name", "point_id", "reason", "n_rows")
+    failed = quarantined(copies)
+    failed.write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/quarantine")
+    return spark.read.schema(failed.schema).parquet(f"{out}/quarantine").select("table_name", "point_id", "reason", "n_rows")
 
 
 def coverage(master: DataFrame) -> DataFrame:

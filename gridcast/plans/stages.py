@@ -13,13 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.config import materialize, prepare_session, run_folder
-from gridcast.energy import COUNTRY_IDS
+from gridcast.config import materialize, prepare_session, read_if_written, run_folder
 from gridcast.operators.features import feature_matrix
 from gridcast.operators.split import chronological_split
 from gridcast.plans import clean as C
@@ -30,7 +28,7 @@ from gridcast.sources import files as FS
 from gridcast.sources import tables
 
 STAGES = ["ingestion", "processing", "training", "prediction"]
-_MARKERS = T.StructType([T.StructField("stage", T.StringType())])
+_MARKERS = T.StructType([T.StructField("stage", T.StringType()), T.StructField("inputs", T.StringType())])
 
 
 @dataclass(frozen=True)
@@ -80,16 +78,18 @@ class RunLayout:
         return f"{self.root}/_stages"
 
 
-def completed_stages(spark: SparkSession, layout: RunLayout) -> set[str]:
-    try:
-        rows = spark.read.schema(_MARKERS).parquet(layout.markers).collect()
-    except AnalysisException:
-        return set()
+def completed_stages(spark: SparkSession, layout: RunLayout, inputs: str | None = None) -> set[str]:
+    """Stages that a run folder holds; an error if they were made from other ``inputs``."""
+    written = read_if_written(spark, layout.markers, _MARKERS)
+    rows = written.collect() if written is not None else []
+    others = {r.inputs for r in rows} - {inputs}
+    if inputs is not None and others:
+        raise ValueError(f"{layout.root} holds a run over other inputs ({others.pop()}); use a new run folder")
     return {r.stage for r in rows}
 
 
-def _mark_done(spark: SparkSession, layout: RunLayout, stage: str) -> None:
-    spark.createDataFrame([(stage,)], _MARKERS).write.mode("append").parquet(layout.markers)
+def _mark_done(spark: SparkSession, layout: RunLayout, stage: str, inputs: str) -> None:
+    spark.createDataFrame([(stage, inputs)], _MARKERS).write.mode("append").parquet(layout.markers)
 
 
 def ingestion_stage(spark: SparkSession, gen: DataFrame, load: DataFrame, countries: DataFrame,
@@ -148,20 +148,20 @@ def run_surplus_workflow(spark: SparkSession, folder: str, run_root: str,
                          stop_after: str | None = None) -> DataFrame:
     """Run (or resume) the four stages from landed tables in ``folder``.
 
-    Stages already recorded as complete in ``run_root`` are skipped. Period
-    bounds, when given, keep landed rows with end time in [start, end).
+    Stages already recorded as complete in ``run_root`` are skipped; a run folder
+    serves one folder and period only. A period bound, when given, keeps landed
+    rows with end time from ``start`` on, or before ``end``.
     ``stop_after`` stops the run after that stage.
     """
     prepare_session(spark)
     layout = RunLayout(run_root.rstrip("/"))
-    done = completed_stages(spark, layout)
+    inputs = f"{folder.rstrip('/')} from {start} to {end}"
+    done = completed_stages(spark, layout, inputs)
     for stage in STAGES:
         if stage not in done:
             if stage == "ingestion":
                 gen, load = tables.read_gen_points(spark, folder), tables.read_load_points(spark, folder)
-                if start is not None and end is not None:
-                    gen = select_period_rows(gen, start, end, sorted(COUNTRY_IDS), "gen_")
-                    load = select_period_rows(load, start, end, sorted(COUNTRY_IDS), "load_")
+                gen, load = (select_period_rows(rows, start, end, None) for rows in (gen, load))
                 ingestion_stage(spark, gen, load, tables.read_countries(spark, folder), layout)
             elif stage == "processing":
                 processing_stage_run(spark, layout)
@@ -169,7 +169,7 @@ def run_surplus_workflow(spark: SparkSession, folder: str, run_root: str,
                 training_stage_run(spark, layout)
             else:
                 prediction_stage_run(spark, layout)
-            _mark_done(spark, layout, stage)
+            _mark_done(spark, layout, stage, inputs)
         if stage == stop_after:
             break
     return spark.read.parquet(layout.winners).select("time", "target") if (
@@ -186,9 +186,8 @@ def _prepared(spark: SparkSession, folder: str, upto: str) -> RunLayout:
 
 
 def processing_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Second stage, run twice on the same master tables to show reruns overwrite."""
+    """Second stage: read the written master tables, write the clean, train and test tables, count their rows."""
     layout = _prepared(spark, folder, "ingestion")
-    processing_stage_run(spark, layout)
     return processing_stage_run(spark, layout)
 
 

@@ -47,16 +47,6 @@ GEN_CSV = struct(
 )
 LOAD_CSV = struct(("StartTime", S), ("EndTime", S), ("AreaID", S), ("UnitName", S), ("Load", D))
 
-# Master CSV files, with their unnamed leading row-number column.
-MASTER_GEN_CSV = struct(
-    ("_c0", L), ("Time", S), ("AreaID", S), ("UnitName", S), ("PsrType", S), ("quantity", D),
-    ("CountryID", I),
-)
-MASTER_LOAD_CSV = struct(
-    ("_c0", L), ("AreaID", S), ("CountryID", I), ("PsrType", S), ("Time", S), ("UnitName", S),
-    ("quantity", D),
-)
-
 # Clean table as CSV.
 CLEAN_CSV = struct(("Time", S), ("CountryID", I), ("load", D), *[(c, D) for c in GREEN10])
 

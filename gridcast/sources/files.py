@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast import schemas
+from gridcast.config import materialize
 from gridcast.energy import GREEN10, LOAD_TYPE
 from gridcast.functions.time import format_landed_time, parse_landed_time, PLAIN_TIME_FORMAT
 from gridcast.operators.lookup import file_country_code
@@ -70,19 +71,17 @@ def read_landed_csv_folder(spark: SparkSession, folder: str,
 def with_row_index(df: DataFrame, order: list[str], name: str = "_c0") -> DataFrame:
     """Add a 0-based row number in ``order`` without a single-partition window.
 
-    Rows are range-sorted, each partition numbers its own rows, and partition
-    offsets come from the per-partition counts (one small row per partition).
+    The sorted rows are written once, with the number of their partition and
+    their place in it; a second run of the same sort could split them otherwise.
+    Offsets come from the written rows' counts, one small row per partition.
     """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    ordered = ordered.withColumn("_mono", F.monotonically_increasing_id())
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    joined = ordered.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
-    idx = (F.col("_mono") - F.col("_first") + F.col("_offset")).alias(name)
-    return joined.select(idx, *df.columns)
+    placed = materialize(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "sorted-rows")
+    part = F.shiftright("_place", 33)  # the upper bits are the partition's number, the lower 33 the place
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    index = F.col("_place").bitwiseAND((1 << 33) - 1) + F.col("_offset")
+    return placed.withColumn("_part", part).join(F.broadcast(offsets), "_part").select(index.alias(name), *df.columns)
 
 
 def write_master_csv(master: DataFrame, folder: str) -> tuple[str, str]:
@@ -119,12 +118,12 @@ def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
 
     The unnamed leading row-number column (``_c0``) is dropped.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    missing = [c for c in MASTER_CSV_TYPES if c not in raw.columns]
+    header = spark.read.option("header", True).csv(path).columns
+    missing = [c for c in MASTER_CSV_TYPES if c not in header]
     if missing:
         raise ValueError(f"master CSV at {path} lacks columns {missing}")
-    typed = raw.drop("_c0").select(*[F.col(c).cast(t).alias(c) for c, t in MASTER_CSV_TYPES.items()])
-    return typed.select(
+    declared = T.StructType([T.StructField(c, MASTER_CSV_TYPES.get(c, T.StringType())) for c in header])
+    return spark.read.schema(declared).option("header", True).option("enforceSchema", True).csv(path).select(
         F.col("CountryID").alias("country_id"), F.col("PsrType").alias("psr_type"),
         parse_landed_time("Time").alias("time"), F.col("AreaID").alias("area_id"),
         F.col("UnitName").alias("unit_name"), "quantity",

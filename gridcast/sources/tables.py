@@ -17,7 +17,7 @@ def _path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _nan_to_null(df: DataFrame, column: str) -> DataFrame:
+def nan_to_null(df: DataFrame, column: str) -> DataFrame:
     c = F.col(column)
     return df.withColumn(column, F.when(~F.isnan(c), c))
 
@@ -36,12 +36,12 @@ def read_control_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_gen_points(spark: SparkSession, folder: str) -> DataFrame:
     df = spark.read.schema(schemas.GEN_POINTS).parquet(_path(folder, "gen_points"))
-    return _nan_to_null(df, "quantity")
+    return nan_to_null(df, "quantity")
 
 
 def read_load_points(spark: SparkSession, folder: str) -> DataFrame:
     df = spark.read.schema(schemas.LOAD_POINTS).parquet(_path(folder, "load_points"))
-    return _nan_to_null(df, "load")
+    return nan_to_null(df, "load")
 
 
 def read_market_documents(spark: SparkSession, folder: str) -> DataFrame:

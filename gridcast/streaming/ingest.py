@@ -10,18 +10,19 @@ so a stopped query resumes where it stopped.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcast import schemas
+from gridcast.config import read_if_written
 from gridcast.functions.time import ceil_hour, parse_landed_time
 from gridcast.operators.lookup import file_country_code, with_country
 from gridcast.operators.rollup import normalize_load
 from gridcast.plans import clean as C
 from gridcast.plans.master import document_hour_readings, hourly_master_from_readings
 from gridcast.sources import documents as xml
+from gridcast.sources.tables import nan_to_null
 
 MASTER_KEY = ["country_id", "psr_type", "time"]
 MASTER_COLUMNS = [f.name for f in schemas.MASTER.fields]
@@ -34,11 +35,12 @@ WINNER_LOG_DDL = "time timestamp, target int, surplus double, deleted boolean"
 
 def read_landed_stream(spark: SparkSession, folder: str, kind: str, files_per_batch: int = 1) -> DataFrame:
     """A landed table arriving as Parquet files in a folder, oldest file first."""
-    schema = schemas.GEN_POINTS if kind == "gen" else schemas.LOAD_POINTS
-    return (
+    schema, value = (schemas.GEN_POINTS, "quantity") if kind == "gen" else (schemas.LOAD_POINTS, "load")
+    rows = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False).parquet(folder)
     )
+    return nan_to_null(rows, value)
 
 
 def read_document_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -52,27 +54,22 @@ def _write_epoch(df: DataFrame, log: str, epoch: int) -> None:
     df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{log}/epoch={epoch}")
 
 
-def _latest_snapshot(spark: SparkSession, log: str) -> tuple[DataFrame | None, int]:
-    try:
-        snaps = spark.read.parquet(f"{log}/_snapshot")
-    except AnalysisException:
-        return None, -1
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None, -1
-    return snaps.where(F.col("upto") == upto).drop("upto").withColumn("epoch", F.lit(upto).cast("long")), upto
-
+def _log_rows(spark: SparkSession, log: str, schema_ddl: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the latest snapshot plus every epoch written after it; only epochs before ``before``, if given.
 
-def _log_rows(spark: SparkSession, log: str) -> DataFrame | None:
-    """Rows of the latest snapshot plus every epoch written after it."""
-    snapshot, upto = _latest_snapshot(spark, log)
-    try:
-        rows = spark.read.parquet(log).where(F.col("epoch") > upto)
-    except AnalysisException:
-        rows = None
-    if snapshot is None:
-        return rows
-    return snapshot if rows is None else snapshot.unionByName(rows)
+    A replayed micro-batch must not see what its first run wrote, so it reads
+    the log as it was before its own epoch.
+    """
+    last = F.lit(True) if before is None else F.col("epoch") < before
+    rows = read_if_written(spark, log, f"{schema_ddl}, epoch long")
+    snapshots = read_if_written(spark, f"{log}/_snapshot", f"{schema_ddl}, upto long")
+    if snapshots is None:
+        return None if rows is None else rows.where(last)
+    snapshots = snapshots.withColumnRenamed("upto", "epoch").where(last)
+    upto = snapshots.agg(F.max("epoch")).first()[0]
+    if upto is None:
+        return rows.where(last)
+    return snapshots.where(F.col("epoch") == upto).unionByName(rows.where(last & (F.col("epoch") > upto)))
 
 
 def _latest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -81,9 +78,9 @@ def _latest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
     return latest.select(*key, "_r.*")
 
 
-def read_log(spark: SparkSession, log: str, key: list[str], schema_ddl: str) -> DataFrame:
-    """Current content of an upsert log: the latest row per key, deletions removed."""
-    rows = _log_rows(spark, log)
+def read_log(spark: SparkSession, log: str, key: list[str], schema_ddl: str, before: int | None = None) -> DataFrame:
+    """Content of an upsert log, now or before an epoch: the latest row per key, deletions removed."""
+    rows = _log_rows(spark, log, schema_ddl, before)
     if rows is None:
         return spark.createDataFrame([], schema_ddl)
     out = _latest_rows(rows, key)
@@ -92,17 +89,17 @@ def read_log(spark: SparkSession, log: str, key: list[str], schema_ddl: str) ->
     return out
 
 
-def compact_log(spark: SparkSession, log: str, key: list[str]) -> int:
-    """Write the latest row per key (deletions kept) as a snapshot up to the last epoch.
+def compact_log(spark: SparkSession, log: str, key: list[str], schema_ddl: str, before: int | None = None) -> int:
+    """Write the latest row per key (deletions kept) as a snapshot up to the last epoch before ``before``.
 
     Later reads start from the newest snapshot and only add the epochs after
     it, so reading the current table stops growing with the number of
     micro-batches. Earlier epochs stay in place; nothing is deleted.
     """
-    rows = _log_rows(spark, log)
-    if rows is None:
+    rows = _log_rows(spark, log, schema_ddl, before)
+    upto = None if rows is None else rows.agg(F.max("epoch")).first()[0]
+    if upto is None:
         return -1
-    upto = rows.agg(F.max("epoch")).first()[0]
     _latest_rows(rows, key).write.mode("overwrite").parquet(f"{log}/_snapshot/upto={upto}")
     return upto
 
@@ -169,7 +166,7 @@ def start_observed_winner(gen_stream: DataFrame, load_stream: DataFrame, countri
         _write_epoch(_as_master(batch, countries), master_log, epoch)
         master = read_master_log(spark, master_log)
         fresh = C.observed_winner(C.clean_from_master(master))
-        current = read_log(spark, winner_log, ["time"], WINNER_LOG_DDL)
+        current = read_log(spark, winner_log, ["time"], WINNER_LOG_DDL, before=epoch)
         changed = fresh.alias("n").join(current.alias("o"), "time", "full_outer").where(
             ~F.col("n.target").eqNullSafe(F.col("o.target")) | ~F.col("n.surplus").eqNullSafe(F.col("o.surplus"))
         ).select(
@@ -178,8 +175,8 @@ def start_observed_winner(gen_stream: DataFrame, load_stream: DataFrame, countri
         )
         _write_epoch(changed, winner_log, epoch)
         if compact_every and epoch % compact_every == compact_every - 1:
-            compact_log(spark, master_log, MASTER_KEY)
-            compact_log(spark, winner_log, ["time"])
+            compact_log(spark, master_log, MASTER_KEY, MASTER_LOG_DDL, before=epoch)
+            compact_log(spark, winner_log, ["time"], WINNER_LOG_DDL, before=epoch)
 
     writer = (
         landed_hourly_updates(gen_stream, load_stream).writeStream.outputMode("update")
@@ -211,17 +208,18 @@ def start_document_ingest(doc_stream: DataFrame, countries: DataFrame, store: st
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         docs = batch.persist()
-        _write_epoch(docs.select("doc_id", "fetched_at", *xml.REQUEST_KEY), fetch_log, epoch)
+        fetched = docs.select("doc_id", "fetched_at", *xml.REQUEST_KEY)
+        fetch_schema = fetched.schema
+        _write_epoch(fetched, fetch_log, epoch)
         readings = document_hour_readings(xml.document_points(xml.parse_bodies(docs)))
         readings.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").partitionBy(
             "country_code").parquet(f"{reading_log}/epoch={epoch}")
         # Countries of this batch's documents; a request and its earlier fetches share one country.
         countries_touched = [r.country_code for r in docs.select("country_code").distinct().collect()]
         docs.unpersist()
-        fetches = spark.read.parquet(fetch_log).drop("epoch")
-        all_readings = spark.read.parquet(reading_log).where(F.col("country_code").isin(countries_touched))
-        all_readings = all_readings.drop("epoch")
-        batch_requests = spark.read.parquet(f"{fetch_log}/epoch={epoch}").select(*xml.REQUEST_KEY).distinct()
+        fetches = spark.read.schema(fetch_schema).parquet(fetch_log)
+        all_readings = spark.read.schema(readings.schema).parquet(reading_log).where(F.col("country_code").isin(countries_touched))
+        batch_requests = spark.read.schema(fetch_schema).parquet(f"{fetch_log}/epoch={epoch}").select(*xml.REQUEST_KEY).distinct()
         touched_docs = fetches.join(batch_requests, xml.REQUEST_KEY, "left_semi").select("doc_id")
         touched = all_readings.join(touched_docs, "doc_id", "left_semi").select(
             "country_code", "psr_type", "time").distinct()

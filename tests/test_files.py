@@ -115,3 +115,15 @@ def test_landed_csv_folder_with_generation_files_only(spark, scratch):
                  "2022-01-01T00:00+00:00Z,2022-01-01T01:00+00:00Z,,MAW,B01,2.0\n")
     rows = FS.read_landed_csv_folder(spark, scratch).collect()
     assert [(r.kind, r.country_code, r.area_id, r.quantity) for r in rows] == [("gen", "NL", None, 2.0)]
+
+
+def test_row_index_keeps_every_row_when_partitions_are_tiny(spark):
+    df = spark.range(0, 300_000, 1, 9).withColumn("k", F.xxhash64("id") % 5000)
+    name, old = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set(name, "100k")
+    try:
+        got = FS.with_row_index(df, ["k", "id"]).toPandas().sort_values("_c0")
+    finally:
+        spark.conf.set(name, old)
+    assert (got["_c0"].to_numpy() == range(300_000)).all()
+    assert got["k"].is_monotonic_increasing and got["id"].nunique() == 300_000

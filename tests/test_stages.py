@@ -34,3 +34,21 @@ def test_resumed_run_equals_direct_prediction(spark, data_dir, scratch):
     again = to_pandas(stages.run_surplus_workflow(spark, folder, root))
     assert_same_rows(again, result, ["time"])
     assert os.path.isdir(layout.too_short.replace("file:", ""))
+
+
+def test_one_period_bound_is_enough_and_other_bounds_need_a_new_folder(spark, data_dir, scratch):
+    import datetime as dt
+
+    import pytest
+
+    from gridcast.plans.master import read_master
+
+    folder, middle = f"{data_dir}/sf0.001", dt.datetime(2022, 1, 3, tzinfo=dt.timezone.utc)
+    times = {}
+    for name, bounds in {"all": {}, "from": {"start": middle}, "to": {"end": middle}}.items():
+        stages.run_surplus_workflow(spark, folder, f"{scratch}/{name}", stop_after="ingestion", **bounds)
+        times[name] = read_master(spark, f"{scratch}/{name}/master").toPandas()["time"]
+    assert times["from"].min() >= middle.replace(tzinfo=None) > times["all"].min()
+    assert times["to"].max() <= middle.replace(tzinfo=None) < times["all"].max()
+    with pytest.raises(ValueError, match="new run folder"):
+        stages.run_surplus_workflow(spark, folder, f"{scratch}/from", stop_after="ingestion", end=middle)

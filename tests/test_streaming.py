@@ -90,9 +90,33 @@ def test_compacted_log_reads_the_same(spark, scratch):
     spark.createDataFrame([(1, 20.0, False), (2, None, True)], "k int, v double, deleted boolean").write.parquet(
         f"{log}/epoch=1")
     before = sorted(tuple(r) for r in ST.read_log(spark, log, ["k"], "k int, v double, deleted boolean").collect())
-    assert ST.compact_log(spark, log, ["k"]) == 1
+    assert ST.compact_log(spark, log, ["k"], "k int, v double, deleted boolean") == 1
     spark.createDataFrame([(0, 10.0, False), (3, 4.0, False)], "k int, v double, deleted boolean").write.parquet(
         f"{log}/epoch=2")
     after = sorted(tuple(r) for r in ST.read_log(spark, log, ["k"], "k int, v double, deleted boolean").collect())
     assert before == [(0, 1.0), (1, 20.0)]
     assert after == [(0, 10.0), (1, 20.0), (3, 4.0)]
+
+
+def test_winner_stream_survives_a_stop_before_its_commit(spark, data_dir, scratch):
+    import os
+
+    folder = f"{data_dir}/sf0.001"
+    gen, load = tables.read_gen_points(spark, folder), tables.read_load_points(spark, folder)
+    countries = tables.read_countries(spark, folder)
+    gen.write.parquet(f"{scratch}/gen")
+    load.write.parquet(f"{scratch}/load")
+
+    def run():
+        ST.start_observed_winner(ST.read_landed_stream(spark, f"{scratch}/gen", "gen", 100),
+                                 ST.read_landed_stream(spark, f"{scratch}/load", "load", 100),
+                                 countries, f"{scratch}/master", f"{scratch}/winners", f"{scratch}/ckpt", compact_every=1).awaitTermination()
+
+    run()
+    commits = f"{scratch}/ckpt/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):  # as if the job had stopped after the write and before its commit
+        os.remove(f"{commits}/{name}")
+    run()
+    expected = to_pandas(C.observed_winner(C.clean_from_master(landed_master(gen, load, countries))))
+    assert_same_rows(to_pandas(ST.read_winner_log(spark, f"{scratch}/winners")), expected, ["time"])
