@@ -49,7 +49,7 @@ class LeakIndex:
                 self.items.append((item_id, np.array([self.codes.setdefault(w, len(self.codes) + 1) for w in words])))
         random = np.random.default_rng(seed)
         longest = max((len(w) for _, w in self.items), default=0)
-        self.steps = random.integers(0, 2, (WALKS, 3 * longest, len(self.codes) + 1), np.int8)
+        self.steps = random.integers(0, 2, (WALKS, 2 * longest, len(self.codes) + 1), np.int8)
         # Positions are sampled as shares of the walk, whose length follows the window's.
         self.sampled = np.sort(random.random((WALKS, SAMPLES, POSITIONS)), axis=2)
         places = defaultdict(list)
@@ -76,18 +76,17 @@ class LeakIndex:
         soon walk in step again, so their copies agree in most positions.
         """
         count, size = windows.shape
-        length = 3 * size
+        length = 2 * size  # most walks have covered their window by then
         padded = np.concatenate((windows, np.zeros((count, length), windows.dtype)), axis=1)
-        rows = np.arange(count)
+        rows, walks = np.arange(count), np.arange(WALKS)[:, None]
+        at, copied = np.zeros((WALKS, count), np.int64), np.empty((length, WALKS, count), np.int64)
+        for step in range(length):
+            copied[step] = word = padded[rows, at]
+            at += self.steps[walks, step, word]
         keys: list[list[tuple]] = [[] for _ in range(count)]
         for walk in range(WALKS):
-            at, copied = np.zeros(count, np.int64), np.empty((count, length), np.int64)
-            for step in range(length):
-                copied[:, step] = word = padded[rows, at]
-                at += self.steps[walk, step, word]
-            # Walks cover their window in about two thirds of the steps.
             for s, shares in enumerate(self.sampled[walk]):
-                for key, found in zip(keys, copied[:, (shares * 2 * size).astype(int)].tolist()):
+                for key, found in zip(keys, copied[(shares * length).astype(int), walk].T.tolist()):
                     key.append((walk, s, size, *found))
         return keys
 
