@@ -7,70 +7,103 @@ from pyspark.sql import functions as F
 
 from gridcast.config import materialize
 
-#: A boundary follows a line if this many low bits of the rolling hash are zero: chunks of four lines on average.
-BOUNDARY_BITS = 2
+#: Words from which on a repeated passage is removed, about three sentences; shorter ones are everyday phrases.
+MIN_WORDS = 40
 
 
-def _turn(value: Column, by: int) -> Column:
-    return F.shiftleft(value, by).bitwiseOR(F.shiftrightunsigned(value, 64 - by))
+def _words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"\S+"))
 
 
-def with_chunks(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``chunks``: the lines of ``text`` in runs, which joined with line feeds give the text again.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``version`` and ``lines``: rows that share a doc_id but not a text are different documents."""
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n", -1).alias("lines"))
 
-    A hash rolls over the hashes of the last three lines and sets the
-    boundaries, so an inserted line moves only the boundaries next to it.
-    """
-    zero = F.lit(0).cast("long")
-    windows = F.arrays_zip(
-        F.col("_lines").alias("line"), F.concat(F.array(zero), "_hashes").alias("a"),
-        F.concat(F.array(zero, zero), "_hashes").alias("b"), F.concat(F.array(zero, zero, zero), "_hashes").alias("c"),
-    )
 
-    def marked(w: Column, i: Column) -> Column:
-        rolled = w["a"].bitwiseXOR(_turn(w["b"], 21)).bitwiseXOR(_turn(w["c"], 42))
-        ends = rolled.bitwiseAND((1 << BOUNDARY_BITS) - 1) == 0
-        # Every line feed is followed by a mark, so a line's own text is never taken for a boundary.
-        return F.concat(F.when(i == 0, "").when(ends, "\n!").otherwise("\n "), w["line"])
-
-    joined = F.array_join(F.transform(F.slice(windows, F.lit(1), F.size("_lines")), marked), "")
-    return (
-        rows.withColumn("_lines", F.split("text", "\n", -1))
-        .withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
-        .withColumn("chunks", F.transform(F.split(joined, "\n!", -1), lambda c: F.replace(c, F.lit("\n "), F.lit("\n"))))
-        .drop("_lines", "_hashes")
+def rolling_hashes(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id``, ``version``, ``place``, ``size`` and ``digest`` of every window of lines.
+
+    A window is two lines, its digest rolled from theirs, or one line that
+    alone has ``min_words``. Windows of blank lines are left out.
+    """
+    hashes = F.transform("lines", lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line)).otherwise(F.lit(0).cast("long")))
+    long_lines = F.transform("lines", lambda line: _words(line) >= min_words)
+    each = _keyed(docs).select("doc_id", "version", F.arrays_zip(hashes.alias("hash"), long_lines.alias("alone")).alias("lines")).select(
+        "doc_id", "version", F.posexplode(F.zip_with(
+            "lines", F.slice("lines", F.lit(2), F.greatest(F.size("lines"), F.lit(0))),
+            lambda a, b: F.array(
+                F.struct(F.lit(2).alias("size"), a["hash"].bitwiseXOR(
+                    F.shiftleft(b["hash"], 21).bitwiseOR(F.shiftrightunsigned(b["hash"], 43))).alias("digest")),
+                F.struct(F.lit(1).alias("size"), F.when(a["alone"], a["hash"]).alias("digest")),
+            ),
+        )).alias("place", "windows"),
     )
+    return each.select("doc_id", "version", "place", F.inline("windows")).where("digest != 0")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``place`` of every multi-line chunk that already stands earlier in the corpus.
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id``, ``version`` and the sorted ``places`` of all lines in windows that stand earlier in the corpus.
 
     Earlier means a smaller doc_id, or the same one further up. Hashes only
-    choose what to compare: chunks count as equal if their texts are.
+    choose what to compare: windows count as equal if their texts are.
     """
-    found = with_chunks(docs.select("doc_id", "text")).select("doc_id", F.posexplode("chunks").alias("place", "chunk"))
-    found = found.where(F.contains("chunk", F.lit("\n")) & F.col("chunk").rlike(r"\S")).withColumn("digest", F.xxhash64("chunk"))
-    often = found.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    shared = materialize(found.join(often, "digest"), "line-chunks")
-    firsts = shared.groupBy("digest", "chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    later = ~F.struct("doc_id", "place").eqNullSafe(F.col("first"))
-    return shared.join(firsts, ["digest", "chunk"]).where(later).select("doc_id", "place")
+    windows = materialize(rolling_hashes(docs, min_words), "line-windows")
+    often = windows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    wanted = windows.join(often, "digest").groupBy("doc_id", "version").agg(
+        F.collect_set(F.struct("place", "size", "digest")).alias("windows")
+    ).withColumnsRenamed({"doc_id": "window_id", "version": "window_version"})
+    same = F.col("doc_id").eqNullSafe(F.col("window_id")) & (F.col("version") == F.col("window_version"))
+    texts = F.transform("windows", lambda w: F.struct(
+        w["digest"].alias("digest"), w["place"].alias("place"), w["size"].alias("size"),
+        F.array_join(F.slice("lines", w["place"] + 1, w["size"]), "\n").alias("chunk"),
+    ))
+    shared = materialize(_keyed(docs).join(wanted, same).select("doc_id", "version", F.inline(texts)), "line-chunks")
+    place = F.struct("doc_id", "version", "place")
+    firsts = shared.groupBy("digest", "chunk").agg(F.min(place).alias("first"))
+    later = shared.join(firsts, ["digest", "chunk"]).where(~place.eqNullSafe(F.col("first")))
+    covered = later.select("doc_id", "version", F.explode(F.sequence("place", F.col("place") + F.col("size") - 1)).alias("place"))
+    return covered.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("place")).alias("places"))
+
+
+def _chunks(text: str, places: str) -> Column:
+    """The lines of ``text`` in runs that lie wholly in or wholly outside of ``places``, by turns."""
+    steps = F.zip_with(places, F.concat(F.array(F.lit(-1)), F.col(places)), lambda at, before: F.struct(at.alias("at"), before.alias("before")))
+    # A mark for every line up to the last place; lines behind it have none and count as outside.
+    inside = F.flatten(F.transform(F.filter(steps, lambda s: s["at"].isNotNull()), lambda s: F.concat(
+        F.array_repeat(F.lit(False), s["at"] - s["before"] - 1), F.array(F.lit(True)))))
+    marks = F.arrays_zip(F.split(text, "\n", -1).alias("line"), inside.alias("own"), F.concat(F.array(F.lit(False)), inside).alias("before"))
+
+    def marked(m: Column, i: Column) -> Column:
+        turns = F.coalesce(m["own"], F.lit(False)) != F.coalesce(m["before"], F.lit(False))
+        # Every line feed is followed by a mark, so a line's own text is never taken for a boundary.
+        return F.concat(F.when(i == 0, "").when(turns, "\n!").otherwise("\n "), m["line"])
+
+    joined = F.array_join(F.transform(F.filter(marks, lambda m: m["line"].isNotNull()), marked), "")
+    return F.transform(F.split(joined, "\n!", -1), lambda chunk: F.replace(chunk, F.lit("\n "), F.lit("\n")))
 
 
-def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` without the multi-line chunks that stand earlier in the corpus, and ``chunks_removed``.
+def drop_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without the passages that stand earlier in the corpus, and ``chunks_removed``.
 
-    Every row stays, if with an empty text; a null text stays null. Single
-    lines are never removed. ``n_chars``, where there is one, follows the text.
-    Rows that repeat a doc_id are taken for the same document and stay alike.
+    A hash rolls over the hashes of neighbouring lines. Chunk boundaries lie
+    where it turns from new to repeated and back, so they depend on the
+    passage alone, wherever it stands. A repeated chunk goes if it has
+    ``min_words`` or more.
+
+    Every row stays, if with an empty text; a null text stays null. ``n_chars``,
+    where there is one, follows the text. Repeated rows count as one document
+    and stay alike.
     """
-    repeats = repeated_chunks(docs).groupBy(F.col("doc_id").alias("repeat_id")).agg(F.collect_set("place").alias("places"))
-    kept = F.filter("chunks", lambda chunk, place: ~F.array_contains("places", place))
-    changed = F.col("places").isNotNull()
-    rows = with_chunks(docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("repeat_id")), "left")).withColumn(
-        "text", F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    )
+    repeats = repeated_lines(docs, min_words).select(
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("places").alias("_places"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
+    starts_inside = F.get("_places", F.lit(0)) == 0
+    rows = docs.join(repeats, same, "left").withColumn("_chunks", F.when(F.col("_places").isNotNull(), _chunks("text", "_places")))
+    rows = rows.withColumn("_kept", F.filter("_chunks", lambda chunk, i: ((i % 2 == 0) != starts_inside) | (_words(chunk) < min_words)))
+    removed = F.coalesce(F.size("_chunks") - F.size("_kept"), F.lit(0))
+    rows = rows.withColumn("_removed", F.when(F.col("_chunks").isNull(), 0).otherwise(removed))
+    rows = rows.withColumn("text", F.when(F.col("_removed") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rows = rows.withColumn("n_chars", F.when(changed, size).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns, F.coalesce(F.size("places"), F.lit(0)).alias("chunks_removed"))
+        rows = rows.withColumn("n_chars", F.when(F.col("_removed") > 0, size).otherwise(F.col("n_chars")))
+    return rows.select(*docs.columns, F.col("_removed").alias("chunks_removed"))

@@ -1,6 +1,8 @@
 """Personal data, secrets and repeated lines against plain Python on small texts. All identifiers and keys are made up."""
 
+import random
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,16 +84,45 @@ def test_secrets_match_plain_patterns_and_owners_decide(spark):
     assert verdicts(len(SECRET_TEXTS) - 1) == {"example"} and verdicts(2) == {"live"}
 
 
-def test_repeated_lines_keep_the_first_and_shifts_do_not_matter(spark):
-    passage = "\n".join(f"shared line {i}" for i in range(40))
-    texts = [None, "", "\n\n!\n \n", "one\n" + passage + "\nend one", "two\nmore\n" + passage + "\nend two", "single", "single", "\n".join("ab" * 50)]
+def without_repeated_lines(texts, min_words):
+    seen, out = set(), {}
+    for i, text in enumerate(texts):
+        rows = (text or "").split("\n")
+        covered = [False] * len(rows)
+        for at in range(len(rows)):
+            alone = len(rows[at].split()) >= min_words
+            for window in [rows[at : at + 2]] * (at + 1 < len(rows)) + [rows[at : at + 1]] * alone:
+                if "".join(window).strip():
+                    if tuple(window) in seen:
+                        covered[at : at + len(window)] = [True] * len(window)
+                    seen.add(tuple(window))
+        runs = [(inside, [line for _, line in run]) for inside, run in groupby(zip(covered, rows), key=lambda pair: pair[0])]
+        kept = [run for inside, run in runs if not inside or len(" ".join(run).split()) < min_words]
+        out[i] = None if text is None else "\n".join(line for run in kept for line in run)
+    return out
+
+
+def test_repeated_passages_go_wherever_they_stand(spark):
+    rng = random.Random(3)
+    line = lambda: " ".join(rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(rng.choice([0, 1, 4, 9, 14])))
+    passages = [[line() for _ in range(rng.randint(1, 6))] for _ in range(6)]
+    texts = [None, "", "\n\n!\n \n", "single", "single", "\n".join("ab" * 50)]
+    for _ in range(60):
+        parts = [[line() for _ in range(rng.randint(0, 3))], rng.choice(passages), [line()], rng.choice(passages)]
+        texts.append("\n".join(x for part in parts for x in part))
     docs = table(spark, texts)
-    again = lines.with_chunks(docs).select(F.array_join("chunks", "\n").eqNullSafe(F.col("text"))).collect()
-    assert all(r[0] for r in again)
-    got = {r.doc_id: r for r in lines.drop_repeated_chunks(docs).collect()}
-    assert [got[i].text for i in (0, 1, 3, 5, 6)] == [texts[i] for i in (0, 1, 3, 5, 6)]
-    assert got[4].text.startswith("two\nmore") and got[4].text.endswith("end two")
-    assert got[4].text.count("shared line") < 15 and got[4].n_chars == len(got[4].text)
+    got = {r.doc_id: r for r in lines.drop_repeated_chunks(docs.union(docs.where("doc_id = 20")), min_words=10).collect()}
+    want = without_repeated_lines(texts, 10)
+    assert {i: r.text for i, r in got.items()} == want
+    changed = [i for i in want if want[i] != texts[i]]
+    assert len(changed) > 20 and all(got[i].chunks_removed and got[i].n_chars == len(want[i]) for i in changed)
+
+
+def test_rows_that_share_an_id_but_not_a_text_lose_only_their_own_lines(spark):
+    passage = "\n".join(f"a shared line of the passage, number {i}" for i in range(8))
+    rows = [(1, passage), (2, "before\n" + passage), (2, "\n".join(f"line {i} of another text" for i in range(12)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in lines.drop_repeated_chunks(docs).collect()) == sorted([passage, "before", rows[2][1]])
 
 
 @pytest.mark.parametrize("job", [pii.personal_data, lines.drop_repeated_chunks, lambda d: credentials.secrets(d, F.col("source"), F.col("source"))])
