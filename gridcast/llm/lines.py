@@ -15,52 +15,46 @@ def _words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\S+"))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` and ``lines``: rows that share a doc_id but not a text are different documents."""
-    return docs.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n", -1).alias("lines"))
-
-
 def rolling_hashes(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, ``version``, ``place``, ``size`` and ``digest`` of every window of lines.
+    """Every window of lines: ``doc_id``, ``version``, ``place``, ``size`` and the hashes ``a`` and ``b`` of its lines.
 
-    A window is two lines, its digest rolled from theirs, or one line that
-    alone has ``min_words``. Windows of blank lines are left out.
+    A window is two lines, or one that alone has ``min_words`` (``b`` is 0
+    then). Windows of blank lines are left out. ``version`` tells rows apart
+    that share a doc_id but not a text.
     """
-    hashes = F.transform("lines", lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line)).otherwise(F.lit(0).cast("long")))
-    long_lines = F.transform("lines", lambda line: _words(line) >= min_words)
-    each = _keyed(docs).select("doc_id", "version", F.arrays_zip(hashes.alias("hash"), long_lines.alias("alone")).alias("lines")).select(
-        "doc_id", "version", F.posexplode(F.zip_with(
-            "lines", F.slice("lines", F.lit(2), F.greatest(F.size("lines"), F.lit(0))),
-            lambda a, b: F.array(
-                F.struct(F.lit(2).alias("size"), a["hash"].bitwiseXOR(
-                    F.shiftleft(b["hash"], 21).bitwiseOR(F.shiftrightunsigned(b["hash"], 43))).alias("digest")),
-                F.struct(F.lit(1).alias("size"), F.when(a["alone"], a["hash"]).alias("digest")),
-            ),
-        )).alias("place", "windows"),
-    )
-    return each.select("doc_id", "version", "place", F.inline("windows")).where("digest != 0")
+    hashed = F.transform(F.split("text", "\n", -1), lambda line: F.struct(
+        F.xxhash64(line).alias("hash"), line.rlike(r"\S").alias("filled"), (_words(line) >= min_words).alias("alone")))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), hashed.alias("lines"))
+    following = F.slice("lines", F.lit(2), F.greatest(F.size("lines"), F.lit(0)))
+    windows = F.zip_with("lines", following, lambda x, y: F.array(
+        F.struct(F.lit(2).alias("size"), F.when(x["filled"] | y["filled"], x["hash"]).alias("a"), y["hash"].alias("b")),
+        F.struct(F.lit(1).alias("size"), F.when(x["alone"], x["hash"]).alias("a"), F.lit(0).cast("long").alias("b")),
+    ))
+    each = rows.select("doc_id", "version", F.posexplode(windows).alias("place", "windows"))
+    return each.select("doc_id", "version", "place", F.inline("windows")).where("a IS NOT NULL AND b IS NOT NULL")
+
+
+def ambiguous_hashes(docs: DataFrame) -> DataFrame:
+    """Hashes that stand for more than one line, found by comparing the bytes of all lines."""
+    texts = docs.select(F.explode(F.split("text", "\n", -1)).alias("line")).select(F.xxhash64("line").alias("hash"), "line")
+    return texts.distinct().groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``version`` and the sorted ``places`` of all lines in windows that stand earlier in the corpus.
 
-    Earlier means a smaller doc_id, or the same one further up. Hashes only
-    choose what to compare: windows count as equal if their texts are.
+    Earlier means a smaller doc_id, or the same one further up. Only equal
+    bytes count as equal: a window with an ambiguous hash, of which a corpus of
+    a billion lines has less than one, is taken for new.
     """
     windows = materialize(rolling_hashes(docs, min_words), "line-windows")
-    often = windows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    wanted = windows.join(often, "digest").groupBy("doc_id", "version").agg(
-        F.collect_set(F.struct("place", "size", "digest")).alias("windows")
-    ).withColumnsRenamed({"doc_id": "window_id", "version": "window_version"})
-    same = F.col("doc_id").eqNullSafe(F.col("window_id")) & (F.col("version") == F.col("window_version"))
-    texts = F.transform("windows", lambda w: F.struct(
-        w["digest"].alias("digest"), w["place"].alias("place"), w["size"].alias("size"),
-        F.array_join(F.slice("lines", w["place"] + 1, w["size"]), "\n").alias("chunk"),
-    ))
-    shared = materialize(_keyed(docs).join(wanted, same).select("doc_id", "version", F.inline(texts)), "line-chunks")
     place = F.struct("doc_id", "version", "place")
-    firsts = shared.groupBy("digest", "chunk").agg(F.min(place).alias("first"))
-    later = shared.join(firsts, ["digest", "chunk"]).where(~place.eqNullSafe(F.col("first")))
+    window = ["a", "b", "size"]
+    firsts = windows.groupBy(*window).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = windows.join(firsts, window).where(~place.eqNullSafe(F.col("first")))
+    ambiguous = materialize(ambiguous_hashes(docs), "ambiguous-hashes")
+    for name in ("a", "b"):
+        later = later.join(ambiguous.withColumnRenamed("hash", name), name, "left_anti")
     covered = later.select("doc_id", "version", F.explode(F.sequence("place", F.col("place") + F.col("size") - 1)).alias("place"))
     return covered.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
