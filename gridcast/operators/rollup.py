@@ -52,26 +52,26 @@ def first_per_hour(df: DataFrame, keys: list[str], time: str, order: str,
     )
 
 
-def master_rows(readings: DataFrame, countries: DataFrame) -> DataFrame:
+def master_rows(readings: DataFrame, countries: DataFrame, order: str = "point_id") -> DataFrame:
     """Landed readings (generation and normalized load) to hourly master rows.
 
     A row's country comes from its file name, its hour is the end time rounded
     up to a whole hour. Per (country_id, psr_type, time): quantity is the sum
     (nulls skipped, 0 when all null), area_id and unit_name come from the row
-    with the smallest point_id. The aggregate runs on the file's country code;
+    that is first in ``order``. The aggregate runs on the file's country code;
     the small result is then joined to the countries table.
     """
     r = readings.select(
         file_country_code("source_file").alias("country_code"),
         "psr_type",
         ceil_hour(parse_landed_time("end_time")).alias("time"),
-        "point_id",
+        order,
         "area_id",
         "unit_name",
         "quantity",
     )
     hourly = r.groupBy("country_code", "psr_type", "time").agg(
-        F.min_by(F.struct("area_id", "unit_name"), F.col("point_id")).alias("_first"),
+        F.min_by(F.struct("area_id", "unit_name"), F.col(order)).alias("_first"),
         F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
     )
     return with_country(hourly, countries).select(
@@ -80,3 +80,20 @@ def master_rows(readings: DataFrame, countries: DataFrame) -> DataFrame:
         F.col("_first.unit_name").alias("unit_name"),
         "quantity",
     )
+
+
+def mean_power_rows(readings: DataFrame, countries: DataFrame) -> DataFrame:
+    """Landed readings to hourly mean power, with the keys of ``master_rows``.
+
+    Quantities of an hour are averaged within each area (rows without one form
+    an area of their own) and the areas' means summed, so an area that reports
+    every 15 minutes counts no more than one that reports hourly. An area with
+    nulls only adds 0.
+    """
+    hour = ["country_code", "psr_type", "time"]
+    areas = readings.select(
+        file_country_code("source_file").alias("country_code"), "psr_type",
+        ceil_hour(parse_landed_time("end_time")).alias("time"), "area_id", "quantity",
+    ).groupBy(*hour, "area_id").agg(F.avg("quantity").alias("power"))
+    hourly = areas.groupBy(*hour).agg(F.coalesce(F.sum("power"), F.lit(0.0)).alias("quantity"))
+    return with_country(hourly, countries).select("country_id", "psr_type", "time", "quantity")

@@ -29,14 +29,14 @@ from gridcast.operators.reshape import pivot_keys_wide
 from gridcast.operators.rolling import rolling_agg as rolling
 from gridcast.operators.rolling import rolling_same_hour as same_hour
 from gridcast.operators.rollup import first_per_hour as first_rows
-from gridcast.operators.rollup import hourly_sum
+from gridcast.operators.rollup import hourly_sum, mean_power_rows
 from gridcast.operators.rollup import normalize_load as to_generation_layout
 from gridcast.operators.rollup import union_readings
 from gridcast.operators.split import chronological_split as chrono_split
 from gridcast.operators.split import series_holdout as holdout_flags
 from gridcast.plans import clean as C
 from gridcast.plans import forecast as FC
-from gridcast.plans.master import landed_master, read_master, write_master
+from gridcast.plans.master import csv_master, landed_master, read_master, write_master
 from gridcast.sources import files as FS
 from gridcast.sources import tables
 
@@ -76,6 +76,20 @@ def landed_files_to_master(spark: SparkSession, folder: str) -> DataFrame:
     return materialized_master(spark, folder)
 
 
+def csv_folder_to_master(spark: SparkSession, csv_folder: str, countries: DataFrame) -> DataFrame:
+    """A folder of landed per-series CSV files to the hourly master table (written, then returned)."""
+    prepare_session(spark)
+    out = run_folder(spark, "csv-master")
+    write_master(csv_master(FS.read_landed_csv_lines(spark, csv_folder), countries), out)
+    return read_master(spark, out)
+
+
+def hourly_mean_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly load and generation as mean power, whatever the areas' reading intervals."""
+    gen, load, countries = _landed(spark, folder)
+    return mean_power_rows(union_readings(gen, to_generation_layout(load)), countries)
+
+
 def hourly_rollup_ceil(spark: SparkSession, folder: str) -> DataFrame:
     """Generation readings summed per file into hours closed on the right."""
     gen, _, _ = _landed(spark, folder)

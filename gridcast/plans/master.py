@@ -28,6 +28,12 @@ def landed_master(gen_points: DataFrame, load_points: DataFrame, countries: Data
     return master_rows(gen.unionByName(load), countries)
 
 
+def csv_master(lines: DataFrame, countries: DataFrame) -> DataFrame:
+    """Lines of landed CSV files to one hourly master table; load lines take type 'All'."""
+    kind = F.when(F.col("kind") == "load", LOAD_TYPE).otherwise(F.col("psr_type"))
+    return master_rows(lines.withColumn("psr_type", kind), countries, order="line")
+
+
 def document_hour_readings(points: DataFrame) -> DataFrame:
     """Document points as readings keyed by ceiling hour, with their document-order sort key.
 

@@ -1,6 +1,6 @@
 """The four-stage surplus workflow and the file round trips between stages.
 
-ingestion (landed files -> master tables), processing (master -> clean, train
+ingestion (landed files or market documents -> master tables), processing (master -> clean, train
 and test tables), training (clean -> model table) and prediction (models and
 clean -> holdout winners and two JSON files). Each stage reads only what the
 stage before it wrote, so a run can restart from the last completed stage:
@@ -23,7 +23,7 @@ from gridcast.operators.split import chronological_split
 from gridcast.plans import clean as C
 from gridcast.plans import forecast as FC
 from gridcast.plans.jobs import clean_table, materialized_master, observed_surplus_winner, select_period_rows
-from gridcast.plans.master import landed_master, read_master, write_master
+from gridcast.plans.master import document_master, landed_master, read_master, write_master
 from gridcast.sources import files as FS
 from gridcast.sources import tables
 
@@ -145,8 +145,11 @@ def prediction_stage_run(spark: SparkSession, layout: RunLayout) -> DataFrame:
 
 def run_surplus_workflow(spark: SparkSession, folder: str, run_root: str,
                          start: dt.datetime | None = None, end: dt.datetime | None = None,
-                         stop_after: str | None = None) -> DataFrame:
-    """Run (or resume) the four stages from landed tables in ``folder``.
+                         stop_after: str | None = None, source: str = "landed") -> DataFrame:
+    """Run (or resume) the four stages from the tables in ``folder``.
+
+    ``source`` is 'landed' (generation and load readings) or 'documents' (raw
+    market documents, which are always read whole).
 
     Stages already recorded as complete in ``run_root`` are skipped; a run folder
     serves one folder and period only. A period bound, when given, keeps landed
@@ -155,11 +158,16 @@ def run_surplus_workflow(spark: SparkSession, folder: str, run_root: str,
     """
     prepare_session(spark)
     layout = RunLayout(run_root.rstrip("/"))
-    inputs = f"{folder.rstrip('/')} from {start} to {end}"
+    if source not in ("landed", "documents") or (source == "documents" and (start or end)):
+        raise ValueError("source must be 'landed' or 'documents', and period bounds need 'landed'")
+    inputs = f"{source} in {folder.rstrip('/')} from {start} to {end}"
     done = completed_stages(spark, layout, inputs)
     for stage in STAGES:
         if stage not in done:
-            if stage == "ingestion":
+            if stage == "ingestion" and source == "documents":
+                docs = tables.read_market_documents(spark, folder)
+                write_master(document_master(docs, tables.read_countries(spark, folder)), layout.master)
+            elif stage == "ingestion":
                 gen, load = tables.read_gen_points(spark, folder), tables.read_load_points(spark, folder)
                 gen, load = (select_period_rows(rows, start, end, None) for rows in (gen, load))
                 ingestion_stage(spark, gen, load, tables.read_countries(spark, folder), layout)
@@ -210,6 +218,11 @@ def end_to_end_surplus_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_surplus_workflow(spark, folder, root)
 
 
+def documents_to_predicted_winner(spark: SparkSession, folder: str) -> DataFrame:
+    """All four stages in order, from raw market documents to the predicted winner of every holdout hour."""
+    return run_surplus_workflow(spark, folder, run_folder(spark, "document-run"), source="documents")
+
+
 # ----------------------------------------------------------------- file round trips
 
 def csv_table_scan(spark: SparkSession, folder: str) -> DataFrame:

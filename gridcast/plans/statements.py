@@ -39,6 +39,17 @@ SELECT country_id, psr_type, time, area_id, unit_name, quantity FROM master
 """
 
 
+HOURLY_MEAN_POWER_SQL = f"""
+WITH {_MASTER_CTE},
+areas AS (
+    SELECT country_code, psr_type, time, area_id, avg(quantity) AS power FROM hourly GROUP BY ALL
+)
+SELECT c.country_id, a.psr_type, a.time, coalesce(sum(a.power), 0)::DOUBLE AS quantity
+FROM areas a JOIN countries c ON c.country_code = a.country_code
+GROUP BY c.country_id, a.psr_type, a.time
+"""
+
+
 def _fill(src: str, keys: str) -> str:
     """Linear fill by time within keys; edges take the nearest value."""
     return f"""

@@ -28,13 +28,14 @@ def _series_name(path: Column) -> Column:
     return F.when(folder != "", folder).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
 
 
-def read_landed_csv_folder(spark: SparkSession, folder: str,
-                           deny: list[str] = DEFAULT_DENY_LIST) -> DataFrame:
-    """Read landed per-series CSV files whose name contains 'gen' or 'load'.
+def read_landed_csv_lines(spark: SparkSession, folder: str,
+                          deny: list[str] = DEFAULT_DENY_LIST) -> DataFrame:
+    """Lines of landed per-series CSV files whose name contains 'gen' or 'load', times as text.
 
     Generation and load files have different headers, so each kind is its own
     scan with its own declared schema; files on the deny-list are skipped.
-    The country comes from the file name.
+    ``line`` sorts the lines of a file as they stand in it: by the start of
+    their split, then by their place in the task that reads the split.
     """
     root = folder.rstrip("/")
     out = None
@@ -43,7 +44,9 @@ def read_landed_csv_folder(spark: SparkSession, folder: str,
             raw = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(
                 f"{root}/*{kind}*"
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
         df = (
             raw.withColumn("source_file", _series_name(F.col("_metadata.file_path")))
@@ -54,9 +57,12 @@ def read_landed_csv_folder(spark: SparkSession, folder: str,
         df = df.select(
             "source_file",
             F.lit(kind).alias("kind"),
-            file_country_code("source_file").alias("country_code"),
-            parse_landed_time("StartTime").alias("start_time"),
-            parse_landed_time("EndTime").alias("end_time"),
+            F.struct(
+                F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("place"),
+            ).alias("line"),
+            F.col("StartTime").alias("start_time"),
+            F.col("EndTime").alias("end_time"),
             F.col("AreaID").alias("area_id"),
             F.col("UnitName").alias("unit_name"),
             (F.col("PsrType") if kind == "gen" else F.lit(None).cast("string")).alias("psr_type"),
@@ -68,6 +74,16 @@ def read_landed_csv_folder(spark: SparkSession, folder: str,
     return out
 
 
+def read_landed_csv_folder(spark: SparkSession, folder: str,
+                           deny: list[str] = DEFAULT_DENY_LIST) -> DataFrame:
+    """Readings of a folder of landed CSV files, with parsed times and the country of each file's name."""
+    return read_landed_csv_lines(spark, folder, deny).select(
+        "source_file", "kind", file_country_code("source_file").alias("country_code"),
+        parse_landed_time("start_time").alias("start_time"), parse_landed_time("end_time").alias("end_time"),
+        "area_id", "unit_name", "psr_type", "quantity",
+    )
+
+
 def with_row_index(df: DataFrame, order: list[str], name: str = "_c0") -> DataFrame:
     """Add a 0-based row number in ``order`` without a single-partition window.
 

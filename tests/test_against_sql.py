@@ -8,6 +8,7 @@ from tests.helpers import assert_same_rows, duck, to_pandas
 
 CASES = [
     ("landed_files_to_master", R.HOURLY_MASTER_SQL, ["country_id", "psr_type", "time"]),
+    ("hourly_mean_power", R.HOURLY_MEAN_POWER_SQL, ["country_id", "psr_type", "time"]),
     ("hourly_rollup_ceil", R.HOURLY_ROLLUP_CEIL_SQL, ["source_file", "time"]),
     ("hourly_rollup_round", R.HOURLY_ROLLUP_ROUND_SQL, ["source_file", "time"]),
     ("first_per_hour", R.FIRST_PER_HOUR_SQL, ["source_file", "time"]),

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from gridcast.energy import GREEN10
+from gridcast.plans import jobs
 from gridcast.sources import files as FS
+from gridcast.sources import tables
 from tests.helpers import assert_same_rows, to_pandas
 
 T0 = dt.datetime(2022, 1, 1)
@@ -117,6 +119,22 @@ def test_landed_csv_folder_with_generation_files_only(spark, scratch):
     assert [(r.kind, r.country_code, r.area_id, r.quantity) for r in rows] == [("gen", "NL", None, 2.0)]
 
 
+def test_master_from_csv_folder_equals_master_from_tables(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    names = {"start_time": "StartTime", "end_time": "EndTime", "area_id": "AreaID", "unit_name": "UnitName", "psr_type": "PsrType", "load": "Load"}
+    for rows in (tables.read_gen_points(spark, folder), tables.read_load_points(spark, folder)):
+        for name, lines in rows.toPandas().sort_values("point_id", kind="stable").groupby("source_file"):
+            lines.drop(columns=["point_id", "source_file", "landed_at"]).rename(columns=names).to_csv(os.path.join(scratch, name), index=False)
+    option = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(option)
+    spark.conf.set(option, "20k")  # several splits a file: the first line must still be found
+    try:
+        got = to_pandas(jobs.csv_folder_to_master(spark, scratch, tables.read_countries(spark, folder)))
+    finally:
+        spark.conf.set(option, old)
+    assert_same_rows(got, to_pandas(jobs.landed_files_to_master(spark, folder)), ["country_id", "psr_type", "time"])
+
+
 def test_row_index_keeps_every_row_when_partitions_are_tiny(spark):
     df = spark.range(0, 300_000, 1, 9).withColumn("k", F.xxhash64("id") % 5000)
     name, old = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")

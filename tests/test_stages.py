@@ -52,3 +52,14 @@ def test_one_period_bound_is_enough_and_other_bounds_need_a_new_folder(spark, da
     assert times["to"].max() <= middle.replace(tzinfo=None) < times["all"].max()
     with pytest.raises(ValueError, match="new run folder"):
         stages.run_surplus_workflow(spark, folder, f"{scratch}/from", stop_after="ingestion", end=middle)
+
+
+def test_workflow_starts_from_market_documents(spark, data_dir, scratch):
+    from gridcast.plans.documents import documents_to_master
+    from gridcast.plans.master import read_master
+
+    folder = f"{data_dir}/sf0.001"
+    stages.run_surplus_workflow(spark, folder, scratch + "/run", source="documents", stop_after="ingestion")
+    got = to_pandas(read_master(spark, scratch + "/run/master"))
+    assert len(got) and set(got.psr_type) > {"All"}
+    assert_same_rows(got, to_pandas(documents_to_master(spark, folder)), ["country_id", "psr_type", "time"])
