@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.energy import LOAD_TYPE
@@ -43,15 +43,21 @@ def hourly_sum(df: DataFrame, keys: list[str], time: str, value: str, out: str,
 def first_per_hour(df: DataFrame, keys: list[str], time: str, order: str,
                    columns: list[str]) -> DataFrame:
     """For each key and ceiling hour, the listed columns of the row first in ``order``."""
-    first = F.min_by(F.struct(*columns), F.col(order)).alias("_first")
-    return (
-        df.withColumn("time", ceil_hour(time))
-        .groupBy(*keys, "time")
-        .agg(first)
-        .select(*keys, "time", *[F.col(f"_first.{c}").alias(c) for c in columns])
+    hours = df.withColumn("time", ceil_hour(time)).groupBy(*keys, "time", *columns).agg(F.min(order).alias("_order"))
+    return hours.groupBy(*keys, "time").agg(_first_of(columns)).select(
+        *keys, "time", *[F.col(f"_first.{c}").alias(c) for c in columns]
     )
 
 
+def _first_of(columns: list[str]) -> Column:
+    """The columns of the row with the least ``_order``.
+
+    Spark sorts its input to keep strings in such an aggregate. So readings are
+    first reduced by hashing, to one row per distinct ``columns`` and hour.
+    """
+    return F.min_by(F.struct(*columns), "_order").alias("_first")
+
+
 def master_rows(readings: DataFrame, countries: DataFrame, order: str = "point_id") -> DataFrame:
     """Landed readings (generation and normalized load) to hourly master rows.
 
@@ -70,10 +76,9 @@ def master_rows(readings: DataFrame, countries: DataFrame, order: str = "point_i
         "unit_name",
         "quantity",
     )
-    hourly = r.groupBy("country_code", "psr_type", "time").agg(
-        F.min_by(F.struct("area_id", "unit_name"), F.col(order)).alias("_first"),
-        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
-    )
+    hour, area = ["country_code", "psr_type", "time"], ["area_id", "unit_name"]
+    areas = r.groupBy(*hour, *area).agg(F.min(order).alias("_order"), F.sum("quantity").alias("quantity"))
+    hourly = areas.groupBy(*hour).agg(_first_of(area), F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"))
     return with_country(hourly, countries).select(
         "country_id", "psr_type", "time",
         F.col("_first.area_id").alias("area_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.config import materialize
 from gridcast.energy import (ALL_COUNTRY_IDS, EXCLUDED_COUNTRY_IDS, GREEN10, GREEN12, LOAD_TYPE,
                              MODELLED_COUNTRY_IDS)
 from gridcast.functions.energy import green_total, surplus
@@ -118,6 +119,7 @@ def wide_table(master: DataFrame, country_ids: list[int] = ALL_COUNTRY_IDS) -> D
     joined = hourly_load_grid(master).join(
         observed_generation_green(master), ["country_id", "time"], "inner"
     )
+    joined = materialize(joined, "wide-joined")  # the grid reads it for its bounds, its countries and its rows
     dense = densify(joined, ["country_id"], ["load", "green"])
     dense = dense.withColumn("green", F.coalesce(F.col("green"), F.lit(0.0)))
     imputed = impute_neighbor_mean(dense, ["country_id"], "time", "load")

@@ -64,11 +64,11 @@ def fetch_audit(docs: DataFrame) -> DataFrame:
     parsed = xml.parse_bodies(xml.spread(docs))
     latest = xml.latest_fetch_ids(docs).withColumn("latest", F.lit(True))
     n_series, n_periods, n_points = xml.series_counts(F.col("series"))
-    flagged = parsed.join(latest, "doc_id", "left").select(
-        "country_code", "doc_type", "fetched_at", "http_status",
-        F.coalesce(F.col("latest"), F.lit(False)).alias("latest"),
+    counted = parsed.select(
+        "doc_id", "country_code", "doc_type", "fetched_at", "http_status",
         n_series.alias("ns"), n_periods.alias("np"), n_points.alias("npt"),
     )
+    flagged = counted.join(latest, "doc_id", "left").withColumn("latest", F.coalesce("latest", F.lit(False)))
     error = (F.col("http_status") != 200) | (F.col("ns") == 0)
     return flagged.groupBy("country_code", "doc_type").agg(
         F.count(F.lit(1)).alias("n_docs"),

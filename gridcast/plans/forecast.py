@@ -92,7 +92,8 @@ def fit_models(features: DataFrame, alpha: float = ALPHA, fit_roles: tuple = ("f
     Each task reduces its fit rows to per-series moments; Spark shuffles only
     those by series, and one small lasso per series is solved on inputs
     min-max scaled over its fit rows. A series with fewer than two fit rows
-    gets null intercept and coef (it is reported, not failed).
+    gets null intercept and coef (it is reported, not failed). ``converged`` is
+    false for those and for a fit that stopped before its optimum.
     """
     ship_library(features.sparkSession)
     fit = features.where(F.col("role").isin(list(fit_roles))).select(*SERIES_KEYS, "features", "value")
@@ -105,6 +106,7 @@ def fit_models(features: DataFrame, alpha: float = ALPHA, fit_roles: tuple = ("f
     return models.select(
         *SERIES_KEYS, "intercept", "coef", "x_min", "x_range", "week_period", "day_period",
         F.coalesce(F.col("n_fit"), F.lit(0)).cast("long").alias("n_train"),
+        F.coalesce("converged", F.lit(False)).alias("converged"),
     )
 
 

@@ -499,7 +499,7 @@ def _fitted(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def fit_series_models(spark: SparkSession, folder: str) -> DataFrame:
     """One lasso autoregression per country and series, all series in parallel."""
-    return _fitted(spark, folder)[1]
+    return _fitted(spark, folder)[1].drop("converged")
 
 
 def backtest_one_step(spark: SparkSession, folder: str) -> DataFrame:

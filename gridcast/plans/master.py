@@ -71,7 +71,7 @@ def document_master(docs: DataFrame, countries: DataFrame) -> DataFrame:
     Only the latest fetch of each request counts; every period of every series
     is read.
     """
-    points = xml.document_points(xml.parse_bodies(xml.spread(xml.latest_fetches(docs))))
+    points = xml.document_points(xml.parse_bodies(xml.spread(xml.latest_fetches(docs), scan=docs)))
     return hourly_master_from_readings(document_hour_readings(points), countries)
 
 

@@ -1,6 +1,6 @@
 """The four-stage surplus workflow and the file round trips between stages.
 
-ingestion (landed files or market documents -> master tables), processing (master -> clean, train
+ingestion (landed tables, landed CSV files or market documents -> master tables), processing (master -> clean, train
 and test tables), training (clean -> model table) and prediction (models and
 clean -> holdout winners and two JSON files). Each stage reads only what the
 stage before it wrote, so a run can restart from the last completed stage:
@@ -23,7 +23,7 @@ from gridcast.operators.split import chronological_split
 from gridcast.plans import clean as C
 from gridcast.plans import forecast as FC
 from gridcast.plans.jobs import clean_table, materialized_master, observed_surplus_winner, select_period_rows
-from gridcast.plans.master import document_master, landed_master, read_master, write_master
+from gridcast.plans.master import csv_master, document_master, landed_master, read_master, write_master
 from gridcast.sources import files as FS
 from gridcast.sources import tables
 
@@ -73,6 +73,10 @@ class RunLayout:
     def too_short(self) -> str:
         return f"{self.root}/series_too_short"
 
+    @property
+    def not_converged(self) -> str:
+        return f"{self.root}/series_not_converged"
+
     @property
     def markers(self) -> str:
         return f"{self.root}/_stages"
@@ -121,8 +125,13 @@ def training_stage_run(spark: SparkSession, layout: RunLayout) -> DataFrame:
     """Read the clean table back, fit every series and write the model table."""
     clean = FS.read_clean_csv(spark, layout.clean)
     fm = materialize(feature_matrix(FC.series_long(clean)), "features")
-    FS.write_models(FC.fit_models(fm), layout.models)
+    fitted = materialize(FC.fit_models(fm), "fitted-models")
+    FS.write_models(fitted, layout.models)
     models = FS.read_models(spark, layout.models)
+    # A fit that stopped before its optimum is stored and used, but listed too.
+    fitted.where(F.col("coef").isNotNull() & ~F.col("converged")).select("country_id", "series", "n_train").write.mode(
+        "overwrite"
+    ).parquet(layout.not_converged)
     # Series too short to fit keep null weights; they are listed in their own table.
     models.where(F.col("coef").isNull()).select("country_id", "series", "n_train").write.mode(
         "overwrite"
@@ -148,8 +157,9 @@ def run_surplus_workflow(spark: SparkSession, folder: str, run_root: str,
                          stop_after: str | None = None, source: str = "landed") -> DataFrame:
     """Run (or resume) the four stages from the tables in ``folder``.
 
-    ``source`` is 'landed' (generation and load readings) or 'documents' (raw
-    market documents, which are always read whole).
+    ``source`` is 'landed' (tables of generation and load readings), 'csv' (the
+    same readings as landed CSV files, beside the countries table) or
+    'documents' (raw market documents, which are always read whole).
 
     Stages already recorded as complete in ``run_root`` are skipped; a run folder
     serves one folder and period only. A period bound, when given, keeps landed
@@ -158,8 +168,8 @@ def run_surplus_workflow(spark: SparkSession, folder: str, run_root: str,
     """
     prepare_session(spark)
     layout = RunLayout(run_root.rstrip("/"))
-    if source not in ("landed", "documents") or (source == "documents" and (start or end)):
-        raise ValueError("source must be 'landed' or 'documents', and period bounds need 'landed'")
+    if source not in ("landed", "csv", "documents") or (source == "documents" and (start or end)):
+        raise ValueError("source must be 'landed', 'csv' or 'documents', and 'documents' takes no period bounds")
     inputs = f"{source} in {folder.rstrip('/')} from {start} to {end}"
     done = completed_stages(spark, layout, inputs)
     for stage in STAGES:
@@ -167,6 +177,9 @@ def run_surplus_workflow(spark: SparkSession, folder: str, run_root: str,
             if stage == "ingestion" and source == "documents":
                 docs = tables.read_market_documents(spark, folder)
                 write_master(document_master(docs, tables.read_countries(spark, folder)), layout.master)
+            elif stage == "ingestion" and source == "csv":
+                lines = select_period_rows(FS.read_landed_csv_lines(spark, folder), start, end, None)
+                write_master(csv_master(lines, tables.read_countries(spark, folder)), layout.master)
             elif stage == "ingestion":
                 gen, load = tables.read_gen_points(spark, folder), tables.read_load_points(spark, folder)
                 gen, load = (select_period_rows(rows, start, end, None) for rows in (gen, load))

@@ -46,15 +46,17 @@ DOCUMENT = T.StructType([T.StructField("TimeSeries", T.ArrayType(TIME_SERIES))])
 REQUEST_KEY = ["doc_type", "domain_area", "period_start", "period_end"]
 
 
-def spread(docs: DataFrame) -> DataFrame:
+def spread(docs: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread documents over the cluster's cores when the scan gives fewer partitions.
 
     A few very large bodies in a few files would otherwise be parsed by a
     few tasks. Inputs that already split into enough partitions are left as
-    they are, so large inputs take no extra shuffle.
+    they are, so large inputs take no extra shuffle. Partitions are counted on
+    ``scan``, the plain table that ``docs`` comes from: to count those of a
+    join, Spark would have to run part of it.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= cores:
+    if (docs if scan is None else scan).rdd.getNumPartitions() >= cores:
         return docs
     return docs.repartition(cores, "doc_id")
 

@@ -104,6 +104,10 @@ def compact_log(spark: SparkSession, log: str, key: list[str], schema_ddl: str,
     return upto
 
 
+def _compaction_due(epoch: int, every: int) -> bool:
+    return every > 0 and epoch % every == every - 1
+
+
 def read_master_log(spark: SparkSession, log: str) -> DataFrame:
     return read_log(spark, log, MASTER_KEY, MASTER_LOG_DDL).select(*MASTER_COLUMNS)
 
@@ -135,11 +139,15 @@ def _as_master(updates: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def start_master_ingest(gen_stream: DataFrame, load_stream: DataFrame, countries: DataFrame,
-                        master_log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                        master_log: str, checkpoint: str, available_now: bool = True,
+                        compact_every: int = 20) -> StreamingQuery:
     """Keep the master table current: each micro-batch upserts the hours it changed."""
+    spark = gen_stream.sparkSession
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         _write_epoch(_as_master(batch, countries), master_log, epoch)
+        if _compaction_due(epoch, compact_every):
+            compact_log(spark, master_log, MASTER_KEY, MASTER_LOG_DDL, before=epoch)
 
     writer = (
         landed_hourly_updates(gen_stream, load_stream).writeStream.outputMode("update")
@@ -174,7 +182,7 @@ def start_observed_winner(gen_stream: DataFrame, load_stream: DataFrame, countri
             F.col("n.target").isNull().alias("deleted"),
         )
         _write_epoch(changed, winner_log, epoch)
-        if compact_every and epoch % compact_every == compact_every - 1:
+        if _compaction_due(epoch, compact_every):
             compact_log(spark, master_log, MASTER_KEY, MASTER_LOG_DDL, before=epoch)
             compact_log(spark, winner_log, ["time"], WINNER_LOG_DDL, before=epoch)
 
@@ -193,35 +201,42 @@ def read_winner_log(spark: SparkSession, log: str) -> DataFrame:
 
 
 def start_document_ingest(doc_stream: DataFrame, countries: DataFrame, store: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
     """Keep the master table current from streamed market documents.
 
-    Each micro-batch stores its fetches and parsed readings (readings
-    partitioned by country), finds the hours touched by its documents and by
-    the earlier fetches they supersede, recomputes those hours from the latest
-    fetch of every request and upserts them into the master log (hours no
-    longer produced are deleted). Only the readings of the batch's countries
-    are read back, by partition pruning.
+    Each micro-batch stores its parsed readings (partitioned by country and
+    month) and its fetches with the hours they span, finds the hours touched by
+    its documents and by the earlier fetches they supersede, recomputes those
+    hours from the latest fetch of every request and upserts them into the
+    master log (hours no longer produced are deleted). Only the countries and
+    months of those documents are read back, by partition pruning, so a batch
+    costs no more as the history grows.
     """
     spark = doc_stream.sparkSession
     fetch_log, reading_log, master_log = f"{store}/fetches", f"{store}/readings", f"{store}/master"
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         docs = batch.persist()
-        fetched = docs.select("doc_id", "fetched_at", *xml.REQUEST_KEY)
+        readings = document_hour_readings(xml.document_points(xml.parse_bodies(docs))).withColumn(
+            "month", F.trunc("time", "month"))
+        readings.write.mode("overwrite").partitionBy("country_code", "month").parquet(f"{reading_log}/epoch={epoch}")
+        spans = spark.read.schema(readings.schema).parquet(f"{reading_log}/epoch={epoch}").groupBy("doc_id").agg(
+            F.min("time").alias("first_hour"), F.max("time").alias("last_hour"))
+        fetched = docs.select("doc_id", "fetched_at", *xml.REQUEST_KEY).join(spans, "doc_id", "left")
         fetch_schema = fetched.schema
         _write_epoch(fetched, fetch_log, epoch)
-        readings = document_hour_readings(xml.document_points(xml.parse_bodies(docs)))
-        readings.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").partitionBy(
-            "country_code").parquet(f"{reading_log}/epoch={epoch}")
         # Countries of this batch's documents; a request and its earlier fetches share one country.
         countries_touched = [r.country_code for r in docs.select("country_code").distinct().collect()]
         docs.unpersist()
         fetches = spark.read.schema(fetch_schema).parquet(fetch_log)
-        all_readings = spark.read.schema(readings.schema).parquet(reading_log).where(F.col("country_code").isin(countries_touched))
         batch_requests = spark.read.schema(fetch_schema).parquet(f"{fetch_log}/epoch={epoch}").select(*xml.REQUEST_KEY).distinct()
-        touched_docs = fetches.join(batch_requests, xml.REQUEST_KEY, "left_semi").select("doc_id")
-        touched = all_readings.join(touched_docs, "doc_id", "left_semi").select(
+        touched_docs = fetches.join(batch_requests, xml.REQUEST_KEY, "left_semi")
+        span = touched_docs.agg(F.unix_micros(F.min("first_hour")), F.unix_micros(F.max("last_hour"))).first()
+        first, last = (F.timestamp_micros(F.lit(t).cast("long")) for t in span)
+        all_readings = spark.read.schema(readings.schema).parquet(reading_log).where(
+            F.col("country_code").isin(countries_touched)
+            & F.col("month").between(F.trunc(first, "month"), F.trunc(last, "month")) & F.col("time").between(first, last))
+        touched = all_readings.join(touched_docs.select("doc_id"), "doc_id", "left_semi").select(
             "country_code", "psr_type", "time").distinct()
         latest = xml.latest_fetch_ids(fetches)
         current = all_readings.join(latest, "doc_id", "left_semi").join(
@@ -232,6 +247,8 @@ def start_document_ingest(doc_stream: DataFrame, countries: DataFrame, store: st
             *MASTER_KEY, F.lit(None).cast("string").alias("area_id"), F.lit(None).cast("string").alias("unit_name"),
             F.lit(None).cast("double").alias("quantity"), F.lit(True).alias("deleted"))
         _write_epoch(rows.unionByName(gone), master_log, epoch)
+        if _compaction_due(epoch, compact_every):
+            compact_log(spark, master_log, MASTER_KEY, MASTER_LOG_DDL, before=epoch)
 
     writer = doc_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -63,3 +63,30 @@ def test_workflow_starts_from_market_documents(spark, data_dir, scratch):
     got = to_pandas(read_master(spark, scratch + "/run/master"))
     assert len(got) and set(got.psr_type) > {"All"}
     assert_same_rows(got, to_pandas(documents_to_master(spark, folder)), ["country_id", "psr_type", "time"])
+
+
+def test_workflow_starts_from_landed_csv_files(spark, data_dir, scratch):
+    from gridcast.plans.master import read_master
+
+    folder, landed = f"{data_dir}/sf0.001", f"{scratch}/landed"
+    tables.read_countries(spark, folder).write.parquet(f"{landed}/countries.parquet")
+    names = {"start_time": "StartTime", "end_time": "EndTime", "area_id": "AreaID", "unit_name": "UnitName",
+             "psr_type": "PsrType", "load": "Load", "quantity": "quantity"}
+    for rows in (tables.read_gen_points(spark, folder), tables.read_load_points(spark, folder)):
+        for file, lines in rows.toPandas().sort_values("point_id").groupby("source_file"):
+            lines = lines[[c for c in names if c in lines]].rename(columns=names)
+            lines.to_csv(f"{landed.replace('file:', '')}/{file}", index=False)
+    stages.run_surplus_workflow(spark, landed, f"{scratch}/files", source="csv", stop_after="ingestion")
+    stages.run_surplus_workflow(spark, folder, f"{scratch}/tables", stop_after="ingestion")
+    got, expected = (to_pandas(read_master(spark, f"{scratch}/{run}/master")) for run in ("files", "tables"))
+    assert len(got)
+    assert_same_rows(got, expected, ["country_id", "psr_type", "time"])
+
+
+def test_landed_rows_are_reduced_by_hashing(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    master = landed_master(tables.read_gen_points(spark, folder), tables.read_load_points(spark, folder),
+                           tables.read_countries(spark, folder))
+    plan = master._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert "HashAggregate" in steps[-1] and "min(point_id" in steps[-1]
