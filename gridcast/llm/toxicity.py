@@ -81,13 +81,12 @@ class Grammar:
 
     def clauses(self, text: str) -> list[float]:
         """Weights of all clauses that the grammar matches, in order."""
-        text = text.lower()
-        words = {w.strip(".,;:!?\"'()|") for w in text.split()}
-        if not any(self.insult(w) or self.symbols.get(w) == "threat" for w in words):
+        tokens = WORD.findall(text.lower())
+        if not any(self.insult(w) or self.symbols.get(w) == "threat" for w in set(tokens)):
             return []
         found, start = [], (0,) * len(self.parts)
         states, weight, since = start, 0.0, 0
-        for token in WORD.findall(text) + ["\n"]:
+        for token in tokens + ["\n"]:
             if token in ".!?;:\n":
                 if weight:
                     found.append(weight)

@@ -58,6 +58,12 @@ def test_grammar_weighs_clauses_not_words():
     assert grammar.clauses("i will hurt you") and not grammar.clauses("it may hurt. you know")
 
 
+def test_insults_count_whatever_marks_they_touch():
+    grammar = toxicity.Grammar({"fool": 4.0}, -2.0)
+    for text in ("fool###", "*fool*", "«fool»", "¡fool!", "“fool”", "a_fool_", "fool/liar"):
+        assert grammar.clauses(text) == [4.0], text
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
