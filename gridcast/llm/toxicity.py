@@ -86,17 +86,20 @@ class Grammar:
             return []
         found, start = [], (0,) * len(self.parts)
         states, weight, since = start, 0.0, 0
+        meant = 0.0  # the largest factor of the clause's threat words, kept for a target that comes later
         for token in tokens + ["\n"]:
             if token in ".!?;:\n":
                 if weight:
                     found.append(weight)
-                states, weight, since = start, 0.0, 0
+                states, weight, since, meant = start, 0.0, 0, 0.0
                 continue
             own = self.insult(token)
             symbol = "insult" if own else self.symbols.get(token)
             if symbol:
                 states, factor, extra = self.step(states, symbol)
-                weight += own * factor + extra
+                if symbol == "threat":
+                    meant = max(meant, factor)
+                weight += own * factor + extra * (factor if symbol == "threat" else meant)
                 since = 0
             elif (since := since + 1) == SCOPE:
                 states = self.step(states, "gap")[0]

@@ -64,6 +64,16 @@ def test_insults_count_whatever_marks_they_touch():
         assert grammar.clauses(text) == [4.0], text
 
 
+def test_negated_and_quoted_threats_weigh_less():
+    grammar = toxicity.Grammar({}, -2.0)
+    weight = lambda text: round(sum(grammar.clauses(text)), 6)
+    assert weight("she was hurt") == weight("i will hurt you") == 3.0
+    assert weight("she was never hurt") == weight("i will never hurt you") == 1.2
+    assert weight("she said it hurt") == weight("someone wrote i will hurt you") == 1.8
+    assert weight("never hurt but kill you") == weight("kill but never hurt you") == 3.0
+    assert grammar.score("She was never hurt.") < 0.5
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
