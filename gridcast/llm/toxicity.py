@@ -131,8 +131,8 @@ def learn(docs: DataFrame, labelled: DataFrame, max_toxic: int = 4000, max_clean
           min_share: float = 0.01, lexicon_size: int = 5000) -> Grammar:
     """Learn insult weights from ``labelled`` (``doc_id``, ``label`` 0 or 1) and ``docs``.
 
-    Uses at most ``max_toxic`` and ``max_clean`` documents of the two classes;
-    near copies count once. A word or stem must occur in three toxic texts and
+    The prior is the ratio of the two classes among all labels. The lexicon uses
+    at most ``max_toxic`` and ``max_clean`` documents of them; near copies count once. A word or stem must occur in three toxic texts and
     in ``min_share`` of them; its weight is a cautious estimate (one standard
     error below) of the log ratio of its rates. The heaviest ``lexicon_size``
     are kept. Without toxic labels the lexicon is empty.
@@ -184,7 +184,8 @@ def learn(docs: DataFrame, labelled: DataFrame, max_toxic: int = 4000, max_clean
             if stem in weights and often[word] > 0.5 * often[stem]:
                 del weights[stem]
     heaviest = dict(sorted(weights.items(), key=lambda x: (-x[1], x[0]))[:lexicon_size])
-    return Grammar(heaviest, math.log((toxic + 1) / (clean + 1)))
+    labels = {r["label"]: r["count"] for r in labelled.select("doc_id", "label").distinct().groupBy("label").count().collect()}
+    return Grammar(heaviest, math.log((labels.get(1, 0) + 1) / (labels.get(0, 0) + 1)))
 
 
 def with_scores(docs: DataFrame, grammar: Grammar) -> DataFrame:

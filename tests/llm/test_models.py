@@ -74,6 +74,12 @@ def test_negated_and_quoted_threats_weigh_less():
     assert grammar.score("She was never hurt.") < 0.5
 
 
+def test_prior_follows_all_labels_not_the_sample(spark):
+    docs = spark.range(60).selectExpr("id doc_id", "concat('text number ', id) text")
+    labels = spark.range(60).selectExpr("id doc_id", "int(id < 5) label")
+    assert toxicity.learn(docs, labels, max_toxic=4, max_clean=6).prior == toxicity.learn(docs, labels).prior == np.log(6 / 56)
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
