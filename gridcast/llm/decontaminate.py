@@ -17,8 +17,10 @@ from gridcast.llm.batches import prepare_workers
 SIMILARITY = 0.8
 #: Items that are looked for in one pass over the documents; their index stays at a few MB.
 BLOCK_ITEMS = 5000
-#: Shorter items occur by chance and are not looked for.
-MIN_WORDS = 8
+#: Shorter items are compared wherever a run of their words stands; they are too short for random walks.
+WALKED_WORDS = 8
+#: Places of short items that are compared at a time.
+BLOCK_PLACES = 1 << 16
 #: Random walks, samples taken from each, and positions in a sample. A window at
 #: the least similarity shares some sample with its item in over 95 % of cases.
 WALKS, SAMPLES, POSITIONS = 8, 6, 3
@@ -30,6 +32,12 @@ def _edits(words: int) -> int:
     return int(words * (1 - SIMILARITY) + 1e-9)
 
 
+def _intact(words: int) -> int:
+    """Words in a row, ANCHOR at most, that stay intact in every similar enough copy of an item of so many words."""
+    edits = _edits(words)
+    return min(ANCHOR, math.ceil((words - edits) / (edits + 1)))
+
+
 class _Codes(dict):
     """Codes of the items' words; every other word is 0."""
 
@@ -45,27 +53,36 @@ class LeakIndex:
         self.items: list[tuple[int | None, np.ndarray]] = []
         for item_id, text in items:
             words = (text or "").lower().split()
-            if len(words) >= MIN_WORDS:
+            if words:
                 self.items.append((item_id, np.array([self.codes.setdefault(w, len(self.codes) + 1) for w in words])))
         random = np.random.default_rng(seed)
         longest = max((len(w) for _, w in self.items), default=0)
         self.steps = random.integers(0, 2, (WALKS, 2 * longest, len(self.codes) + 1), np.int8)
         # Positions are sampled as shares of the walk, whose length follows the window's.
         self.sampled = np.sort(random.random((WALKS, SAMPLES, POSITIONS)), axis=2)
-        places = defaultdict(list)
+        places, short = defaultdict(list), defaultdict(list)
         self.buckets: dict[tuple, set[int]] = defaultdict(set)
         for i, (_, words) in enumerate(self.items):
+            if len(words) < WALKED_WORDS:
+                run = _intact(len(words))
+                short[len(words)] += [(anchor, i, at) for at, anchor in enumerate(self._anchors(words, run).tolist())]
+                continue
             for at, anchor in enumerate(self._anchors(words).tolist()):
                 places[anchor].append((len(words), at))
             for key in self._hashes(words[None, :])[0]:
                 self.buckets[key].add(i)
         self.anchors = np.array(sorted(places), np.int64)
         self.places = [sorted(set(places[a])) for a in self.anchors.tolist()]
-
-    def _anchors(self, codes: np.ndarray) -> np.ndarray:
-        """One number for every run of ANCHOR words; 0 if one of them is in no item."""
+        #: By number of words: anchors in order, and for each its item, the place in it, and the item's words.
+        self.short = {}
+        for size, found in short.items():
+            anchors, items, offsets = np.array(sorted(found), np.int64).T
+            self.short[size] = anchors, items, offsets, np.array([self.items[i][1] for i in items.tolist()])
+
+    def _anchors(self, codes: np.ndarray, length: int = ANCHOR) -> np.ndarray:
+        """One number for every run of ``length`` words; 0 if one of them is in no item."""
         base = len(self.codes) + 1
-        runs = [codes[i : len(codes) - ANCHOR + 1 + i].astype(np.int64) for i in range(ANCHOR)]
+        runs = [codes[i : max(0, len(codes) - length + 1) + i].astype(np.int64) for i in range(length)]
         return reduce(lambda a, b: a * base + b, runs) * reduce(np.logical_and, [r > 0 for r in runs])
 
     def _hashes(self, windows: np.ndarray) -> list[list[tuple]]:
@@ -90,11 +107,35 @@ class LeakIndex:
                     key.append((walk, s, size, *found))
         return keys
 
+    def _short_leaks(self, codes: np.ndarray) -> dict[int, int]:
+        """Fewest edits of every short item that the text contains."""
+        best: dict[int, int] = {}
+        for size, (anchors, items, offsets, wanted) in self.short.items():
+            slack = _edits(size)
+            runs = self._anchors(codes, _intact(size))
+            low, high = np.searchsorted(anchors, runs, "left"), np.searchsorted(anchors, runs, "right")
+            hits = np.flatnonzero(high > low)
+            words = np.concatenate((np.zeros(size + slack, np.int64), codes, np.zeros(size + slack, np.int64)))
+            for part in np.array_split(hits, (high - low).sum() // BLOCK_PLACES + 1):
+                counts = high[part] - low[part]
+                own = np.arange(counts.sum()) + np.repeat(low[part] - np.cumsum(counts) + counts, counts)
+                start = np.repeat(part, counts) - offsets[own] + size
+                edits = _distance(wanted[own], words[start[:, None] + np.arange(size + 2 * slack)])
+                close = edits <= slack
+                for i, least in np.unique(np.column_stack((items[own][close], edits[close])), axis=0).tolist():
+                    best[i] = min(least, best.get(i, least))
+        return best
+
     def leaks(self, text: str | None) -> list[tuple[int | None, int, int]]:
         """Every item that the text contains: its id, the edits at the best place, and its number of words."""
         codes = np.fromiter(map(self.codes.__getitem__, (text or "").lower().split()), np.int64)
-        if len(codes) < MIN_WORDS - 1 or not len(self.anchors):
-            return []
+        best = self._short_leaks(codes)
+        if len(self.anchors):
+            self._walked_leaks(codes, best)
+        return [(self.items[i][0], edits, len(self.items[i][1])) for i, edits in sorted(best.items())]
+
+    def _walked_leaks(self, codes: np.ndarray, best: dict[int, int]) -> None:
+        """Add the fewest edits of every longer item that the text contains."""
         runs = self._anchors(codes)
         at = np.flatnonzero(runs)
         slot = np.searchsorted(self.anchors, runs[at]).clip(max=len(self.anchors) - 1)
@@ -104,7 +145,6 @@ class LeakIndex:
         for place, k in zip(at[hit].tolist(), slot[hit].tolist()):
             for size, offset in self.places[k]:
                 windows[size].add(place - offset)
-        best: dict[int, int] = {}
         for size, starts in windows.items():
             slack = _edits(size)
             known = np.concatenate(([0], np.cumsum(codes > 0)))
@@ -117,22 +157,21 @@ class LeakIndex:
                 for start, own in zip(part.tolist(), keys):
                     for i in set().union(*(self.buckets.get(key, ()) for key in own)):
                         if best.get(i) != 0:
-                            edits = _distance(self.items[i][1], codes[max(0, start - slack) : start + size + slack])
+                            edits = int(_distance(self.items[i][1], codes[max(0, start - slack) : start + size + slack]))
                             if edits <= slack:
                                 best[i] = min(edits, best.get(i, edits))
-        return [(self.items[i][0], edits, len(self.items[i][1])) for i, edits in sorted(best.items())]
 
 
-def _distance(item: np.ndarray, stretch: np.ndarray) -> int:
-    """Fewest word edits that turn the item into some part of the stretch."""
-    row = np.zeros(len(stretch) + 1, np.int64)
-    steps = np.arange(len(stretch) + 1)
-    for i, word in enumerate(item.tolist(), 1):
+def _distance(item: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+    """Fewest word edits that turn the item into some part of the stretch; or of each row's item and stretch."""
+    row = np.zeros((*stretch.shape[:-1], stretch.shape[-1] + 1), np.int64)
+    steps = np.arange(row.shape[-1])
+    for i in range(item.shape[-1]):
         new = np.empty_like(row)
-        new[0] = i
-        new[1:] = np.minimum(row[:-1] + (stretch != word), row[1:] + 1)
-        row = np.minimum.accumulate(new - steps) + steps  # insertions, all at once
-    return int(row.min())
+        new[..., 0] = i + 1
+        new[..., 1:] = np.minimum(row[..., :-1] + (stretch != item[..., i, None]), row[..., 1:] + 1)
+        row = np.minimum.accumulate(new - steps, axis=-1) + steps  # insertions, all at once
+    return row.min(axis=-1)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -141,8 +180,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     An item counts as leaked if at most a fifth of its words, in lower case,
     have to be edited to find it in the document's whole text. The items are a
     query set: every block of at most about BLOCK_ITEMS is looked for in one
-    pass over all documents. Null texts and items count as empty; items of fewer
-    than MIN_WORDS words are not looked for. Repeated rows give repeated results.
+    pass over all documents. An item of under five words has to stand there as it
+    is. Null texts and items count as empty; an empty item is in no document.
+    Repeated rows give repeated results.
     """
     spark = docs.sparkSession
     prepare_workers(spark)

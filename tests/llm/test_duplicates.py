@@ -109,13 +109,35 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_not(spark):
         rows.append((i, " ".join(rng.choices(words, k=200) + edited + rng.choices(words, k=200))))
         want.add((i, i))
     rows += [(1000 + i, " ".join(rng.choices(words, k=500))) for i in range(40)] + [(2000, None), (2001, "too short")]
+    want.add((2001, 99))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = table(spark, rows)
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == want
-    assert decontaminate.drop_leaked(docs, benchmark).count() == 42
+    assert decontaminate.drop_leaked(docs, benchmark).count() == 41
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_in_brute_force(monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_PLACES", 5)  # so that places are compared in several blocks
+    rng = random.Random(5)
+    items = [(i, rng.choices("abcdefgh", k=1 + i % 7)) for i in range(70)]
+    index = decontaminate.LeakIndex([(i, " ".join(words)) for i, words in items] + [(70, ""), (71, None)])
+
+    def edits(item, text):
+        row = [0] * (len(text) + 1)
+        for i, word in enumerate(item, 1):
+            new = [i]
+            for j, other in enumerate(text, 1):
+                new.append(min(row[j - 1] + (word != other), row[j] + 1, new[-1] + 1))
+            row = new
+        return min(row)
+
+    for size in [*range(12)] * 12 + [60]:
+        text = rng.choices("abcdefghxyz", k=size)
+        want = [(i, n, len(words)) for i, words in items if (n := edits(words, text)) <= len(words) // 5]
+        assert index.leaks(" ".join(text)) == want
+
+
 def test_vectors_link_as_in_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 20)  # so that cells are cut into several blocks
     rng = np.random.default_rng(4)
