@@ -1,4 +1,4 @@
-"""Personal data: identifiers by pattern, and nearby terms that give their owner away."""
+"""Personal data: identifiers by pattern, and terms in the same document that give their owner away."""
 
 from __future__ import annotations
 
@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.config import materialize
-from gridcast.llm.spans import Kind, replaced, with_added, with_spans
+from gridcast.llm.spans import Kind, located, replaced, with_added, with_spans
 
-#: Code points on either side of an identifier in which terms are weighed.
-REACH = 40
-#: Different surroundings in which a term must stand by the same identifier.
-MIN_CONTEXTS = 3
+#: Different texts that a term must share with the same identifier.
+MIN_TEXTS = 3
 #: Shares of an identifier's information above which a term is generalised, or removed.
 GENERALISE, REMOVE = 0.6, 0.85
 WORD = r"\p{L}{3,}+"
@@ -45,72 +43,77 @@ IDENTIFIERS = [
 
 
 def identifiers(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``spans`` and ``mentions`` of every row of ``docs``; a null text counts as empty.
+    """``doc_id``, ``spans``, ``digest`` and ``text`` of every row of ``docs``; a null text counts as empty.
 
-    ``mentions`` holds each identifier with the text around it.
+    ``digest`` is the same for copies of a text. ``text`` is null where there are no spans.
     """
     rows = with_spans(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), IDENTIFIERS)
-    size = F.length("text")
-
-    def mention(s: Column) -> Column:
-        start = F.greatest(s["start"] - REACH, F.lit(0))
-        end = F.least(s["end"] + REACH, size)
-        return F.struct(
-            F.lower(s["value"]).alias("entity"), s["start"].alias("from"), s["end"].alias("to"), start.alias("start"),
-            F.substring(F.col("text"), start + 1, end - start).alias("around"),
-            (start == 0).alias("first"), (end == size).alias("last"),
-        )
-
-    return rows.select("doc_id", "spans", F.transform("spans", mention).alias("mentions"))
-
-
-def _terms(found: DataFrame) -> DataFrame:
-    """One row per whole word near an identifier."""
-    near = found.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
-    words = with_spans(near, [Kind("term", WORD)], "around", "words").select(
-        "doc_id", "entity", "from", "to", "start", "first", "last",
-        F.xxhash64(F.lower("around")).alias("context"), F.length("around").alias("size"), F.explode("words").alias("w"),
-    )
-    whole = (F.col("first") | (F.col("w.start") > 0)) & (F.col("last") | (F.col("w.end") < F.col("size")))
-    start, end = F.col("start") + F.col("w.start"), F.col("start") + F.col("w.end")
-    return words.where(whole & ((end <= F.col("from")) | (start >= F.col("to")))).select(
-        "doc_id", "entity", "context", F.lower("w.value").alias("term"), start.alias("start"), end.alias("end")
-    )
+    return rows.select("doc_id", "spans", F.xxhash64("text").alias("digest"), F.when(F.size("spans") > 0, F.col("text")).alias("text"))
+
+
+def _words(text: str) -> Column:
+    """The different words of a text as they are written, without those in e-mail addresses; no other identifier has letters."""
+    email = IDENTIFIERS[0]
+    rest = F.when(F.contains(F.col(text), F.lit(email.hint)), F.regexp_replace(text, email.pattern, " ")).otherwise(F.col(text))
+    return F.array_distinct(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0)))
+
+
+def _terms(text: str) -> Column:
+    return F.array_distinct(F.transform(_words(text), F.lower))
+
+
+def _entities(found: DataFrame, *columns: str) -> DataFrame:
+    """One row per row of ``found`` and identifier in it."""
+    return found.select(*columns, F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
 
 
-def _document_counts(docs: DataFrame) -> DataFrame:
-    """In how many documents each word occurs."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    return docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
+def _text_counts(docs: DataFrame) -> DataFrame:
+    """In how many different texts each term occurs."""
+    once = docs.select("text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")).dropDuplicates(["digest"])
+    return once.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Spans of terms that reveal the identifier they stand by: ``doc_id``, ``span``.
+    """Spans of terms that reveal an identifier in the same document: ``doc_id``, ``span``.
 
     The pointwise mutual information of a term and an identifier, over the whole
     corpus, is compared with the identifier's own information: a share of 1
-    means that the term gives it away completely. Only terms seen with the same
-    identifier in MIN_CONTEXTS different surroundings are weighed, so copies of
-    one passage prove nothing.
+    means that the term gives it away completely. All counts are of different
+    texts, so copies prove nothing, and only terms that share MIN_TEXTS of them
+    with the identifier are weighed. Every occurrence in a document that holds
+    the identifier is marked, however far away it stands.
     """
-    total = docs.count()
-    terms = _terms(found)
-    contexts = materialize(terms.select("entity", "term", "context").distinct(), "pii-contexts")
-    pairs = contexts.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
+    total = found.select("digest").distinct().count()
+    holders = found.where(F.size("spans") > 0)
+    once = materialize(holders.dropDuplicates(["digest"]), "pii-texts")
+    often = _entities(once).groupBy("entity").agg(F.count("*").alias("mentions")).where(F.col("mentions") >= MIN_TEXTS)
+    near = _entities(once, "digest", "text").join(often, "entity").select("entity", "mentions", F.explode(_terms("text")).alias("term"))
+    pairs = near.groupBy("entity", "mentions", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_TEXTS)
     pairs = materialize(pairs, "pii-pairs")
-    entities = contexts.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("mentions"))
-    own = F.log2(F.lit(float(total)) / F.least("mentions", F.lit(total)))
-    shared = F.log2(F.col("together") * F.lit(float(total)) / (F.col("mentions") * F.col("documents")))
+    own = F.log2(F.lit(float(total)) / F.col("mentions"))
+    shared = F.log2(F.col("together") * F.lit(float(total)) / (F.col("mentions") * F.col("texts")))
     strong = (
-        pairs.join(entities, "entity").join(_document_counts(docs), "term")
-        .withColumn("share", F.when(own > 0, F.least(shared / own, F.lit(1.0))))
+        pairs.join(_text_counts(docs), "term")
+        .withColumn("share", F.when(own > 0, shared / own))
         .where(F.col("share") >= GENERALISE)
         .select("entity", "term", F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise").alias("kind"))
     )
-    return terms.join(strong, ["entity", "term"]).select(
-        "doc_id",
-        F.struct("start", F.lit(len(IDENTIFIERS)).alias("rank"), "end", "kind", F.col("term").alias("value")).alias("span"),
+    strong = materialize(strong, "pii-terms")
+    # Where a term reveals several identifiers, the stricter kind counts, which is also the later one by name.
+    marked = (
+        _entities(once, "digest").join(strong, "entity").groupBy("digest", "term").agg(F.max("kind").alias("kind"))
+        .groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds"))
     )
+    written = F.filter(_words("text"), lambda w: F.map_contains_key("kinds", F.lower(w)))
+    texts = once.join(marked, "digest").withColumn("written", written).where(F.size("written") > 0)
+    texts = texts.withColumn("pattern", F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("written", "|"), F.lit(r")(?!\p{L})")))
+    texts = texts.withColumn("hits", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
+    terms = texts.select("digest", "spans", "kinds", F.explode(located("text", "hits", F.col("pattern"), len(IDENTIFIERS), "term")).alias("t"))
+    outside = ~F.exists("spans", lambda s: (s["start"] < F.col("t.end")) & (s["end"] > F.col("t.start")))
+    value = F.lower("t.value")
+    span = F.struct("t.start", "t.rank", "t.end", F.col("kinds")[value].alias("kind"), value.alias("value"))
+    spans = terms.where(outside).groupBy("digest").agg(F.collect_list(span).alias("terms"))
+    return holders.select("doc_id", "digest").join(spans, "digest").select("doc_id", F.explode("terms").alias("span"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

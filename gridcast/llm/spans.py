@@ -27,7 +27,7 @@ class Kind:
         return F.filter(spans, lambda span: self.test(span["value"]))
 
 
-def located(text: str, hits: str, pattern: str, rank: int, kind: str) -> Column:
+def located(text: str, hits: str, pattern: str | Column, rank: int, kind: str) -> Column:
     """Spans of the matches in array column ``hits``, found in ``text`` by ``pattern``.
 
     The texts between the matches come from splitting at the same pattern, so

@@ -68,6 +68,25 @@ def test_terms_that_give_an_identifier_away_are_added_and_removed(spark):
     assert "zorblax" not in clean[0] and "[email]" in clean[0] and clean[len(texts) - 1] == texts[-1]
 
 
+def disclosed(spark, texts):
+    """By document, the terms marked and where they start. All names and addresses are made up."""
+    rows = pii.personal_data(table(spark, texts)).select("doc_id", "all_spans").collect()
+    return {r.doc_id: [(s.value, s.start) for s in r.all_spans if s.kind in ("remove", "generalise")] for r in rows}
+
+
+def test_copies_do_not_hide_a_term_that_gives_an_identifier_away(spark):
+    texts = [f"the {a} zorblax me.z@mail.example.com the" for a in ("red", "blue", "green")] * 40 + [f"the {i}" for i in range(300)]
+    found = disclosed(spark, texts)
+    assert all(found[i] == [("zorblax", texts[i].index("zorblax"))] for i in range(120)) and not found[120]
+
+
+def test_terms_far_from_the_identifier_are_marked_wherever_they_stand(spark):
+    gap = "and so on " * 30
+    texts = [f"Dear Zorblax, {gap} me.z@mail.example.com {gap} {a} ZORBLAX" for a in ("red", "blue", "green")]
+    found = disclosed(spark, texts + [f"dear {gap} {i}" for i in range(300)])
+    assert all(found[i] == [("zorblax", 5), ("zorblax", len(texts[i]) - 7)] for i in range(3))
+
+
 SECRET_TEXTS = [
     None, "", 'token = "0123456789abcdef0123456789" password:abc SECRET: token: abcdefgh', "AKIA" + "A1" * 8, "xAKIA12 AKIA" + "B" * 30,
     "api_key=Zx9kQ2mLp8 apikey='q' ApiKey : /a/b/c/d/e", "deadbeef" * 3000, "token=token=abcdefgh",
