@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe, credentials, decontaminate, embeddings, lines, pii, quality, repeats, simhash, toxicity
+from gridcast.llm import bpe, credentials, decontaminate, embeddings, licenses, lines, pii, quality, repeats, simhash, toxicity
 from gridcast.llm.spans import counted, listed
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -112,3 +112,10 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the byte strings that stand earlier in the corpus."""
     found = repeats.drop_repeats(_read(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = licenses.with_licenses(_read(spark, sf_dir, "documents"))
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return found.withColumns(joined).select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
