@@ -10,6 +10,8 @@ LANDED_TIME_PATTERN = "yyyy-MM-dd'T'HH:mmXXX'Z'"
 LANDED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mmxxx'Z'"
 # Document period text, e.g. 2022-01-01T00:00Z.
 DOCUMENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mmX"
+# Bounds of a requested period, e.g. 202201010000.
+REQUEST_TIME_PATTERN = "yyyyMMddHHmm"
 # Plain text form used for keys in the prediction files.
 PLAIN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Landed text shape, for validation.

@@ -45,16 +45,17 @@ def _exact_on_support(G: np.ndarray, c: np.ndarray, w: np.ndarray, alpha: float)
 
 
 def lasso_from_gram(G: np.ndarray, c: np.ndarray, alpha: float, max_sweeps: int = 200_000,
-                    tol: float = 1e-13) -> tuple[np.ndarray, bool]:
+                    tol: float = 1e-13, start: np.ndarray | None = None) -> tuple[np.ndarray, bool]:
     """Weights w minimising w'Gw/2 - c'w + alpha*|w|_1 (G = Xc'Xc/m, c = Xc'yc/m).
 
+    ``start`` gives weights to begin from, such as those of a nearby alpha.
     Returns (w, converged).
     """
     p = c.size
-    w = np.zeros(p)
+    w = np.zeros(p) if start is None else start.copy()
     diag = np.diag(G).copy()
     usable = [j for j in range(p) if diag[j] > 1e-14]
-    grad = c.copy()  # c - G w
+    grad = c - G @ w
     scale = max(1.0, float(np.max(np.abs(c))) if p else 1.0)
     for sweep in range(max_sweeps):
         biggest = 0.0

@@ -102,3 +102,36 @@ def mean_power_rows(readings: DataFrame, countries: DataFrame) -> DataFrame:
     ).groupBy(*hour, "area_id").agg(F.avg("quantity").alias("power"))
     hourly = areas.groupBy(*hour).agg(F.coalesce(F.sum("power"), F.lit(0.0)).alias("quantity"))
     return with_country(hourly, countries).select("country_id", "psr_type", "time", "quantity")
+
+
+def revision_rows(readings: DataFrame, countries: DataFrame) -> DataFrame:
+    """What re-deliveries and revisions added to each hour of ``master_rows``.
+
+    Further copies of a ``point_id`` are re-deliveries. Of the other rows of one
+    file, area and interval the one that landed first (ties: the least
+    ``point_id``) is the first delivery and the rest are revisions; without an area
+    all are first deliveries. Only hours with either are returned. The first row
+    is found by aggregates that combine before the shuffle, so an interval
+    delivered very many times is not gathered in one task.
+    """
+    interval = ["source_file", "psr_type", "area_id", "start_time", "end_time"]
+    points = readings.groupBy(*interval, "point_id", "landed_at", "quantity").agg((F.count(F.lit(1)) - 1).alias("copies"))
+    # Landing time and id as one number: unlike a pair, it can be compared in a hash aggregate.
+    order = F.unix_micros("landed_at").cast("decimal(18,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("point_id")
+    deliveries = points.withColumn("quantity", F.coalesce("quantity", F.lit(0.0))).groupBy(*interval).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("once"), F.min_by("quantity", order).alias("first"),
+        F.sum("copies").alias("n_redelivered"), F.sum(F.col("copies") * F.col("quantity")).alias("redelivered_change"),
+    )
+    known = F.col("area_id").isNotNull()
+    hourly = deliveries.select(
+        file_country_code("source_file").alias("country_code"), "psr_type", ceil_hour(parse_landed_time("end_time")).alias("time"),
+        "n_redelivered", "redelivered_change", F.when(known, F.col("n") - 1).otherwise(0).alias("n_revised"),
+        F.when(known, F.col("first")).otherwise(F.col("once")).alias("first_quantity"),
+        F.when(known & (F.col("n") > 1), F.col("once") - F.col("first")).otherwise(0.0).alias("revised_change"),
+    ).groupBy("country_code", "psr_type", "time").agg(
+        *(F.sum(c).alias(c) for c in ("n_redelivered", "n_revised", "first_quantity", "redelivered_change", "revised_change")))
+    changed = hourly.where("n_redelivered > 0 OR n_revised > 0")
+    return with_country(changed, countries).select(
+        "country_id", "psr_type", "time", "n_redelivered", "n_revised", "first_quantity", "redelivered_change", "revised_change",
+        (F.col("first_quantity") + F.col("redelivered_change") + F.col("revised_change")).alias("quantity"),
+    )

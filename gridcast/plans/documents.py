@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridcast.config import prepare_session, run_folder
 from gridcast.energy import DOC_GENERATION, DOC_LOAD, LOAD_TYPE
+from gridcast.functions.time import REQUEST_TIME_PATTERN, add_hours, ceil_hour, hours_between
+from gridcast.operators.intervals import subtract_intervals
 from gridcast.plans.master import document_master, read_master, write_master
 from gridcast.sources import documents as xml
 from gridcast.sources import tables
@@ -103,3 +105,31 @@ def partitioned_series_sink(spark: SparkSession, folder: str) -> DataFrame:
     out = land_readings(readings, run_folder(spark, "landed-readings"))
     back = spark.read.schema(readings.schema).parquet(out)
     return back.groupBy("country_code", "psr_type").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def missing_periods(docs: DataFrame) -> DataFrame:
+    """Longest runs of requested hours per request area for which the latest fetches hold no point.
+
+    An hour is requested if it begins inside the period of any request, and
+    covered if any point of a latest fetch has its time in it, whatever its
+    quantity.
+    """
+    area = ["doc_type", "country_code", "domain_area"]
+
+    def first_hour(text: str):
+        return ceil_hour(F.to_timestamp(text, REQUEST_TIME_PATTERN))
+
+    wanted = docs.select(*area, first_hour("period_start").alias("start"), first_hour("period_end").alias("end"))
+    latest = xml.document_points(xml.parse_bodies(xml.spread(xml.latest_fetches(docs), scan=docs)))
+    hours = latest.select(*area, F.date_trunc("hour", "end_time").alias("start")).distinct()
+    return subtract_intervals(wanted, hours.withColumn("end", add_hours("start", 1)), area)
+
+
+def missing_data_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods to request again, in the text form of requests."""
+    missing = missing_periods(_docs(spark, folder))
+    return missing.select(
+        "doc_type", "country_code", "domain_area",
+        F.date_format("start", REQUEST_TIME_PATTERN).alias("missing_start"), F.date_format("end", REQUEST_TIME_PATTERN).alias("missing_end"),
+        hours_between("start", "end").alias("n_hours"),
+    )

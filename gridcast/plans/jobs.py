@@ -29,7 +29,7 @@ from gridcast.operators.reshape import pivot_keys_wide
 from gridcast.operators.rolling import rolling_agg as rolling
 from gridcast.operators.rolling import rolling_same_hour as same_hour
 from gridcast.operators.rollup import first_per_hour as first_rows
-from gridcast.operators.rollup import hourly_sum, mean_power_rows
+from gridcast.operators.rollup import hourly_sum, mean_power_rows, revision_rows
 from gridcast.operators.rollup import normalize_load as to_generation_layout
 from gridcast.operators.rollup import union_readings
 from gridcast.operators.split import chronological_split as chrono_split
@@ -90,6 +90,12 @@ def hourly_mean_power(spark: SparkSession, folder: str) -> DataFrame:
     return mean_power_rows(union_readings(gen, to_generation_layout(load)), countries)
 
 
+def master_revision_log(spark: SparkSession, folder: str) -> DataFrame:
+    """How much re-deliveries and late revisions changed the hours of the master table."""
+    gen, load, countries = _landed(spark, folder)
+    return revision_rows(union_readings(gen, to_generation_layout(load)), countries)
+
+
 def hourly_rollup_ceil(spark: SparkSession, folder: str) -> DataFrame:
     """Generation readings summed per file into hours closed on the right."""
     gen, _, _ = _landed(spark, folder)
@@ -492,31 +498,37 @@ def scale_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- forecasting
 
-def _fitted(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    fm = materialize(FE.feature_matrix(_series(spark, folder)), "features")
+def model_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The written feature matrix of every series, with its roles."""
+    return materialize(FE.feature_matrix(_series(spark, folder)), "features")
+
+
+def fitted_models(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The written feature matrix and the models fitted to its training rows."""
+    fm = model_features(spark, folder)
     return fm, materialize(FC.fit_models(fm), "models")
 
 
 def fit_series_models(spark: SparkSession, folder: str) -> DataFrame:
     """One lasso autoregression per country and series, all series in parallel."""
-    return _fitted(spark, folder)[1].drop("converged")
+    return fitted_models(spark, folder)[1].drop("converged")
 
 
 def backtest_one_step(spark: SparkSession, folder: str) -> DataFrame:
     """One-step predictions of every holdout hour from actual past values."""
-    fm, models = _fitted(spark, folder)
+    fm, models = fitted_models(spark, folder)
     return FC.backtest(fm, models)
 
 
 def holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE of the one-step backtest per series."""
-    fm, models = _fitted(spark, folder)
+    fm, models = fitted_models(spark, folder)
     return FC.holdout_rmse(FC.backtest(fm, models))
 
 
 def predict_largest_surplus(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted winner (largest predicted green surplus) of each holdout hour."""
-    fm, models = _fitted(spark, folder)
+    fm, models = fitted_models(spark, folder)
     return FC.predicted_winner(FC.backtest(fm, models))
 
 
