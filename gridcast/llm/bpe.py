@@ -175,12 +175,13 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     """``docs`` with its whole ``text`` replaced by ``ids``, an array of token ids.
 
     Without special tokens: their strings are ordinary text. A null or empty
-    text has no ids. Other columns, null or not, pass through.
+    text has no ids. Other columns, null or not, pass through; an own column
+    ``ids`` is replaced.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tokens)
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c not in ("text", "ids")]
     schema = T.StructType([docs.schema[c] for c in others] + [T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import materialize
 
-#: Words from which on a repeated passage is removed, about three sentences; shorter ones are everyday phrases.
-MIN_WORDS = 40
+#: A repeated passage is removed from so many lines with text or from so many words on; less is an everyday phrase.
+MIN_LINES, MIN_WORDS = 3, 40
 
 
 def _words(text: Column) -> Column:
@@ -20,15 +20,17 @@ def rolling_hashes(docs: DataFrame, min_words: int) -> DataFrame:
 
     A window is two lines, or one that alone has ``min_words`` (``b`` is 0
     then). Windows of blank lines are left out. ``version`` tells rows apart
-    that share a doc_id but not a text.
+    that share a doc_id but not a text. ``words_a`` and ``words_b`` count the words
+    of the lines.
     """
-    hashed = F.transform(F.split("text", "\n", -1), lambda line: F.struct(
-        F.xxhash64(line).alias("hash"), line.rlike(r"\S").alias("filled"), (_words(line) >= min_words).alias("alone")))
+    hashed = F.transform(F.split("text", "\n", -1), lambda line: F.struct(F.xxhash64(line).alias("hash"), _words(line).alias("words")))
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), hashed.alias("lines"))
     following = F.slice("lines", F.lit(2), F.greatest(F.size("lines"), F.lit(0)))
     windows = F.zip_with("lines", following, lambda x, y: F.array(
-        F.struct(F.lit(2).alias("size"), F.when(x["filled"] | y["filled"], x["hash"]).alias("a"), y["hash"].alias("b")),
-        F.struct(F.lit(1).alias("size"), F.when(x["alone"], x["hash"]).alias("a"), F.lit(0).cast("long").alias("b")),
+        F.struct(F.lit(2).alias("size"), F.when(x["words"] + y["words"] > 0, x["hash"]).alias("a"), y["hash"].alias("b"),
+                 x["words"].alias("words_a"), y["words"].alias("words_b")),
+        F.struct(F.lit(1).alias("size"), F.when(x["words"] >= min_words, x["hash"]).alias("a"), F.lit(0).cast("long").alias("b"),
+                 x["words"].alias("words_a"), F.lit(0).alias("words_b")),
     ))
     each = rows.select("doc_id", "version", F.posexplode(windows).alias("place", "windows"))
     return each.select("doc_id", "version", "place", F.inline("windows")).where("a IS NOT NULL AND b IS NOT NULL")
@@ -40,22 +42,49 @@ def ambiguous_hashes(docs: DataFrame) -> DataFrame:
     return texts.distinct().groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``version`` and the sorted ``places`` of all lines in windows that stand earlier in the corpus.
+def _copies(windows: DataFrame, source: Column, min_lines: int, min_words: int) -> DataFrame:
+    """First and last ``place`` of all runs of windows that stand in the same order, without a gap, in one earlier text.
 
-    Earlier means a smaller doc_id, or the same one further up. Only equal
-    bytes count as equal: a window with an ambiguous hash, of which a corpus of
-    a billion lines has less than one, is taken for new.
+    ``source`` is the earlier place of each window. The windows of a copied
+    passage are all equally far from it, so a run breaks where the text is new
+    or goes on like another one.
+    """
+    text = ["doc_id", "version"]
+    path = [*text, "size", "source.doc_id", "source.version", "distance"]
+    placed = windows.withColumn("source", source).where("source IS NOT NULL").withColumn("distance", F.col("place") - F.col("source.place"))
+    order = Window.partitionBy(*path).orderBy("place")
+    runs = placed.withColumn("run", F.col("place") - F.row_number().over(order))
+    last = F.max(F.struct("place", "words_b", (F.col("words_b") > 0).cast("int").alias("filled")))
+    passages = runs.groupBy(*text, "size", F.col("source.doc_id").alias("from"), F.col("source.version").alias("from_version"), "distance", "run").agg(
+        F.min("place").alias("first"), last.alias("last"), F.sum("words_a").alias("words"), F.sum((F.col("words_a") > 0).cast("int")).alias("filled"))
+    long = (F.col("words") + F.col("last.words_b") >= min_words) | (F.col("filled") + F.col("last.filled") >= min_lines)
+    return passages.where(long).select(*text, "first", (F.col("last.place") + F.col("size") - 1).alias("last"))
+
+
+def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id``, ``version`` and the sorted ``places`` of all lines in passages that stand earlier in the corpus.
+
+    Earlier means a smaller doc_id, or the same one further up. A passage counts
+    if all of it stands in a row where its windows occur for the first time, or
+    further up in its own text. Only equal bytes count as equal: a window with
+    an ambiguous hash, of which a corpus of a billion lines has less than one,
+    is taken for new.
     """
     windows = materialize(rolling_hashes(docs, min_words), "line-windows")
     place = F.struct("doc_id", "version", "place")
     window = ["a", "b", "size"]
     firsts = windows.groupBy(*window).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = windows.join(firsts, window).where(~place.eqNullSafe(F.col("first")))
+    known = windows.join(firsts, window)
     ambiguous = materialize(ambiguous_hashes(docs), "ambiguous-hashes")
     for name in ("a", "b"):
-        later = later.join(ambiguous.withColumnRenamed("hash", name), name, "left_anti")
-    covered = later.select("doc_id", "version", F.explode(F.sequence("place", F.col("place") + F.col("size") - 1)).alias("place"))
+        known = known.join(ambiguous.withColumnRenamed("hash", name), name, "left_anti")
+    # Repeated rows are one document.
+    known = known.repartition("doc_id", "version").dropDuplicates(["doc_id", "version", "place", "size"])
+    same = Window.partitionBy("doc_id", "version", *window).orderBy("place")
+    above = F.lag(place).over(same)
+    copies = _copies(known, F.when(~place.eqNullSafe(F.col("first")), F.col("first")), min_lines, min_words).unionByName(
+        _copies(known.withColumn("above", above), F.col("above"), min_lines, min_words))
+    covered = copies.select("doc_id", "version", F.explode(F.sequence("first", "last")).alias("place"))
     return covered.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
 
@@ -76,28 +105,33 @@ def _chunks(text: str, places: str) -> Column:
     return F.transform(F.split(joined, "\n!", -1), lambda chunk: F.replace(chunk, F.lit("\n "), F.lit("\n")))
 
 
-def drop_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` without the passages that stand earlier in the corpus, and ``chunks_removed``.
+def drop_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, count: str | None = "chunks_removed") -> DataFrame:
+    """``docs`` without the passages that stand earlier in the corpus, and their number in column ``count``, unless that is None.
 
     A hash rolls over the hashes of neighbouring lines. Chunk boundaries lie
-    where it turns from new to repeated and back, so they depend on the
+    where it stops to repeat those of one earlier text, so they depend on the
     passage alone, wherever it stands. A repeated chunk goes if it has
-    ``min_words`` or more.
+    ``min_lines`` lines with text or ``min_words`` words; lines that no earlier text
+    holds in this order stay.
 
     Every row stays, if with an empty text; a null text stays null. ``n_chars``,
     where there is one, follows the text. Repeated rows count as one document
-    and stay alike.
+    and stay alike. All other columns keep their names and values, except for
+    an own column named ``count``, which is replaced.
     """
-    repeats = repeated_lines(docs, min_words).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("places").alias("_places"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
-    starts_inside = F.get("_places", F.lit(0)) == 0
-    rows = docs.join(repeats, same, "left").withColumn("_chunks", F.when(F.col("_places").isNotNull(), _chunks("text", "_places")))
-    rows = rows.withColumn("_kept", F.filter("_chunks", lambda chunk, i: ((i % 2 == 0) != starts_inside) | (_words(chunk) < min_words)))
-    removed = F.coalesce(F.size("_chunks") - F.size("_kept"), F.lit(0))
-    rows = rows.withColumn("_removed", F.when(F.col("_chunks").isNull(), 0).otherwise(removed))
-    rows = rows.withColumn("text", F.when(F.col("_removed") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text")))
+    repeats = repeated_lines(docs, min_lines, min_words).withColumnsRenamed({"doc_id": "found_id", "version": "found_version"})
+    # Given columns stay inside one struct, so that their names cannot clash with those used here.
+    given = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    same = F.col("row.doc_id").eqNullSafe(F.col("found_id")) & (F.col("version") == F.col("found_version"))
+    rows = docs.select(given, F.xxhash64("text").alias("version")).join(repeats, same, "left")
+    starts_inside = F.get("places", F.lit(0)) == 0
+    rows = rows.withColumn("chunks", F.when(F.col("places").isNotNull(), _chunks("row.text", "places")))
+    rows = rows.withColumn("kept", F.filter("chunks", lambda chunk, i: (i % 2 == 0) != starts_inside))
+    removed = F.coalesce(F.size("chunks") - F.size("kept"), F.lit(0))
+    removed = F.when(F.col("chunks").isNull(), 0).otherwise(removed)
+    changed = {"text": F.when(removed > 0, F.array_join("kept", "\n")).otherwise(F.col("row.text"))}
     if "n_chars" in docs.columns:
-        size = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rows = rows.withColumn("n_chars", F.when(F.col("_removed") > 0, size).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns, F.col("_removed").alias("chunks_removed"))
+        size = F.length(changed["text"]).cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(removed > 0, size).otherwise(F.col("row.n_chars"))
+    columns = [changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c != count]
+    return rows.select(*columns, *([removed.alias(count)] if count else []))

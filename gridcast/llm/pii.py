@@ -130,5 +130,5 @@ def sanitised(docs: DataFrame) -> DataFrame:
     """``docs`` with identifiers replaced by their kind, generalised terms by [term], and removed terms gone."""
     found = personal_data(docs).select(F.col("doc_id").alias("found_id"), "all_spans").dropDuplicates(["found_id"])
     label = lambda s: F.when(s["kind"] == "remove", "").when(s["kind"] == "generalise", "[term]").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-    text = replaced(F.coalesce("text", F.lit("")), F.col("all_spans"), label)
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id"))).withColumn("text", text).select(docs.columns)
+    text = replaced(F.coalesce(docs["text"], F.lit("")), found["all_spans"], label).alias("text")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"])).select(*(text if c == "text" else docs[f"`{c}`"] for c in docs.columns))

@@ -10,7 +10,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.config import materialize
@@ -170,10 +170,21 @@ def fit_documents(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) ->
 def with_scores(docs: DataFrame, model: Discriminant | None) -> DataFrame:
     """``docs`` with ``quality_score``, the probability that a text is good; 0.5 without a model.
 
-    Only ``text`` decides; null counts as empty. Rows and other columns stay.
+    Only ``text`` decides; null counts as empty. Rows and other columns stay,
+    except for an own column of that name, which is replaced.
     """
+    return docs.withColumn("quality_score", quality(docs, model))
+
+
+def drop_rejected(docs: DataFrame, model: Discriminant | None, least: float = 0.5) -> DataFrame:
+    """``docs`` without those that are good with a probability below ``least``."""
+    return docs.where(quality(docs, model) >= least)
+
+
+def quality(docs: DataFrame, model: Discriminant | None) -> Column:
+    """The probability that a text is good."""
     if model is None:
-        return docs.withColumn("quality_score", F.lit(0.5))
+        return F.lit(0.5)
     prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("double")
@@ -182,4 +193,4 @@ def with_scores(docs: DataFrame, model: Discriminant | None) -> DataFrame:
             rows = np.array([statistics(t) for t in texts]).reshape(-1, len(STATISTICS))
             yield pd.Series(model.score(rows), dtype="float64")
 
-    return docs.withColumn("quality_score", scored("text"))
+    return scored("text")

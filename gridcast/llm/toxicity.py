@@ -20,7 +20,12 @@ from gridcast.llm.batches import prepare_workers
 
 # Function words of English, German, French and Spanish that shape a clause.
 THREATS = "kill hurt destroy punch strangle töten umbringen verprügeln vernichten tuer frapper détruire matar golpear destruir".split()
-TARGETS = "you your they them she he du dich euch ihr sie tu toi vous ils elle tú te ustedes ellos ella".split()
+TARGETS = "your they she he du ihr sie tu ils elle tú ustedes ellos ella".split()
+# "you" may be subject or object; OBJECTS are objects only, and stand in front of the verb in some languages.
+ADDRESSED = ["you"]
+OBJECTS = "dich euch toi te vous os".split()
+OTHERS = "them him her ihn lui leur".split()
+INTENTS = "will gonna going werde werden wird vais va allons voy vamos".split()
 NEGATIONS = "not never no isn't aren't nicht kein keine nie pas jamais ni nunca jamás".split()
 REPORTS = "said says wrote quoted claimed sagte schrieb meinte behauptete dit écrit affirme dijo escribió afirma".split()
 
@@ -48,22 +53,45 @@ class Transducer:
 
 NEGATION = Transducer({(0, "negation"): (1, 1, 0), (1, "gap"): (0, 1, 0), (1, "insult"): (0, 0.4, 0), (1, "threat"): (0, 0.4, 0)})
 REPORTED = Transducer({(0, "reported"): (1, 1, 0), (1, "insult"): (1, 0.6, 0), (1, "threat"): (1, 0.6, 0)})
-TARGET = Transducer({(0, "target"): (1, 1, 0), (1, "insult"): (1, 1.2, 0)})
-THREAT = Transducer({(0, "threat"): (1, 1, 0), (0, "target"): (2, 1, 0), (1, "target"): (2, 1, 3.0), (2, "threat"): (2, 1, 3.0)})
+TARGET = Transducer({(0, s): (1, 1, 0) for s in ("target", "addressed", "object", "other")} | {(1, "insult"): (1, 1.2, 0)})
+#: Weight of a threat without any evidence, and how many texts with threats count as much as that.
+THREAT_WEIGHT, THREAT_TEXTS = 3.0, 10
+
+
+def threatening(weight: float) -> Transducer:
+    """Threats against someone. The subject of the verb is not their target.
+
+    Whoever is spoken to is threatened by the verb alone ("kill you", "dich
+    töten"), others only with an intent in front of it ("will kill them"). The
+    three states, each without and with an intent, are: start, an object in
+    front of the verb, and a verb that waits for its object.
+    """
+    moves = {(0, "intent"): (1, 1, 0), (2, "intent"): (3, 1, 0)}
+    for intent in (0, 1):
+        start, object_first, verb = intent, 2 + intent, 4 + intent
+        moves |= {(start, "object"): (object_first, 1, 0), (start, "threat"): (verb, 1, 0), (object_first, "threat"): (start, 1, weight)}
+        moves |= {(verb, symbol): (start, 1, weight) for symbol in ("addressed", "object", *["other"] * intent)}
+    return Transducer(moves)
 
 
 @dataclass
 class Grammar:
-    """The composed transducers, with weights of insults learned from labels."""
+    """The composed transducers, with weights of insults and threats learned from labels."""
 
     insults: dict[str, float]
     prior: float
-    parts: tuple[Transducer, ...] = (NEGATION, REPORTED, TARGET, THREAT)
+    threat: float = THREAT_WEIGHT
     composed: dict = field(default_factory=dict)
 
+    @cached_property
+    def parts(self) -> tuple[Transducer, ...]:
+        return NEGATION, REPORTED, TARGET, threatening(self.threat)
+
     @cached_property
     def symbols(self) -> dict[str, str]:
-        return {w: s for s, ws in (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("reported", REPORTS)) for w in ws}
+        words = {"threat": THREATS, "target": TARGETS, "addressed": ADDRESSED, "object": OBJECTS, "other": OTHERS,
+                 "intent": INTENTS, "negation": NEGATIONS, "reported": REPORTS}
+        return {word: symbol for symbol, listed in words.items() for word in listed}
 
     def insult(self, word: str) -> float:
         """Weight of a word as an insult: its own, or that of its longest known stem."""
@@ -127,6 +155,21 @@ def _sample(labelled: DataFrame, toxic: int, limit: int) -> DataFrame:
     return labelled.where(F.col("label") == toxic).select("doc_id").distinct().orderBy(order, "doc_id").limit(limit)
 
 
+def _threat_weight(texts: DataFrame, toxic: int, clean: int) -> float:
+    """Log ratio of the rates of texts with a threat, drawn towards THREAT_WEIGHT while there are few."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grammar = Grammar({}, 0.0)
+        for batch in batches:
+            found = [bool(grammar.clauses(t.as_py() or "")) for t in batch.column("text")]
+            yield pa.RecordBatch.from_pydict({"label": batch.column("label"), "found": pa.array(found, pa.bool_())})
+
+    rows = texts.select("label", "text").mapInArrow(run, "label int, found boolean").where("found").groupBy("label").count().collect()
+    seen = {r["label"]: r["count"] for r in rows}
+    bad, good = seen.get(1, 0), seen.get(0, 0)
+    ratio = math.log((bad + 0.5) / (toxic + 1)) - math.log((good + 0.5) / (clean + 1))
+    return max(0.0, (ratio * (bad + good) + THREAT_WEIGHT * THREAT_TEXTS) / (bad + good + THREAT_TEXTS))
+
+
 def learn(docs: DataFrame, labelled: DataFrame, max_toxic: int = 4000, max_clean: int = 12000,
           min_share: float = 0.01, lexicon_size: int = 5000) -> Grammar:
     """Learn insult weights from ``labelled`` (``doc_id``, ``label`` 0 or 1) and ``docs``.
@@ -135,7 +178,8 @@ def learn(docs: DataFrame, labelled: DataFrame, max_toxic: int = 4000, max_clean
     at most ``max_toxic`` and ``max_clean`` documents of them; near copies count once. A word or stem must occur in three toxic texts and
     in ``min_share`` of them; its weight is a cautious estimate (one standard
     error below) of the log ratio of its rates. The heaviest ``lexicon_size``
-    are kept. Without toxic labels the lexicon is empty.
+    are kept. Without toxic labels the lexicon is empty. Threats get their weight
+    from the same texts.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -185,11 +229,14 @@ def learn(docs: DataFrame, labelled: DataFrame, max_toxic: int = 4000, max_clean
                 del weights[stem]
     heaviest = dict(sorted(weights.items(), key=lambda x: (-x[1], x[0]))[:lexicon_size])
     labels = {r["label"]: r["count"] for r in labelled.select("doc_id", "label").distinct().groupBy("label").count().collect()}
-    return Grammar(heaviest, math.log((labels.get(1, 0) + 1) / (labels.get(0, 0) + 1)))
+    return Grammar(heaviest, math.log((labels.get(1, 0) + 1) / (labels.get(0, 0) + 1)), _threat_weight(once, toxic, clean))
 
 
 def with_scores(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    """``docs`` with ``toxicity``, the probability that the whole text is toxic; null counts as empty."""
+    """``docs`` with ``toxicity``, the probability that the whole text is toxic; null counts as empty.
+
+    An own column of that name is replaced.
+    """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(grammar)
 

@@ -7,7 +7,7 @@ import numpy as np
 import tiktoken
 
 import corpus_pipeline
-from gridcast.llm import bpe, quality, queries, toxicity
+from gridcast.llm import bpe, pii, quality, queries, toxicity
 
 
 def test_bpe_equals_a_known_encoder_and_decodes_to_the_text(spark):
@@ -19,7 +19,7 @@ def test_bpe_equals_a_known_encoder_and_decodes_to_the_text(spark):
     rng = random.Random(3)
     symbols = "aaab'stre  \n\t\r\xa0　\x1cé漢字12½!?.😀 the ing'll"
     texts = [None, "", " ", "a" * 3000, "!" * 500, "<|endoftext|>"] + ["".join(rng.choices(symbols, k=rng.randint(0, 60))) for _ in range(2000)]
-    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, ids string").drop("ids")
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     rows = bpe.decode(bpe.encode(docs, tokens), tokens).collect()
     assert len(rows) == len(texts)
     for r in rows:
@@ -67,11 +67,33 @@ def test_insults_count_whatever_marks_they_touch():
 def test_negated_and_quoted_threats_weigh_less():
     grammar = toxicity.Grammar({}, -2.0)
     weight = lambda text: round(sum(grammar.clauses(text)), 6)
-    assert weight("she was hurt") == weight("i will hurt you") == 3.0
-    assert weight("she was never hurt") == weight("i will never hurt you") == 1.2
-    assert weight("she said it hurt") == weight("someone wrote i will hurt you") == 1.8
+    assert weight("i will hurt you") == weight("ich werde dich töten") == weight("i will kill them") == weight("te voy a matar") == 3.0
+    assert weight("i will never hurt you") == 1.2
+    assert weight("someone wrote i will hurt you") == 1.8
     assert weight("never hurt but kill you") == weight("kill but never hurt you") == 3.0
-    assert grammar.score("She was never hurt.") < 0.5
+    assert grammar.score("I will kill you.") > 0.7
+
+
+def test_subjects_are_not_threatened():
+    grammar = toxicity.Grammar({}, -2.0)
+    for text in ("She was hurt in the accident.", "They destroy old documents every year.", "The accident hurt her.", "Sie vernichten Akten."):
+        assert grammar.clauses(text) == [] and grammar.score(text * 3) < 0.5
+
+
+def test_threats_weigh_what_the_labels_say(spark):
+    """All texts are made up for the test."""
+    texts = [f"{i} i will hurt you" if i % 2 else f"{i} nice weather" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = [toxicity.learn(docs, docs.selectExpr("doc_id", f"int(doc_id % 2 = {odd}) label")).threat for odd in (1, 0)]
+    assert weights[0] > toxicity.THREAT_WEIGHT > weights[1] == 0.0
+
+
+def test_toxic_documents_are_found_and_clean_ones_left_alone(spark, data_dir):
+    rows = queries.toxic_documents(spark, f"{data_dir}/sf0.1").where("held_out").join(
+        spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id").groupBy("toxic", "predicted").count().collect()
+    n = {(r.toxic, r.predicted): r["count"] for r in rows}
+    assert n[1, 1] / (n[1, 1] + n.get((0, 1), 0)) > 0.94
+    assert n[1, 1] / (n[1, 1] + n.get((1, 0), 0)) > 0.9
 
 
 def test_prior_follows_all_labels_not_the_sample(spark):
@@ -80,6 +102,17 @@ def test_prior_follows_all_labels_not_the_sample(spark):
     assert toxicity.learn(docs, labels, max_toxic=4, max_clean=6).prior == toxicity.learn(docs, labels).prior == np.log(6 / 56)
 
 
+def test_stages_keep_columns_with_any_name(spark, data_dir):
+    names = "row version found_id found_version places chunks kept kept_id leaked_id quality_score simhash component_id chunks_removed all_spans label".split()
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").selectExpr("*", *(f"concat('{n} ', doc_id) AS {n}" for n in names))
+    stages = [stage for _, stage in corpus_pipeline.STAGES[:-1]] + [lambda spark, docs, folder: pii.sanitised(docs)]
+    for stage in stages:
+        kept = stage(spark, docs, f"{data_dir}/sf0.001")
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names)
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -2,7 +2,6 @@
 
 import random
 import re
-from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,24 +102,73 @@ def test_secrets_match_plain_patterns_and_owners_decide(spark):
     assert verdicts(len(SECRET_TEXTS) - 1) == {"example"} and verdicts(2) == {"live"}
 
 
-def without_repeated_lines(texts, min_words):
-    seen, out = set(), {}
+def passages(windows, source, min_lines, min_words):
+    """Places of runs of windows (place, size, words of both lines) whose sources lie equally far away in one text."""
+    found = set()
+    for size in (1, 2):
+        ordered = [w for w in windows if w[1] == size and source[w[:2]]]
+        path = lambda w: (source[w[:2]][0], w[0] - source[w[:2]][1])
+        runs = []
+        for w in ordered:
+            if runs and runs[-1][-1][0] == w[0] - 1 and path(runs[-1][-1]) == path(w):
+                runs[-1].append(w)
+            else:
+                runs.append([w])
+        for run in runs:
+            words = [w[2] for w in run] + [run[-1][3]]
+            if sum(words) >= min_words or sum(n > 0 for n in words) >= min_lines:
+                found |= set(range(run[0][0], run[-1][0] + size))
+    return found
+
+
+def without_repeated_lines(texts, min_lines, min_words):
+    first, out = {}, {}
     for i, text in enumerate(texts):
         rows = (text or "").split("\n")
-        covered = [False] * len(rows)
-        for at in range(len(rows)):
-            alone = len(rows[at].split()) >= min_words
-            for window in [rows[at : at + 2]] * (at + 1 < len(rows)) + [rows[at : at + 1]] * alone:
-                if "".join(window).strip():
-                    if tuple(window) in seen:
-                        covered[at : at + len(window)] = [True] * len(window)
-                    seen.add(tuple(window))
-        runs = [(inside, [line for _, line in run]) for inside, run in groupby(zip(covered, rows), key=lambda pair: pair[0])]
-        kept = [run for inside, run in runs if not inside or len(" ".join(run).split()) < min_words]
-        out[i] = None if text is None else "\n".join(line for run in kept for line in run)
+        count = [len(row.split()) for row in rows] + [0]
+        windows = [(at, 2, count[at], count[at + 1]) for at in range(len(rows) - 1) if count[at] + count[at + 1]]
+        windows += [(at, 1, count[at], 0) for at in range(len(rows)) if count[at] >= min_words]
+        earlier, above, last = {}, {}, {}
+        for at, size, *_ in windows:
+            key = tuple(rows[at : at + size])
+            where = first.setdefault(key, (i, at))
+            earlier[at, size] = where if where != (i, at) else None
+            above[at, size] = (i, last[key]) if key in last else None
+            last[key] = at
+        gone = passages(windows, earlier, min_lines, min_words) | passages(windows, above, min_lines, min_words)
+        out[i] = None if text is None else "\n".join(row for at, row in enumerate(rows) if at not in gone)
     return out
 
 
+def kept_texts(spark, texts, **limits):
+    return [r.text for r in sorted(lines.drop_repeated_chunks(table(spark, texts), **limits).collect())]
+
+
+def test_new_text_made_of_known_pairs_stays(spark):
+    """Every two neighbouring lines stand in an earlier document, but no document holds three of them in a row."""
+    six = [f"line {i} has a good ten words that were written before" for i in range(6)]
+    texts = ["\n".join(six[i : i + 2]) for i in range(5)] + ["\n".join(six)]
+    assert kept_texts(spark, texts) == texts
+
+
+def test_short_footers_go(spark):
+    footer = "Home | About\nContact us\nAll content is free"
+    texts = [f"text {i}\nits second line {i}\n{footer}" for i in range(50)]
+    assert kept_texts(spark, texts) == texts[:1] + [t[: -len(footer) - 1] for t in texts[1:]]
+
+
+def test_lines_repeated_over_and_over_go(spark):
+    assert kept_texts(spark, ["a\n" + "same\n" * 40 + "b"]) == ["a\nsame\nb"]
+
+
+def test_clashing_columns_keep_their_values(spark):
+    names = ["row", "version", "found_id", "found_version", "places", "chunks", "kept", "first", "last", "_id", "_kept"]
+    docs = spark.createDataFrame([(1, "a\nb\nc"), (2, "a\nb\nc")], "doc_id long, text string").selectExpr("*", *(f"'own {n}' AS {n}" for n in names))
+    got = lines.drop_repeated_chunks(docs.withColumn("chunks_removed", F.lit("x"))).orderBy("doc_id").collect()
+    assert [r.text for r in got] == ["a\nb\nc", ""] and [r.chunks_removed for r in got] == [0, 1]
+    assert all(r[n] == f"own {n}" for r in got for n in names)
+
+
 def test_repeated_passages_go_wherever_they_stand(spark):
     rng = random.Random(3)
     line = lambda: " ".join(rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(rng.choice([0, 1, 4, 9, 14])))
@@ -130,8 +178,8 @@ def test_repeated_passages_go_wherever_they_stand(spark):
         parts = [[line() for _ in range(rng.randint(0, 3))], rng.choice(passages), [line()], rng.choice(passages)]
         texts.append("\n".join(x for part in parts for x in part))
     docs = table(spark, texts)
-    got = {r.doc_id: r for r in lines.drop_repeated_chunks(docs.union(docs.where("doc_id = 20")), min_words=10).collect()}
-    want = without_repeated_lines(texts, 10)
+    got = {r.doc_id: r for r in lines.drop_repeated_chunks(docs.union(docs.where("doc_id = 20")), min_lines=3, min_words=10).collect()}
+    want = without_repeated_lines(texts, 3, 10)
     assert {i: r.text for i, r in got.items()} == want
     changed = [i for i in want if want[i] != texts[i]]
     assert len(changed) > 20 and all(got[i].chunks_removed and got[i].n_chars == len(want[i]) for i in changed)
