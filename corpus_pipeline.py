@@ -16,12 +16,12 @@ from gridcast.llm import decontaminate, lines, quality, queries, simhash
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.fit_documents(docs, queries.training_labels(spark, sf_dir, "quality"))
-    return quality.with_scores(docs, model).where("quality_score >= 0.5").select(docs.columns)
+    return quality.drop_rejected(docs, model)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut multi-line passages that stand in an earlier document; every document stays."""
-    return lines.drop_repeated_chunks(docs).select(docs.columns)
+    return lines.drop_repeated_chunks(docs, count=None)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
