@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import fourier_terms
 from gridcast.functions.time import add_hours
+from gridcast.operators.blocks import over_blocks, with_positions
 
 N_LAGS = 72
 N_FEATURES = 1 + 4 + N_LAGS
@@ -36,23 +37,28 @@ def seasonal_columns(time: str, whole: Window) -> dict[str, Column]:
 
 def feature_matrix(series: DataFrame, keys: list[str] = SERIES_KEYS, time: str = "time",
                    value: str = "value", holdout_fraction: float = 0.2,
-                   n_lags: int = N_LAGS) -> DataFrame:
+                   n_lags: int = N_LAGS, block_hours: int | None = None) -> DataFrame:
     """Rows with role ('warmup', 'fit', 'holdout'), value and the features array.
 
     Also keeps trend, n_rows, week_period and day_period for scoring and
     forecasting. The last floor(f * n) rows of a series are the holdout.
+
+    With ``block_hours``, a series is worked on in blocks of so many hours
+    instead of in one task; it must then have a row for every hour.
     """
-    w = Window.partitionBy(*keys).orderBy(time)
-    whole = Window.partitionBy(*keys)
     week, day = F.weekofyear(time), F.dayofmonth(time)
-    df = series.select(
-        *keys, time, value,
-        trend(w).alias("trend"),
-        F.count(F.lit(1)).over(whole).alias("n_rows"),
-        F.max(week).over(whole).alias("week_period"),
-        F.max(day).over(whole).alias("day_period"),
-        lag_array(value, w, n_lags).alias("_lags"),
-    )
+    if block_hours:
+        df = _placed_in_blocks(series.select(*keys, time, value), keys, time, value, n_lags, block_hours)
+    else:
+        w, whole = Window.partitionBy(*keys).orderBy(time), Window.partitionBy(*keys)
+        df = series.select(
+            *keys, time, value,
+            trend(w).alias("trend"),
+            F.count(F.lit(1)).over(whole).alias("n_rows"),
+            F.max(week).over(whole).alias("week_period"),
+            F.max(day).over(whole).alias("day_period"),
+            lag_array(value, w, n_lags).alias("_lags"),
+        )
     terms = fourier_terms(week, F.col("week_period"), day, F.col("day_period"))
     features = F.concat(F.array(F.col("trend").cast("double"), *terms), F.col("_lags"))
     n_hold = F.floor(F.col("n_rows") * F.lit(holdout_fraction))
@@ -68,6 +74,18 @@ def feature_matrix(series: DataFrame, keys: list[str] = SERIES_KEYS, time: str =
     )
 
 
+def _placed_in_blocks(series: DataFrame, keys: list[str], time: str, value: str, n_lags: int, hours: int) -> DataFrame:
+    """Position, lags and the figures of the whole series, without gathering one."""
+    totals = series.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max(F.weekofyear(time)).alias("week_period"), F.max(F.dayofmonth(time)).alias("day_period"))
+
+    def lagged(rows: DataFrame, by: list[str]) -> DataFrame:
+        return rows.withColumn("_lags", lag_array(value, Window.partitionBy(*by).orderBy(time), n_lags))
+
+    placed = with_positions(series, keys, time, hours, "trend")
+    return over_blocks(placed, keys, time, hours, n_lags, lagged).join(totals, keys)
+
+
 def scaling(fit_rows: DataFrame, keys: list[str] = SERIES_KEYS, n_features: int = N_FEATURES) -> DataFrame:
     """Per series: x_min and x_range (max - min, 0 replaced by 1) of each input over the fit rows."""
     x = F.col("features")

@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.operators.blocks import present_neighbours
 
-def interpolate_linear(df: DataFrame, keys: list[str], time: str, value: str) -> DataFrame:
+
+def interpolate_linear(df: DataFrame, keys: list[str], time: str, value: str, block_hours: int | None = None) -> DataFrame:
     """Fill nulls on the straight line between the nearest present values, by time.
 
     Nulls before the first or after the last present value take that value; a
     series with no value stays null; present values never change. Both
     neighbours come from running frames (one ascending, one descending), which
-    stay linear in the series length.
+    stay linear in the series length. With ``block_hours``, a series is worked on
+    in blocks of so many hours instead of in one task.
     """
     up = Window.partitionBy(*keys).orderBy(F.col(time).asc()).rowsBetween(Window.unboundedPreceding, 0)
     down = Window.partitionBy(*keys).orderBy(F.col(time).desc()).rowsBetween(Window.unboundedPreceding, 0)
     v = F.col(value)
     t = F.unix_micros(F.col(time)).cast("double")
     present_t = F.when(v.isNotNull(), t)
-    out = (
+    out = present_neighbours(df, keys, time, value, block_hours) if block_hours else (
         df.withColumn("_pv", F.last(v, ignorenulls=True).over(up))
         .withColumn("_pt", F.last(present_t, ignorenulls=True).over(up))
         .withColumn("_nv", F.last(v, ignorenulls=True).over(down))
