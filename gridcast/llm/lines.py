@@ -42,23 +42,24 @@ def ambiguous_hashes(docs: DataFrame) -> DataFrame:
     return texts.distinct().groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
 
 
-def _copies(windows: DataFrame, source: Column, min_lines: int, min_words: int) -> DataFrame:
-    """First and last ``place`` of all runs of windows that stand in the same order, without a gap, in one earlier text.
+def _copies(windows: DataFrame, source: list[Column], min_lines: int, min_words: int) -> DataFrame:
+    """``first`` and ``last`` place of all runs of windows that stand in the same order, without a gap, in one earlier text.
 
-    ``source`` is the earlier place of each window. The windows of a copied
-    passage are all equally far from it, so a run breaks where the text is new
-    or goes on like another one.
+    ``source`` is the doc_id, version and place of each window there; without a
+    place there is none. The windows of a copied passage are all equally far
+    from it, so a run breaks where the text is new or goes on like another one.
     """
     text = ["doc_id", "version"]
-    path = [*text, "size", "source.doc_id", "source.version", "distance"]
-    placed = windows.withColumn("source", source).where("source IS NOT NULL").withColumn("distance", F.col("place") - F.col("source.place"))
-    order = Window.partitionBy(*path).orderBy("place")
-    runs = placed.withColumn("run", F.col("place") - F.row_number().over(order))
-    last = F.max(F.struct("place", "words_b", (F.col("words_b") > 0).cast("int").alias("filled")))
-    passages = runs.groupBy(*text, "size", F.col("source.doc_id").alias("from"), F.col("source.version").alias("from_version"), "distance", "run").agg(
-        F.min("place").alias("first"), last.alias("last"), F.sum("words_a").alias("words"), F.sum((F.col("words_a") > 0).cast("int")).alias("filled"))
-    long = (F.col("words") + F.col("last.words_b") >= min_words) | (F.col("filled") + F.col("last.filled") >= min_lines)
-    return passages.where(long).select(*text, "first", (F.col("last.place") + F.col("size") - 1).alias("last"))
+    path = [*text, "size", "source_id", "source_version", "distance"]
+    placed = windows.select(
+        *text, "size", "place", "words_a", "words_b", source[0].alias("source_id"), source[1].alias("source_version"),
+        (F.col("place") - source[2]).alias("distance")).where("distance IS NOT NULL")
+    runs = placed.withColumn("run", F.col("place") - F.row_number().over(Window.partitionBy(*path).orderBy("place")))
+    passages = runs.groupBy(*path, "run").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.sum("words_a").alias("words"),
+        F.count(F.when(F.col("words_a") > 0, 1)).alias("filled"), F.max_by("words_b", "place").alias("end"))
+    long = (F.col("words") + F.col("end") >= min_words) | (F.col("filled") + (F.col("end") > 0).cast("int") >= min_lines)
+    return passages.where(long).select(*text, "first", (F.col("last") + F.col("size") - 1).alias("last"))
 
 
 def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -71,19 +72,20 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
     is taken for new.
     """
     windows = materialize(rolling_hashes(docs, min_words), "line-windows")
-    place = F.struct("doc_id", "version", "place")
+    place_columns = ["doc_id", "version", "place"]
+    place = F.struct(*place_columns)
     window = ["a", "b", "size"]
     firsts = windows.groupBy(*window).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    known = windows.join(firsts, window)
+    known = windows.join(firsts, window).withColumns({f"first_{c}": F.col(f"first.{c}") for c in place_columns}).drop("first")
     ambiguous = materialize(ambiguous_hashes(docs), "ambiguous-hashes")
     for name in ("a", "b"):
         known = known.join(ambiguous.withColumnRenamed("hash", name), name, "left_anti")
     # Repeated rows are one document.
     known = known.repartition("doc_id", "version").dropDuplicates(["doc_id", "version", "place", "size"])
-    same = Window.partitionBy("doc_id", "version", *window).orderBy("place")
-    above = F.lag(place).over(same)
-    copies = _copies(known, F.when(~place.eqNullSafe(F.col("first")), F.col("first")), min_lines, min_words).unionByName(
-        _copies(known.withColumn("above", above), F.col("above"), min_lines, min_words))
+    new = F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("version") == F.col("first_version")) & (F.col("place") == F.col("first_place"))
+    above = F.lag("place").over(Window.partitionBy("doc_id", "version", *window).orderBy("place"))
+    copies = _copies(known, [F.col("first_doc_id"), F.col("first_version"), F.when(~new, F.col("first_place"))], min_lines, min_words).unionByName(
+        _copies(known.withColumn("above", above), [F.col("doc_id"), F.col("version"), F.col("above")], min_lines, min_words))
     covered = copies.select("doc_id", "version", F.explode(F.sequence("first", "last")).alias("place"))
     return covered.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
