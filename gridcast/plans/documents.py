@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.config import prepare_session, run_folder
+from gridcast.config import materialize, prepare_session, run_folder
 from gridcast.energy import DOC_GENERATION, DOC_LOAD, LOAD_TYPE
 from gridcast.functions.time import REQUEST_TIME_PATTERN, add_hours, ceil_hour, hours_between
 from gridcast.operators.intervals import subtract_intervals
@@ -35,7 +35,11 @@ def xml_generation_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def xml_load_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """One reading per Point of every load document, area from the outbound zone."""
+    """One reading per Point of every load document, area from the outbound zone.
+
+    A series that lacks a required field still gives its readings here;
+    ``document_series_validation`` sorts such series out.
+    """
     docs = _docs(spark, folder).where(F.col("doc_type") == DOC_LOAD)
     r = xml.load_readings(_points(docs))
     return r.select(
@@ -133,3 +137,29 @@ def missing_data_requests(spark: SparkSession, folder: str) -> DataFrame:
         F.date_format("start", REQUEST_TIME_PATTERN).alias("missing_start"), F.date_format("end", REQUEST_TIME_PATTERN).alias("missing_end"),
         hours_between("start", "end").alias("n_hours"),
     )
+
+
+def validated_series(docs: DataFrame, folder: str) -> DataFrame:
+    """Sort the series of the latest fetches into ``folder``; returns one row per series.
+
+    Readings of usable series go to ``validated``; series that would fail the
+    roll-up, vanish from it or count as 0 go to ``quarantine`` with their reason.
+    Bodies are parsed once.
+    """
+    spark = docs.sparkSession
+    parsed = xml.parse_bodies(xml.spread(xml.latest_fetches(docs), scan=docs)).where("series IS NOT NULL")
+    checked = materialize(parsed.withColumn("checks", xml.checked_series(F.col("doc_type"), F.col("series"))), "checked-series")
+    passing = F.filter("series", lambda one, i: F.get("checks", i)["reason"].isNull())
+    points = xml.document_points(checked.withColumn("series", passing).drop("checks"))
+    kinds = [xml.generation_readings(points), xml.load_readings(points)]
+    columns = [*_POINT_KEYS, "country_code", "start_time", "end_time", "area_id", "unit_name", "psr_type", "quantity"]
+    kinds[0].select(*columns).unionByName(kinds[1].select(*columns)).write.mode("overwrite").parquet(f"{folder}/validated")
+    report = checked.select("doc_id", F.posexplode("checks").alias("place", "check")).select(
+        "doc_id", (F.col("place") + 1).alias("series_no"), "check.reason", "check.n_points", "check.n_unreadable")
+    report.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return report
+
+
+def document_series_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every series of the latest market documents before the roll-up, and quarantine the unusable ones."""
+    return validated_series(_docs(spark, folder), run_folder(spark, "series-validation"))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from gridcast.config import materialize, prepare_session, run_folder
 from gridcast.functions.time import minutes_between, try_parse_landed_time
 from gridcast.operators.lookup import bounded_broadcast
+from gridcast.operators.features import feature_matrix
+from gridcast.plans import clean as C
+from gridcast.plans import forecast as FC
+from gridcast.plans.documents import documents_to_master
 from gridcast.plans.jobs import materialized_master
 from gridcast.sources import tables
 
@@ -119,3 +123,43 @@ def coverage(master: DataFrame) -> DataFrame:
 def series_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of every hourly master series."""
     return coverage(materialized_master(spark, folder))
+
+
+def master_differences(documents: DataFrame, landed: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Hours that only one of two master tables has, or whose quantities differ by more than ``tolerance``."""
+    hour = ["country_id", "psr_type", "time"]
+    sides = [table.select(*hour, F.col("quantity").alias(name)) for table, name in ((documents, "document_quantity"), (landed, "landed_quantity"))]
+    both = sides[0].join(sides[1], hour, "full").withColumn("difference", F.col("document_quantity") - F.col("landed_quantity"))
+    return both.where(F.col("difference").isNull() | (F.abs("difference") > tolerance))
+
+
+def document_vs_landed_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours where the master table from market documents and that from landed files disagree."""
+    return master_differences(documents_to_master(spark, folder), materialized_master(spark, folder))
+
+
+def winner_accuracy(predicted: DataFrame, observed: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per country: hours it won, hours it was predicted to win, and hours where both hold.
+
+    ``predicted`` and ``observed`` have ``time`` and ``target``; hours that were not
+    predicted don't count. ``precision`` and ``recall`` are null where nothing was
+    predicted or won.
+    """
+    pairs = predicted.select("time", F.col("target").alias("predicted")).join(observed.select("time", F.col("target").alias("observed")), "time", "left")
+    right = (F.col("predicted") == F.col("observed")).cast("int")
+    each = pairs.select(F.inline(F.array(
+        F.struct(F.col("observed").alias("country_id"), F.lit(1).alias("o"), F.lit(0).alias("p"), F.lit(0).alias("r")),
+        F.struct(F.col("predicted").alias("country_id"), F.lit(0).alias("o"), F.lit(1).alias("p"), right.alias("r")))))
+    none = countries.select("country_id", F.lit(0).alias("o"), F.lit(0).alias("p"), F.lit(0).alias("r"))
+    hours = each.where("country_id IS NOT NULL").unionByName(none).groupBy("country_id").agg(
+        F.sum("o").alias("hours_observed"), F.sum("p").alias("hours_predicted"), F.sum("r").alias("hours_right"))
+    return hours.select(
+        "*", F.try_divide("hours_right", "hours_predicted").alias("precision"), F.try_divide("hours_right", "hours_observed").alias("recall"))
+
+
+def predicted_winner_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the predicted winner of a holdout hour is the observed one, per country."""
+    clean = materialize(C.clean_from_master(materialized_master(spark, folder)), "clean")
+    features = materialize(feature_matrix(FC.series_long(clean)), "features")
+    predicted = FC.predicted_winner(FC.backtest(features, FC.fit_models(features)))
+    return winner_accuracy(predicted, C.observed_winner(clean), clean.select("country_id").distinct())

@@ -167,3 +167,41 @@ def load_readings(points: DataFrame) -> DataFrame:
         .withColumn("psr_type", F.lit(LOAD_TYPE))
         .withColumn("area_id", F.col("out_area"))
     )
+
+
+def _filled(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\S"), F.lit(False))
+
+
+#: Fields that a load series must have.
+LOAD_FIELDS = ["mRID", "businessType", "objectAggregation", "outBiddingZone_Domain.mRID", "quantity_Measure_Unit.name", "curveType"]
+
+
+def checked_series(doc_type: Column, series: Column) -> Column:
+    """For each TimeSeries of a parsed document: ``reason`` (null if it can be used), ``n_points`` and ``n_unreadable``.
+
+    Reasons, of which the first that applies counts: missing_field, no_type,
+    no_period, bad_resolution, unreadable. An empty element counts as absent.
+    """
+    def readable(quantity: Column) -> Column:
+        number = quantity.try_cast("double")
+        return quantity.rlike(r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$") & (F.abs(number) < float("inf"))
+
+    def check(one: Column) -> Column:
+        periods = F.coalesce(one.getField("Period"), F.array().cast(T.ArrayType(PERIOD)))
+        points = F.flatten(F.transform(periods, lambda p: F.coalesce(p["Point"], F.array().cast(T.ArrayType(POINT)))))
+        unreadable = F.size(F.filter(points, lambda p: ~F.coalesce(readable(p["quantity"]), F.lit(False))))
+        absent = ~_filled(one.getField(LOAD_FIELDS[0]))
+        for field in LOAD_FIELDS[1:]:
+            absent |= ~_filled(one.getField(field))
+        whole_minutes = r"^\s*PT0*[1-9][0-9]*M\s*$"
+        reason = (
+            F.when((doc_type == DOC_LOAD) & absent, "missing_field")
+            .when((doc_type == DOC_GENERATION) & ~_filled(one.getField("MktPSRType")["psrType"]), "no_type")
+            .when(F.size(periods) == 0, "no_period")
+            .when(F.exists(periods, lambda p: ~F.coalesce(p["resolution"].rlike(whole_minutes), F.lit(False))), "bad_resolution")
+            .when(unreadable > 0, "unreadable")
+        )
+        return F.struct(reason.alias("reason"), F.size(points).cast("long").alias("n_points"), unreadable.cast("long").alias("n_unreadable"))
+
+    return F.transform(series, check)

@@ -7,7 +7,10 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 import pytest
 
-from gridcast.plans.documents import documents_to_master, fetch_audit, xml_generation_scan, xml_load_scan
+from pyspark.sql import functions as F
+
+from gridcast.plans.documents import (document_series_validation, documents_to_master, fetch_audit, validated_series,
+                                      xml_generation_scan, xml_load_scan)
 from gridcast.plans.master import document_master
 from gridcast.sources import tables
 from tests.helpers import assert_same_rows, to_pandas
@@ -213,3 +216,35 @@ def test_point_interval_sink_and_audit_match_brute_force(spark, data_dir):
         n_docs=("error", "size"), n_errors=("error", "sum"), n_superseded=("superseded", "sum"),
         n_series=("ns", "sum"), n_periods=("np", "sum"), n_points=("npt", "sum"), last_fetched_at=("fetched_at", "max"))
     assert_same_rows(to_pandas(document_fetch_audit(spark, folder)), b, ["country_code", "doc_type"])
+
+
+def test_unusable_series_are_quarantined_with_the_first_reason(spark, scratch):
+    good = [("2022-01-01T00:00Z", "PT60M", ["1", " 2.5 "])]
+    load = series("L", good, psr=None, in_area=None, out_area="AREA-OUT")
+    cases = [  # all documents are made up for the test
+        ("A65", load, None, 2, 0),
+        ("A65", load.replace("<curveType>A01</curveType>", "<curveType> </curveType>"), "missing_field", 2, 0),
+        ("A65", series("L", [], psr=None, in_area=None), "missing_field", 0, 0),
+        ("A75", series("G", good), None, 2, 0),
+        ("A75", series("G", [], psr=None), "no_type", 0, 0),
+        ("A75", series("G", []), "no_period", 0, 0),
+        ("A75", series("G", good + [("2022-01-01T05:00Z", "P1D", ["x"])]), "bad_resolution", 3, 1),
+        ("A75", series("G", [("2022-01-01T05:00Z", "PT0M", ["1"])]), "bad_resolution", 1, 0),
+        ("A75", series("G", [("2022-01-01T05:00Z", "PT15M", ["1", "n/a", "", "NaN", "1e999", "-3"])]), "unreadable", 6, 4),
+    ]
+    rows = [(i, kind, f"{i:012d}", body(load + text if kind == "A65" else text)) for i, (kind, text, *_) in enumerate(cases)] + [(99, "A75", "x", ACK)]
+    docs = docs_frame(spark, [(i, kind, text) for i, kind, _, text in rows]).withColumn("period_start", F.col("doc_id").cast("string"))
+    got = {(r.doc_id, r.series_no): (r.reason, r.n_points, r.n_unreadable) for r in validated_series(docs, scratch).collect()}
+    want = {(i, 1 + (kind == "A65")): tuple(rest) for i, (kind, _, *rest) in enumerate(cases)}
+    assert got == want | {(i, 1): (None, 2, 0) for i in range(3)}
+    kept = spark.read.parquet(f"{scratch}/validated").groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in kept} == {0: 4, 1: 2, 2: 2, 3: 2}
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == sum(c[2] is not None for c in cases)
+
+
+def test_every_real_series_is_checked_once(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    report = document_series_validation(spark, folder).toPandas()
+    audit = fetch_audit(tables.read_market_documents(spark, folder)).toPandas()
+    assert len(report) == audit.n_series.sum() and report.n_points.sum() == audit.n_points.sum()
+    assert not report.duplicated(["doc_id", "series_no"]).any()
