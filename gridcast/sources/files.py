@@ -23,8 +23,8 @@ DEFAULT_DENY_LIST = ["test.csv", "master_gen.csv", "master_load.csv"]
 
 
 def _series_name(path: Column) -> Column:
-    """Landed file name of a row: the file itself, or the dataset folder holding part files."""
-    folder = F.regexp_extract(path, r"([^/]+)/part-[^/]*$", 1)
+    """Landed file name of a row: the file itself, or the dataset folder (``name`` or ``column=name``) holding part files."""
+    folder = F.regexp_extract(path, r"([^/=]+)/part-[^/]*$", 1)
     return F.when(folder != "", folder).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
 
 
