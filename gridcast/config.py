@@ -6,9 +6,11 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -91,6 +93,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def counted_write(df: DataFrame, write: Callable[[DataFrame], object], **conditions: Column) -> dict[str, int]:
+    """Let ``write`` store ``df``, and count the rows that meet each condition while it does.
+
+    No row is read a second time. ``write`` may change columns but not shuffle the
+    rows: tasks of the writing step count once each, also if executors are lost,
+    while those of an earlier step could run and count twice.
+    """
+    seen = Observation()
+    write(df.observe(seen, *(F.count_if(c).alias(name) for name, c in conditions.items())))
+    return {name: seen.get.get(name, 0) for name in conditions}
+
+
 def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """A Parquet table that a job may not have written yet: None without its folder, empty without rows.
 

@@ -58,13 +58,27 @@ def _first_of(columns: list[str]) -> Column:
     return F.min_by(F.struct(*columns), "_order").alias("_first")
 
 
-def master_rows(readings: DataFrame, countries: DataFrame, order: str = "point_id") -> DataFrame:
+def hours_with_first(readings: DataFrame, order: str, within: list[str]) -> DataFrame:
+    """Per country code, type and hour: the quantities' sum, and area and unit of the first reading.
+
+    Readings are in the order of the ``within`` columns, then of the number
+    ``order``. Single readings are reduced by hashing, to one row per area, unit,
+    hour and ``within``; only those rows are compared by all columns.
+    """
+    hour, area = ["country_code", "psr_type", "time"], ["area_id", "unit_name"]
+    areas = readings.groupBy(*hour, *area, *within).agg(F.min(order).alias("_order"), F.sum("quantity").alias("quantity"))
+    if within:
+        areas = areas.withColumn("_order", F.struct(*within, "_order"))
+    return areas.groupBy(*hour).agg(_first_of(area), F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"))
+
+
+def master_rows(readings: DataFrame, countries: DataFrame, order: str = "point_id", within: list[str] = []) -> DataFrame:
     """Landed readings (generation and normalized load) to hourly master rows.
 
     A row's country comes from its file name, its hour is the end time rounded
     up to a whole hour. Per (country_id, psr_type, time): quantity is the sum
     (nulls skipped, 0 when all null), area_id and unit_name come from the row
-    that is first in ``order``. The aggregate runs on the file's country code;
+    that is first by ``within`` and ``order``. The aggregate runs on the file's country code;
     the small result is then joined to the countries table.
     """
     r = readings.select(
@@ -72,14 +86,12 @@ def master_rows(readings: DataFrame, countries: DataFrame, order: str = "point_i
         "psr_type",
         ceil_hour(parse_landed_time("end_time")).alias("time"),
         order,
+        *within,
         "area_id",
         "unit_name",
         "quantity",
     )
-    hour, area = ["country_code", "psr_type", "time"], ["area_id", "unit_name"]
-    areas = r.groupBy(*hour, *area).agg(F.min(order).alias("_order"), F.sum("quantity").alias("quantity"))
-    hourly = areas.groupBy(*hour).agg(_first_of(area), F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"))
-    return with_country(hourly, countries).select(
+    return with_country(hours_with_first(r, order, within), countries).select(
         "country_id", "psr_type", "time",
         F.col("_first.area_id").alias("area_id"),
         F.col("_first.unit_name").alias("unit_name"),

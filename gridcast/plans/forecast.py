@@ -29,13 +29,16 @@ from gridcast.operators.reshape import unpivot_columns
 ALPHA = 1.0
 MODEL_COLUMNS = [f.name for f in schemas.MODELS.fields]
 
-_PARTIAL_SCHEMA = (
-    "country_id int, series string, n long, mean array<double>, m2 array<double>, "
-    "lo array<double>, hi array<double>"
+#: Moments per task, series and role; ``last`` holds the inputs of the row that ends a series.
+MOMENTS_SCHEMA = (
+    "country_id int, series string, role string, week_period int, day_period int, n long, mean array<double>, "
+    "m2 array<double>, lo array<double>, hi array<double>, "
+    "last struct<seconds: long, trend: long, value: double, features: array<double>>"
 )
-_SOLUTION_SCHEMA = (
+_MOMENTS_COLUMNS = [*SERIES_KEYS, "role", "week_period", "day_period", "n", "mean", "m2", "lo", "hi", "last"]
+_MODELS_SCHEMA = (
     "country_id int, series string, intercept double, coef array<double>, x_min array<double>, "
-    "x_range array<double>, n_fit long, converged boolean"
+    "x_range array<double>, week_period int, day_period int, n_train long, converged boolean"
 )
 
 
@@ -46,68 +49,78 @@ def series_long(clean: DataFrame, names: list[str] = MODEL_SERIES) -> DataFrame:
     )
 
 
-def _partial_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold a task's rows into per-series moments of z = [features, value]."""
-    acc: dict[tuple, Moments] = {}
+def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold a task's rows into moments of z = [features, value] per series and role."""
+    by, acc, ends = [*SERIES_KEYS, "role", "week_period", "day_period"], {}, []
     for pdf in batches:
-        if pdf.empty:
-            continue
-        for key, g in pdf.groupby(["country_id", "series"], sort=False):
+        for key, g in pdf[pdf["usable"]].groupby(by, sort=False):
             z = np.column_stack([np.vstack(g["features"].to_numpy()).astype(float), g["value"].to_numpy(dtype=float)])
             m = Moments.of(z)
             acc[key] = acc[key].merge(m) if key in acc else m
-    for (country, series), m in acc.items():
-        yield pd.DataFrame({
-            "country_id": [country], "series": [series], "n": [int(m.n)], "mean": [m.mean.tolist()],
-            "m2": [m.m2.ravel().tolist()], "lo": [m.lo.tolist()], "hi": [m.hi.tolist()],
-        })
+        for r in pdf[pdf["ends"]].itertuples():
+            last = {"seconds": r.seconds, "trend": r.trend, "value": r.value, "features": list(r.features)}
+            ends.append({**{k: getattr(r, k) for k in by}, "n": 0, "last": last})
+    rows = ends + [
+        {**dict(zip(by, key)), "n": int(m.n), "mean": m.mean.tolist(), "m2": m.m2.ravel().tolist(), "lo": m.lo.tolist(), "hi": m.hi.tolist()}
+        for key, m in acc.items()
+    ]
+    yield pd.DataFrame([[r.get(c) for c in _MOMENTS_COLUMNS] for r in rows], columns=_MOMENTS_COLUMNS, dtype=object)
+
+
+def series_moments(features: DataFrame, roles: tuple = ("fit", "holdout")) -> DataFrame:
+    """All that fits and next-hour forecasts need of a feature matrix, in one pass over it.
+
+    Each task reduces its rows to moments per series and role. They merge
+    exactly, so stored moments give the models of the fit rows as well as those
+    of all rows. Rows without all lags do not count, whatever their role. One
+    more row per series, with ``n`` 0, holds the inputs of its last row.
+    """
+    ship_library(features.sparkSession)
+    usable, ends = F.col("role").isin(list(roles)) & (F.col("trend") > N_LAGS), F.col("trend") == F.col("n_rows")
+    rows = features.where(usable | ends).select(
+        *SERIES_KEYS, "role", "week_period", "day_period", usable.alias("usable"), ends.alias("ends"),
+        F.unix_seconds("time").alias("seconds"), "trend", "value", "features",
+    )
+    return rows.mapInPandas(_fold, MOMENTS_SCHEMA)
 
 
 def _solver(alpha: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = {"country_id": [pdf["country_id"].iloc[0]], "series": [pdf["series"].iloc[0]]}
-        parts = []
-        for r in pdf.itertuples():
+        model = {c: [pdf[c].iloc[0]] for c in (*SERIES_KEYS, "week_period", "day_period")}
+        total = None
+        for r in pdf[pdf["n"] > 0].itertuples():
             mean = np.asarray(r.mean, dtype=float)
-            q = mean.size
-            parts.append(Moments(int(r.n), mean, np.asarray(r.m2, dtype=float).reshape(q, q),
-                                 np.asarray(r.lo, dtype=float), np.asarray(r.hi, dtype=float)))
-        total = parts[0]
-        for m in parts[1:]:
-            total = total.merge(m)
-        if total.n < 2:
-            _, _, x_min, x_range, _ = fit_scaled_lasso(total, alpha)  # the scaling holds for one row too
-            return pd.DataFrame({**key, "intercept": [None], "coef": [None], "x_min": [x_min.tolist()], "x_range": [x_range.tolist()],
-                                 "n_fit": [int(total.n)], "converged": [False]})
+            part = Moments(int(r.n), mean, np.asarray(r.m2, dtype=float).reshape(mean.size, mean.size),
+                           np.asarray(r.lo, dtype=float), np.asarray(r.hi, dtype=float))
+            total = total.merge(part) if total else part
+        if total is None:
+            return pd.DataFrame({**model, "intercept": [None], "coef": [None], "x_min": [None], "x_range": [None],
+                                 "n_train": [0], "converged": [False]})
         b, w, x_min, x_range, ok = fit_scaled_lasso(total, alpha)
-        return pd.DataFrame({**key, "intercept": [b], "coef": [w.tolist()], "x_min": [x_min.tolist()],
-                             "x_range": [x_range.tolist()], "n_fit": [int(total.n)], "converged": [ok]})
+        fitted = total.n > 1  # the scaling holds for one row too
+        return pd.DataFrame({**model, "intercept": [b if fitted else None], "coef": [w.tolist() if fitted else None],
+                             "x_min": [x_min.tolist()], "x_range": [x_range.tolist()], "n_train": [int(total.n)],
+                             "converged": [ok and fitted]})
 
     return solve
 
 
-def fit_models(features: DataFrame, alpha: float = ALPHA, fit_roles: tuple = ("fit",)) -> DataFrame:
-    """One model row per series of the feature matrix.
+def models_from_moments(moments: DataFrame, alpha: float = ALPHA, roles: tuple = ("fit",)) -> DataFrame:
+    """One model row per series from the moments of the rows in ``roles``.
 
-    Each task reduces its fit rows to per-series moments; Spark shuffles only
-    those by series, and one small lasso per series is solved on inputs
-    min-max scaled over its fit rows. A series with fewer than two fit rows
-    gets null intercept and coef (it is reported, not failed). ``converged`` is
-    false for those and for a fit that stopped before its optimum.
+    Spark shuffles only the moments, and one small lasso per series is solved on
+    inputs min-max scaled over its rows. A series with fewer than two rows gets
+    null intercept and coef (it is reported, not failed). ``converged`` is false
+    for those and for a fit that stopped before its optimum.
     """
-    ship_library(features.sparkSession)
-    fit = features.where(F.col("role").isin(list(fit_roles))).select(*SERIES_KEYS, "features", "value")
-    partials = fit.mapInPandas(_partial_moments, _PARTIAL_SCHEMA)
-    solved = partials.groupBy(*SERIES_KEYS).applyInPandas(_solver(alpha), _SOLUTION_SCHEMA)
-    series = features.groupBy(*SERIES_KEYS).agg(
-        F.first("week_period").alias("week_period"), F.first("day_period").alias("day_period")
-    )
-    models = series.join(solved, SERIES_KEYS, "left")
-    return models.select(
-        *SERIES_KEYS, "intercept", "coef", "x_min", "x_range", "week_period", "day_period",
-        F.coalesce(F.col("n_fit"), F.lit(0)).cast("long").alias("n_train"),
-        F.coalesce("converged", F.lit(False)).alias("converged"),
-    )
+    ship_library(moments.sparkSession)
+    used = moments.where(F.col("role").isin(list(roles)) | (F.col("n") == 0)).drop("role", "last")
+    return used.groupBy(*SERIES_KEYS).applyInPandas(_solver(alpha), _MODELS_SCHEMA)
+
+
+def fit_models(features: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """One model row per series from the fit rows of a feature matrix, which is read once."""
+    return models_from_moments(series_moments(features, ("fit",)), alpha)
 
 
 def score(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -137,13 +150,23 @@ def holdout_rmse(predictions: DataFrame) -> DataFrame:
     )
 
 
+def forecast_from_moments(moments: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Forecast of the hour after each series' data, by models of all its rows.
+
+    The moments of holdout rows are merged to those of the fit rows, so nothing
+    but ``moments`` is read. They should be stored, since they are read twice.
+    """
+    models = models_from_moments(moments, alpha, ("fit", "holdout"))
+    last = moments.where(F.col("last").isNotNull()).select(
+        *SERIES_KEYS, "week_period", "day_period", F.timestamp_seconds("last.seconds").alias("time"),
+        "last.trend", "last.value", "last.features",
+    )
+    return score(next_row_features(last), models).select(*SERIES_KEYS, "time", "predicted")
+
+
 def forecast_next_hour(series: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Refit on all rows (no holdout) and forecast the hour after each series' data."""
-    fm = materialize(feature_matrix(series, holdout_fraction=0.0), "features-all-rows")
-    models = fit_models(fm, alpha)
-    last = fm.where(F.col("trend") == F.col("n_rows"))
-    nxt = next_row_features(last)
-    return score(nxt, models).select(*SERIES_KEYS, "time", "predicted")
+    """Fit on all rows (no holdout) and forecast the hour after each series' data."""
+    return forecast_from_moments(materialize(series_moments(feature_matrix(series)), "series-moments"), alpha)
 
 
 def assemble_predictions(predictions: DataFrame, value: str = "predicted",
@@ -179,6 +202,7 @@ def models_and_backtest(clean: DataFrame, alpha: float = ALPHA) -> tuple[DataFra
 
 
 __all__ = [
-    "N_LAGS", "series_long", "fit_models", "score", "backtest", "holdout_rmse", "forecast_next_hour",
+    "N_LAGS", "series_long", "series_moments", "models_from_moments", "fit_models", "score", "backtest", "holdout_rmse",
+    "forecast_from_moments", "forecast_next_hour",
     "assemble_predictions", "predicted_surplus", "predicted_winner", "models_and_backtest",
 ]

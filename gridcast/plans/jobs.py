@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.config import materialize, prepare_session, run_folder
+from gridcast.config import counted_write, materialize, prepare_session, run_folder
 from gridcast.energy import GREEN10, LOAD_TYPE, MODELLED_COUNTRY_IDS, PSR_TYPES
 from gridcast.functions import time as TM
 from gridcast.functions.calendar import cyclical_columns
@@ -287,21 +287,21 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the master and clean tables."""
-    master = materialized_master(spark, folder)
-    cl, cg = C.clean_load(master), C.clean_generation(master)
-    parts = [
-        ("master_load", master.where(_is_load())),
-        ("master_generation", master.where(~_is_load())),
-        ("clean_load", cl),
-        ("clean_generation", cg),
-        ("clean_table", C.clean_table(cl, cg)),
-    ]
-    out = None
-    for stage, df in parts:
-        c = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(stage).alias("stage"), "n_rows")
-        out = c if out is None else out.unionByName(c)
-    return out
+    """Row counts of the master and clean tables, taken while each table is written."""
+    out = run_folder(spark, "counted")
+    is_load, counts = F.coalesce(_is_load(), F.lit(False)), {}
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = f"{out}/{name}"
+        counts.update(counted_write(df, lambda rows: rows.write.mode("overwrite").parquet(path), **{name: F.lit(True)}))
+        return spark.read.schema(df.schema).parquet(path)
+
+    counts |= counted_write(landed_master(*_landed(spark, folder)), lambda rows: write_master(rows, f"{out}/master"),
+                            master_load=is_load, master_generation=~is_load)
+    master = read_master(spark, f"{out}/master")
+    load, generation = written(C.clean_load(master), "clean_load"), written(C.clean_generation(master), "clean_generation")
+    written(C.clean_table(load, generation), "clean_table")
+    return spark.createDataFrame(list(counts.items()), "stage string, n_rows long")
 
 
 # ----------------------------------------------------------------- reshaping
@@ -511,7 +511,7 @@ def fitted_models(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 def fit_series_models(spark: SparkSession, folder: str) -> DataFrame:
     """One lasso autoregression per country and series, all series in parallel."""
-    return fitted_models(spark, folder)[1].drop("converged")
+    return FC.fit_models(FE.feature_matrix(_series(spark, folder))).drop("converged")
 
 
 def backtest_one_step(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from gridcast import schemas
 from gridcast.energy import LOAD_TYPE
 from gridcast.functions.time import ceil_hour
 from gridcast.operators.lookup import with_country
-from gridcast.operators.rollup import master_rows, normalize_load
+from gridcast.operators.rollup import hours_with_first, master_rows, normalize_load
 from gridcast.sources import documents as xml
 
 MASTER_COLUMNS = [f.name for f in schemas.MASTER.fields]
@@ -31,7 +31,7 @@ def landed_master(gen_points: DataFrame, load_points: DataFrame, countries: Data
 def csv_master(lines: DataFrame, countries: DataFrame) -> DataFrame:
     """Lines of landed CSV files to one hourly master table; load lines take type 'All'."""
     kind = F.when(F.col("kind") == "load", LOAD_TYPE).otherwise(F.col("psr_type"))
-    return master_rows(lines.withColumn("psr_type", kind), countries, order="line")
+    return master_rows(lines.withColumn("psr_type", kind), countries, order="place", within=["file", "split"])
 
 
 def document_hour_readings(points: DataFrame) -> DataFrame:
@@ -52,12 +52,10 @@ def hourly_master_from_readings(readings: DataFrame, countries: DataFrame) -> Da
     First means ordered by document period start, doc_id, then document order
     of series, periods and points.
     """
-    order = F.struct("period_start", "doc_id", "series_index", "period_index", "point_pos")
-    hourly = readings.groupBy("country_code", "psr_type", "time").agg(
-        F.min_by(F.struct("area_id", "unit_name"), order).alias("_first"),
-        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
-    )
-    return with_country(hourly, countries).select(
+    # The place within a document as one number, 21 bits each: a body has far fewer than two million series, periods or points.
+    series, period, point = (F.col(c).cast("long") for c in ("series_index", "period_index", "point_pos"))
+    placed = readings.withColumn("place", F.shiftleft(series, 42) + F.shiftleft(period, 21) + point)
+    return with_country(hours_with_first(placed, "place", ["period_start", "doc_id"]), countries).select(
         "country_id", "psr_type", "time",
         F.col("_first.area_id").alias("area_id"),
         F.col("_first.unit_name").alias("unit_name"),

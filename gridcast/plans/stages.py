@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.config import materialize, prepare_session, read_if_written, run_folder
+from gridcast.config import counted_write, materialize, prepare_session, read_if_written, run_folder
 from gridcast.operators.features import feature_matrix
 from gridcast.operators.split import chronological_split
 from gridcast.plans import clean as C
@@ -28,6 +28,7 @@ from gridcast.sources import files as FS
 from gridcast.sources import tables
 
 STAGES = ["ingestion", "processing", "training", "prediction"]
+_COUNTS = "table_name string, n_rows long"
 _MARKERS = T.StructType([T.StructField("stage", T.StringType()), T.StructField("inputs", T.StringType())])
 
 
@@ -57,6 +58,14 @@ class RunLayout:
     def models(self) -> str:
         return f"{self.root}/models"
 
+    @property
+    def moments(self) -> str:
+        return f"{self.root}/series_moments"
+
+    @property
+    def counts(self) -> str:
+        return f"{self.root}/row_counts"
+
     @property
     def winners(self) -> str:
         return f"{self.root}/winners"
@@ -102,30 +111,28 @@ def ingestion_stage(spark: SparkSession, gen: DataFrame, load: DataFrame, countr
 
 
 def processing_stage_run(spark: SparkSession, layout: RunLayout) -> DataFrame:
-    """Read the master tables back; write clean, train and test; return their row counts."""
-    master = read_master(spark, layout.master)
-    FS.write_clean_csv(C.clean_from_master(master), layout.clean)
-    wide = materialize(C.wide_table(master), "wide")
-    labelled = chronological_split(wide)
-    FS.write_wide_csv(labelled.where(F.col("split") == "train").drop("split"), layout.train)
-    FS.write_wide_csv(labelled.where(F.col("split") == "test").drop("split"), layout.test)
+    """Read the master tables back; write clean, train and test, and their row counts, which are returned."""
+    master, every = read_master(spark, layout.master), F.lit(True)
+    counts = counted_write(C.clean_from_master(master), lambda rows: FS.write_clean_csv(rows, layout.clean), clean=every)
+    labelled = chronological_split(materialize(C.wide_table(master), "wide"))
+    for split, path in (("train", layout.train), ("test", layout.test)):
+        rows = labelled.where(F.col("split") == split).drop("split")
+        counts |= counted_write(rows, lambda part: FS.write_wide_csv(part, path), **{split: every})
+    spark.createDataFrame(list(counts.items()), _COUNTS).write.mode("overwrite").parquet(layout.counts)
     return written_counts(spark, layout)
 
 
 def written_counts(spark: SparkSession, layout: RunLayout) -> DataFrame:
-    out = None
-    for name, path in (("clean", layout.clean), ("train", layout.train), ("test", layout.test)):
-        c = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("n_rows"))
-        c = c.select(F.lit(name).alias("table_name"), "n_rows")
-        out = c if out is None else out.unionByName(c)
-    return out
+    """Rows of the clean, train and test tables of a run, as counted when they were written."""
+    return spark.read.schema(_COUNTS).parquet(layout.counts)
 
 
 def training_stage_run(spark: SparkSession, layout: RunLayout) -> DataFrame:
     """Read the clean table back, fit every series and write the model table."""
     clean = FS.read_clean_csv(spark, layout.clean)
-    fm = materialize(feature_matrix(FC.series_long(clean)), "features")
-    fitted = materialize(FC.fit_models(fm), "fitted-models")
+    FC.series_moments(feature_matrix(FC.series_long(clean))).write.mode("overwrite").parquet(layout.moments)
+    moments = spark.read.schema(FC.MOMENTS_SCHEMA).parquet(layout.moments)
+    fitted = materialize(FC.models_from_moments(moments), "fitted-models")
     FS.write_models(fitted, layout.models)
     models = FS.read_models(spark, layout.models)
     # A fit that stopped before its optimum is stored and used, but listed too.
@@ -139,6 +146,15 @@ def training_stage_run(spark: SparkSession, layout: RunLayout) -> DataFrame:
     return models
 
 
+def next_hour_of_run(spark: SparkSession, run_root: str) -> DataFrame:
+    """Forecast of the hour after a run's data, by models of all its rows.
+
+    Only the moments that the training stage stored are read.
+    """
+    moments = spark.read.schema(FC.MOMENTS_SCHEMA).parquet(RunLayout(run_root.rstrip("/")).moments)
+    return FC.forecast_from_moments(moments)
+
+
 def prediction_stage_run(spark: SparkSession, layout: RunLayout) -> DataFrame:
     """Score the holdout with the stored models, name each hour's winner, write both JSON files."""
     models = FS.read_models(spark, layout.models)
@@ -218,6 +234,11 @@ def training_stage(spark: SparkSession, folder: str) -> DataFrame:
     return training_stage_run(spark, layout)
 
 
+def next_hour_after_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of the hour after the data from what the training stage stored."""
+    return next_hour_of_run(spark, _prepared(spark, folder, "training").root)
+
+
 def prediction_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Fourth stage: score the holdout with stored models and write both prediction files."""
     layout = _prepared(spark, folder, "training")

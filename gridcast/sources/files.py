@@ -34,7 +34,7 @@ def read_landed_csv_lines(spark: SparkSession, folder: str,
 
     Generation and load files have different headers, so each kind is its own
     scan with its own declared schema; files on the deny-list are skipped.
-    ``line`` sorts the lines of a file as they stand in it: by the start of
+    ``split`` and ``place`` sort the lines of a ``file`` as they stand in it: by the start of
     their split, then by their place in the task that reads the split.
     """
     root = folder.rstrip("/")
@@ -57,10 +57,8 @@ def read_landed_csv_lines(spark: SparkSession, folder: str,
         df = df.select(
             "source_file",
             F.lit(kind).alias("kind"),
-            F.struct(
-                F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("place"),
-            ).alias("line"),
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
             F.col("StartTime").alias("start_time"),
             F.col("EndTime").alias("end_time"),
             F.col("AreaID").alias("area_id"),

@@ -63,6 +63,28 @@ def test_next_hour_forecast_matches_numpy(spark):
     assert got[0].predicted == pytest.approx(b + ((x - lo) / rng) @ w, rel=1e-6)
 
 
+@pytest.mark.parametrize("n", [71, 73, 80, 400])
+def test_stored_moments_give_the_models_of_fit_rows_and_of_all_rows(spark, n):
+    times, values = make_series(n, n)
+    df = spark.createDataFrame([(3, "B16", t, v) for t, v in zip(times, values)],
+                               "country_id int, series string, time timestamp, value double")
+    moments = FC.series_moments(feature_matrix(df).repartition(3)).cache()
+    rows, _, _ = numpy_features(times, values)
+    for roles, end in ((("fit",), n - n // 5), (("fit", "holdout"), n)):
+        [model] = FC.models_from_moments(moments, roles=roles).collect()
+        assert model.n_train == max(0, end - 72)
+        if model.n_train < 2:
+            assert model.coef is None and not model.converged
+            continue
+        z = np.column_stack([np.array(rows[72:end], dtype=float), values[72:end]])
+        b, w, lo, rng, _ = fit_scaled_lasso(Moments.of(z), 1.0)
+        assert np.allclose(model.coef, w, atol=1e-6) and model.intercept == pytest.approx(b, rel=1e-6)
+        assert np.allclose(model.x_min, lo) and np.allclose(model.x_range, rng)
+    [forecast] = FC.forecast_from_moments(moments).collect()
+    assert forecast.time == T0 + dt.timedelta(hours=n) and (forecast.predicted is None) == (n < 74)
+    moments.unpersist()
+
+
 def test_predicted_winner_matches_pandas(spark):
     rng = np.random.default_rng(4)
     rows = []

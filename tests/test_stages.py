@@ -29,6 +29,9 @@ def test_resumed_run_equals_direct_prediction(spark, data_dir, scratch):
 
     counts = {r.table_name: r.n_rows for r in stages.written_counts(spark, layout).collect()}
     assert counts["train"] + counts["test"] == wide_table(master).count()
+    assert counts["clean"] == clean_from_master(master).count()
+    stored = to_pandas(stages.next_hour_of_run(spark, root))
+    assert_same_rows(stored, to_pandas(FC.forecast_next_hour(FC.series_long(clean_from_master(master)))), ["country_id", "series"])
     text = spark.read.text(layout.json_by_index).first().value
     assert len(json.loads(text)["target"]) == len(result)
     again = to_pandas(stages.run_surplus_workflow(spark, folder, root))
