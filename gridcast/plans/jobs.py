@@ -287,21 +287,16 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the master and clean tables, taken while each table is written."""
-    out = run_folder(spark, "counted")
-    is_load, counts = F.coalesce(_is_load(), F.lit(False)), {}
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        path = f"{out}/{name}"
-        counts.update(counted_write(df, lambda rows: rows.write.mode("overwrite").parquet(path), **{name: F.lit(True)}))
-        return spark.read.schema(df.schema).parquet(path)
-
-    counts |= counted_write(landed_master(*_landed(spark, folder)), lambda rows: write_master(rows, f"{out}/master"),
-                            master_load=is_load, master_generation=~is_load)
-    master = read_master(spark, f"{out}/master")
-    load, generation = written(C.clean_load(master), "clean_load"), written(C.clean_generation(master), "clean_generation")
-    written(C.clean_table(load, generation), "clean_table")
-    return spark.createDataFrame(list(counts.items()), "stage string, n_rows long")
+    """Row counts of the master and clean tables; those of the master are taken while it is written."""
+    out, is_load = run_folder(spark, "master"), F.coalesce(_is_load(), F.lit(False))
+    counts = counted_write(landed_master(*_landed(spark, folder)), lambda rows: write_master(rows, out),
+                           master_load=is_load, master_generation=~is_load)
+    master = read_master(spark, out)
+    load, generation = C.clean_load(master), C.clean_generation(master)
+    found = spark.createDataFrame(list(counts.items()), "stage string, n_rows long")
+    for stage, df in (("clean_load", load), ("clean_generation", generation), ("clean_table", C.clean_table(load, generation))):
+        found = found.unionByName(df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(stage).alias("stage"), "n_rows"))
+    return found
 
 
 # ----------------------------------------------------------------- reshaping
