@@ -15,8 +15,9 @@ CANDIDATES = [
     Kind("access", r"AKIA[A-Z0-9]{16,}+", hint="AKIA"),
     Kind("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+"),
 ]
-#: Owners from which on a value is a copied example, and different characters that a real one has at least.
-EXAMPLE_OWNERS, MIN_CHARACTERS = 3, 8
+#: Owners from which on a value is a copied example, repositories from which on two owners are enough for that
+#: and one owner's value no longer looks live, and different characters that a real one has at least.
+EXAMPLE_OWNERS, WIDE_REPOSITORIES, MIN_CHARACTERS = 3, 4, 8
 
 
 def _value(span: Column) -> Column:
@@ -28,9 +29,10 @@ def secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, candidate ``spans``, and ``all_spans`` with a verdict on each.
 
     Candidate values are hashed and counted over the whole corpus by distinct
-    ``repository`` and ``owner``. A value that many owners share is a copied
-    ``example``; one that a single owner uses, with mixed characters, looks
-    ``live``; the rest stays undecided. The verdict's span covers the value
+    ``repository`` and ``owner``. A value that many owners share, or two owners in
+    many repositories, is a copied ``example``; one that a single owner uses in
+    few repositories, with mixed characters, looks ``live``; the rest stays
+    undecided. The verdict's span covers the value
     alone. A null text counts as empty, a null owner as one owner. Rows that
     repeat a doc_id are taken for the same document.
     """
@@ -44,7 +46,9 @@ def secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
         F.count("*").alias("owners"), F.sum("repositories").alias("repositories")
     )
     mixed = F.size(F.array_distinct(F.split("value", ""))) >= MIN_CHARACTERS
-    verdict = F.when(F.col("owners") >= EXAMPLE_OWNERS, "example").when((F.col("owners") == 1) & mixed, "live")
+    wide = F.col("repositories") >= WIDE_REPOSITORIES
+    copied = (F.col("owners") >= EXAMPLE_OWNERS) | ((F.col("owners") > 1) & wide)
+    verdict = F.when(copied, "example").when((F.col("owners") == 1) & ~wide & mixed, "live")
     judged = each.join(spread, "digest").withColumn("kind", verdict).where("kind IS NOT NULL")
     start = F.col("end") - F.length("value")
     return with_added(

@@ -154,3 +154,15 @@ def test_vectors_link_as_in_brute_force(spark, monkeypatch):
     for r in got:
         assert r.n_links == sum(r.vec_id in pair for pair in linked)
         assert r.component_id == want[r.vec_id] and r.kept == (r.vec_id == r.component_id)
+
+
+def test_very_long_benchmark_items_take_little_memory():
+    import pickle
+    import random
+
+    draw = random.Random(8)
+    item = [f"w{draw.randrange(9000)}" for _ in range(20_000)]
+    index = decontaminate.LeakIndex([(1, " ".join(item)), (2, " ".join(reversed(item)))])
+    assert len(pickle.dumps(index)) < 20_000_000
+    edited = [f"new{i}" if i % 50 == 7 else word for i, word in enumerate(item)]
+    assert index.leaks(" ".join(["before"] * 9 + edited + ["after"] * 9)) == [(1, 400, 20_000)]

@@ -102,6 +102,23 @@ def test_secrets_match_plain_patterns_and_owners_decide(spark):
     assert verdicts(len(SECRET_TEXTS) - 1) == {"example"} and verdicts(2) == {"live"}
 
 
+def test_how_widely_a_secret_is_copied_decides(spark):
+    # Made-up values; each has the (owner, repository) pairs that hold it, and the verdict it should get.
+    cases = {
+        "Ab3dEf6hIj": ([("a", "1"), ("a", "2"), ("a", "2")], "live"),
+        "Bb3dEf6hIj": ([("a", str(i)) for i in range(4)], None),
+        "Cb3dEf6hIj": ([("a", "1"), ("b", "1")], None),
+        "Db3dEf6hIj": ([("a", "1"), ("a", "2"), ("b", "1"), ("b", "2")], "example"),
+        "Eb3dEf6hIj": ([("a", "1"), ("b", "1"), ("c", "1")], "example"),
+        "aaaaaaaaaa": ([("a", "1")], None),
+    }
+    rows = [(f"token={value}", *place) for value, (places, _) in cases.items() for place in places]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, owner string, repository string")
+    for r in credentials.secrets(docs, F.col("repository"), F.col("owner")).collect():
+        want = cases[rows[r.doc_id][0].removeprefix("token=")][1]
+        assert {s.kind for s in r.all_spans} == {"assign"} | ({want} if want else set())
+
+
 def passages(windows, source, min_lines, min_words):
     """Places of runs of windows (place, size, words of both lines) whose sources lie equally far away in one text."""
     found = set()
