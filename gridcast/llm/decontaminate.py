@@ -21,10 +21,13 @@ BLOCK_ITEMS = 5000
 WALKED_WORDS = 8
 #: Places of short items that are compared at a time.
 BLOCK_PLACES = 1 << 16
+#: Words in windows that are embedded at a time.
+BLOCK_WORDS = 1 << 17
 #: Random walks, samples taken from each, and positions in a sample. A window at
 #: the least similarity shares some sample with its item in over 95 % of cases.
 WALKS, SAMPLES, POSITIONS = 8, 6, 3
 ANCHOR = 3
+_TOP = np.uint64(63)  # shifts the highest bit down
 
 
 def _edits(words: int) -> int:
@@ -56,7 +59,7 @@ class LeakIndex:
             if words:
                 self.items.append((item_id, np.array([self.codes.setdefault(w, len(self.codes) + 1) for w in words])))
         random = np.random.default_rng(seed)
-        self.salts = random.integers(0, 2**64, (WALKS, 1), np.uint64)
+        self.mixed = random.integers(0, 2**64, (WALKS, len(self.codes) + 1), np.uint64)
         # Positions are sampled as shares of the walk, whose length follows the window's.
         self.sampled = np.sort(random.random((WALKS, SAMPLES, POSITIONS)), axis=2)
         places, short = defaultdict(list), defaultdict(list)
@@ -68,7 +71,7 @@ class LeakIndex:
                 continue
             for at, anchor in enumerate(self._anchors(words).tolist()):
                 places[anchor].append((len(words), at))
-            for key in self._hashes(words, np.zeros(1, np.int64), len(words))[0]:
+            for key in self._hashes(words[None, :])[0]:
                 self.buckets[key].add(i)
         self.anchors = np.array(sorted(places), np.int64)
         self.places = [sorted(set(places[a])) for a in self.anchors.tolist()]
@@ -84,30 +87,27 @@ class LeakIndex:
         runs = [codes[i : max(0, len(codes) - length + 1) + i].astype(np.int64) for i in range(length)]
         return reduce(lambda a, b: a * base + b, runs) * reduce(np.logical_and, [r > 0 for r in runs])
 
-    def _coins(self, step: int, words: np.ndarray) -> np.ndarray:
-        """0 or 1 by a hash of walk, step and word; a table of them would grow with the longest item times all words."""
-        mixed = words.astype(np.uint64) + (self.salts + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64))
-        for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
-            mixed = (mixed ^ (mixed >> np.uint64(33))) * np.uint64(factor)
-        return (mixed >> np.uint64(63)).astype(np.int64)
-
-    def _hashes(self, codes: np.ndarray, starts: np.ndarray, size: int) -> list[list[tuple]]:
-        """Bucket keys of the windows of ``size`` words that begin at ``starts``.
+    def _hashes(self, windows: np.ndarray) -> list[list[tuple]]:
+        """Bucket keys of windows of equal length.
 
         Each random walk copies the word it stands on and steps on or stays, by
         a coin that depends on the step and the word. Texts a few edits apart
-        soon walk in step again, so their copies agree in most positions. Only
-        the sampled positions of a copy are kept.
+        soon walk in step again, so their copies agree in most positions. Coins
+        are hashed from one number per walk and word; a table of them would grow
+        with the longest item times all words.
         """
+        count, size = windows.shape
         length = 2 * size  # most walks have covered their window by then
-        sampled = (self.sampled * length).astype(int)
-        at, copied = np.zeros((WALKS, len(starts)), np.int64), np.empty((*sampled.shape, len(starts)), np.int64)
-        for step in range(length):
-            word = np.where(at < size, codes[starts + np.minimum(at, size - 1)], 0)
-            places = np.nonzero(sampled == step)
-            copied[places] = word[places[0]]
-            at += self._coins(step, word)
-        keys: list[list[tuple]] = [[] for _ in starts]
+        padded = np.concatenate((windows, np.zeros((count, length), windows.dtype)), axis=1)
+        numbers = self.mixed.take(padded, axis=1).ravel()
+        own = np.arange(WALKS)[:, None] * padded.size
+        at, visited = own + np.arange(count) * padded.shape[1], np.empty((length, WALKS, count), np.int64)
+        factors = np.arange(1, 2 * length, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        for step, factor in enumerate(factors):
+            visited[step] = at
+            at += (numbers.take(at) * factor >> _TOP).view(np.int64)
+        copied = padded.ravel().take(visited[(self.sampled * length).astype(int), np.arange(WALKS)[:, None, None]] - own[:, :, None, None])
+        keys: list[list[tuple]] = [[] for _ in range(count)]
         for walk in range(WALKS):
             for s in range(SAMPLES):
                 for key, found in zip(keys, copied[walk, s].T.tolist()):
@@ -159,8 +159,8 @@ class LeakIndex:
             low, high = (first - slack).clip(0), (first + size + slack).clip(0, len(codes))
             first = first[known[high] - known[low] >= size - slack]  # else too few of its words are any item's
             padded = np.concatenate((np.zeros(size, np.int64), codes, np.zeros(size, np.int64)))
-            for part in np.array_split(first, max(1, len(first) // 4096)):
-                keys = self._hashes(padded, part + size, size)
+            for part in np.array_split(first, len(first) * size // BLOCK_WORDS + 1):
+                keys = self._hashes(padded[part[:, None] + size + np.arange(size)]) if len(part) else []
                 for start, own in zip(part.tolist(), keys):
                     for i in set().union(*(self.buckets.get(key, ()) for key in own)):
                         if best.get(i) != 0:
