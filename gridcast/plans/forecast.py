@@ -14,13 +14,15 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast import schemas
 from gridcast.config import materialize, ship_library
 from gridcast.energy import GREEN10, MODEL_SERIES
-from gridcast.operators.features import (N_LAGS, SERIES_KEYS, feature_matrix, linear_score,
+from gridcast.functions.calendar import fourier_terms
+from gridcast.functions.time import add_hours, hours_between
+from gridcast.operators.features import (N_LAGS, SERIES_KEYS, feature_matrix, lag_array, linear_score,
                                          next_row_features, scaled)
 from gridcast.operators.lasso import Moments, fit_scaled_lasso
 from gridcast.operators.rank import largest_per_time
@@ -169,6 +171,24 @@ def forecast_next_hour(series: DataFrame, alpha: float = ALPHA) -> DataFrame:
     return forecast_from_moments(materialize(series_moments(feature_matrix(series)), "series-moments"), alpha)
 
 
+def one_step_after(series: DataFrame, after: Column, models: DataFrame) -> DataFrame:
+    """One-step predictions of all rows later than ``after``, each from the actual values before it.
+
+    ``series`` has a row for every hour. The models and their week and day
+    periods stay as they were fitted; series without one are left out. Only the
+    predicted hours and the ``N_LAGS`` before them are sorted.
+    """
+    starts = series.groupBy(*SERIES_KEYS).agg(F.min("time").alias("starts"))
+    recent = series.where(F.col("time") > add_hours(after, -N_LAGS))
+    lags = lag_array("value", Window.partitionBy(*SERIES_KEYS).orderBy("time"))
+    rows = recent.withColumn("_lags", lags).where(F.col("time") > after).join(starts, SERIES_KEYS).join(
+        models.select(*SERIES_KEYS, "week_period", "day_period"), SERIES_KEYS)
+    terms = fourier_terms(F.weekofyear("time"), F.col("week_period"), F.dayofmonth("time"), F.col("day_period"))
+    trend = (hours_between("starts", "time") + 1).cast("double")
+    features = rows.select(*SERIES_KEYS, "time", F.concat(F.array(trend, *terms), F.col("_lags")).alias("features"))
+    return score(features, models).select(*SERIES_KEYS, "time", "predicted")
+
+
 def assemble_predictions(predictions: DataFrame, value: str = "predicted",
                          names: list[str] = MODEL_SERIES) -> DataFrame:
     """One row per (country_id, time) with one column per series (null where absent)."""
@@ -203,6 +223,6 @@ def models_and_backtest(clean: DataFrame, alpha: float = ALPHA) -> tuple[DataFra
 
 __all__ = [
     "N_LAGS", "series_long", "series_moments", "models_from_moments", "fit_models", "score", "backtest", "holdout_rmse",
-    "forecast_from_moments", "forecast_next_hour",
+    "forecast_from_moments", "forecast_next_hour", "one_step_after",
     "assemble_predictions", "predicted_surplus", "predicted_winner", "models_and_backtest",
 ]

@@ -34,13 +34,18 @@ def csv_master(lines: DataFrame, countries: DataFrame) -> DataFrame:
     return master_rows(lines.withColumn("psr_type", kind), countries, order="place", within=["file", "split"])
 
 
-def document_hour_readings(points: DataFrame) -> DataFrame:
-    """Document points as readings keyed by ceiling hour, with their document-order sort key.
+def document_readings(points: DataFrame) -> DataFrame:
+    """Generation and load points of documents as readings.
 
     Generation series without a production type are dropped.
     """
     gen = xml.generation_readings(points).where(F.col("psr_type").isNotNull())
-    return gen.unionByName(xml.load_readings(points)).select(
+    return gen.unionByName(xml.load_readings(points))
+
+
+def document_hour_readings(points: DataFrame) -> DataFrame:
+    """Readings of documents keyed by ceiling hour, with their document-order sort key."""
+    return document_readings(points).select(
         "doc_id", "country_code", "psr_type", ceil_hour("end_time").alias("time"),
         "period_start", "series_index", "period_index", "point_pos", "area_id", "unit_name", "quantity",
     )
@@ -63,14 +68,18 @@ def hourly_master_from_readings(readings: DataFrame, countries: DataFrame) -> Da
     )
 
 
+def latest_points(docs: DataFrame) -> DataFrame:
+    """Every point of the latest fetch of each request."""
+    return xml.document_points(xml.parse_bodies(xml.spread(xml.latest_fetches(docs), scan=docs)))
+
+
 def document_master(docs: DataFrame, countries: DataFrame) -> DataFrame:
     """Raw market documents to hourly master rows.
 
     Only the latest fetch of each request counts; every period of every series
     is read.
     """
-    points = xml.document_points(xml.parse_bodies(xml.spread(xml.latest_fetches(docs), scan=docs)))
-    return hourly_master_from_readings(document_hour_readings(points), countries)
+    return hourly_master_from_readings(document_hour_readings(latest_points(docs)), countries)
 
 
 def write_master(master: DataFrame, folder: str) -> tuple[str, str]:

@@ -34,13 +34,13 @@ def read_control_areas(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.CONTROL_AREAS).parquet(_path(folder, "control_areas"))
 
 
-def read_gen_points(spark: SparkSession, folder: str) -> DataFrame:
-    df = spark.read.schema(schemas.GEN_POINTS).parquet(_path(folder, "gen_points"))
+def read_gen_points(spark: SparkSession, folder: str, name: str = "gen_points") -> DataFrame:
+    df = spark.read.schema(schemas.GEN_POINTS).parquet(_path(folder, name))
     return nan_to_null(df, "quantity")
 
 
-def read_load_points(spark: SparkSession, folder: str) -> DataFrame:
-    df = spark.read.schema(schemas.LOAD_POINTS).parquet(_path(folder, "load_points"))
+def read_load_points(spark: SparkSession, folder: str, name: str = "load_points") -> DataFrame:
+    df = spark.read.schema(schemas.LOAD_POINTS).parquet(_path(folder, name))
     return nan_to_null(df, "load")
 
 
