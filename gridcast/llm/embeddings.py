@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from gridcast.config import materialize, ship_library
 from gridcast.llm.components import connected_components
 
-PIVOTS = 24
-#: Vectors of one cell that are compared at a time; larger cells are cut into blocks of about this size.
+#: Vectors that are compared at a time: one in so many is a pivot, and larger cells are cut into blocks of about this size.
 BLOCK = 3000
+#: Pivots are rarer where there would be more than this; every task holds all of them.
+MOST_PIVOTS = 2000
 
 
 def _unit(rows: pd.Series) -> np.ndarray:
@@ -45,14 +46,12 @@ def _compare(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     rows = rows.sort_values("first_id", kind="stable")
     vectors, home = _unit(rows["embedding"]), rows["home"].to_numpy()
     side, copies = rows["side"].to_numpy(), rows["copies"].to_numpy()
-    crossing = rows["high"].iloc[0] != rows["low"].iloc[0]
-    linked = np.empty((len(rows), len(rows)), bool)
-    for at in range(0, len(rows), 512):
-        part = slice(at, at + 512)
-        linked[part] = vectors[part] @ vectors.T >= threshold
-        linked[part] &= home[part, None] | home
-        if crossing:  # pairs within one block are compared by themselves
-            linked[part] &= side[part, None] != side
+    low, high = side == rows["low"].iloc[0], side == rows["high"].iloc[0]
+    linked, others = np.zeros((len(rows), len(rows)), bool), np.flatnonzero(high)
+    for part in np.array_split(np.flatnonzero(low), low.sum() // 512 + 1):
+        near = (vectors[part] @ vectors[others].T >= threshold) & (home[part, None] | home[others])
+        linked[np.ix_(part, others)] |= near
+        linked[np.ix_(others, part)] |= near.T
     np.fill_diagonal(linked, False)
     links = linked @ copies.astype(np.float64) if len(rows) < 256 else np.concatenate(
         [linked[at : at + 512] @ copies.astype(np.float64) for at in range(0, len(rows), 512)])
@@ -85,6 +84,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     Equal vectors are counted before anything is compared, so copies never meet
     in pairs. Each comparison returns link counts and one link per vector, not
     its pairs, so large groups stay linear in what they return.
+
+    Every label has pivots of its own, in number with its vectors, so a label
+    that fits one comparison is not split at all.
     """
     spark = vectors.sparkSession
     ship_library(spark)
@@ -98,16 +100,17 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     distinct = rows.join(firsts, (F.col("vec_id") == F.col("first_id")) & (rows["same"] == firsts["same"])).select(
         "first_id", "copies", "label", F.size("embedding").alias("width"), "embedding"
     )
-    pivots = [
-        (r["width"], r["embedding"])
-        for r in distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(PIVOTS).select("width", "embedding").collect()
-    ]
+    one_in = max(BLOCK, math.ceil(firsts.count() / MOST_PIVOTS))
+    chosen = distinct.where(F.pmod(F.xxhash64("first_id"), F.lit(one_in)) == 0).orderBy("first_id")
+    pivots: dict[tuple, list] = {}
+    for r in chosen.select(F.col("label").cast("string"), "width", "embedding").collect():
+        pivots.setdefault((r["label"], r["width"]), []).append(r["embedding"])
     radius = math.sqrt(max(0.0, 2 - 2 * threshold))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for width, own in batch.groupby("width"):
-                centers = [p for w, p in pivots if w == width] or [[1.0] + [0.0] * (width - 1)]
+            for (label, width), own in batch.groupby(["label", "width"]):
+                centers = pivots.get((label, width)) or [[1.0] + [0.0] * (width - 1)]
                 home, visits = _cells(_unit(own["embedding"]), _unit(pd.Series(centers)), radius)
                 visits[np.arange(len(home)), home] = True
                 row, cell = np.nonzero(visits)
@@ -117,12 +120,19 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     placed = distinct.select("first_id", "copies", F.col("label").cast("string"), "width", F.col("embedding").cast("array<double>"))
     placed = materialize(placed.mapInPandas(place, kinds + ", cell long, home boolean"), "vector-cells")
     cell = ["label", "width", "cell"]
-    blocks = placed.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    side = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
+    at_home, visiting = F.count_if("home"), F.count_if(~F.col("home"))
+    blocks = placed.groupBy(*cell).agg(
+        F.when(F.count("*") <= BLOCK, 1).otherwise(F.greatest(F.lit(1), F.ceil(at_home / BLOCK))).cast("int").alias("homes"),
+        F.when(F.count("*") <= BLOCK, 0).otherwise(F.ceil(visiting / BLOCK)).cast("int").alias("visits"),
+    )
+    # Visitors of a large cell have blocks of their own, which only meet those of the vectors at home there.
+    guest = ~F.col("home") & (F.col("visits") > 0)
+    spread = F.xxhash64("first_id", F.lit("block"))
+    side = F.when(guest, F.col("homes") + F.pmod(spread, F.greatest("visits", F.lit(1)))).otherwise(F.pmod(spread, "homes")).cast("int")
+    met = F.when(guest, F.col("homes")).otherwise(F.col("homes") + F.col("visits"))
     paired = (
-        placed.join(blocks, cell).withColumn("side", side)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other")).drop("other", "blocks")
+        placed.join(blocks, cell).withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+        .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other")).drop("other", "homes", "visits")
     )
     found = materialize(
         paired.groupBy(*cell, "low", "high").applyInPandas(lambda part: _compare(part, threshold), "first_id long, links long, lowest long"),
