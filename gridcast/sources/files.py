@@ -23,9 +23,14 @@ DEFAULT_DENY_LIST = ["test.csv", "master_gen.csv", "master_load.csv"]
 
 
 def _series_name(path: Column) -> Column:
-    """Landed file name of a row: the file itself, or the dataset folder (``name`` or ``column=name``) holding part files."""
-    folder = F.regexp_extract(path, r"([^/=]+)/part-[^/]*$", 1)
-    return F.when(folder != "", folder).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
+    """Landed file name of a row: the file itself, or the dataset folder (``name`` or ``column=name``) holding part files.
+
+    It is taken for every line, so by plain text functions: a pattern searched from every place of a long path takes far
+    longer than the line itself.
+    """
+    name = F.substring_index(path, "/", -1)
+    folder = F.substring_index(F.substring_index(F.substring_index(path, "/", -2), "/", 1), "=", -1)
+    return F.when(name.startswith("part-") & (folder != ""), folder).otherwise(name)
 
 
 def read_landed_csv_lines(spark: SparkSession, folder: str,
@@ -48,16 +53,15 @@ def read_landed_csv_lines(spark: SparkSession, folder: str,
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             continue
-        df = (
-            raw.withColumn("source_file", _series_name(F.col("_metadata.file_path")))
-            .where(~F.col("source_file").isin(deny))
-            .where(F.col("source_file").contains(kind))
-        )
+        # One name or none: a filter on the name would work it out again for each of its conditions.
+        name = F.filter(F.array(_series_name(F.col("_metadata.file_path"))), lambda n: ~n.isin(deny) & n.contains(kind))
+        df = raw.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                        F.explode(name).alias("source_file"))
         value = "quantity" if kind == "gen" else "Load"
         df = df.select(
             "source_file",
             F.lit(kind).alias("kind"),
-            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+            "file", "split",
             F.monotonically_increasing_id().alias("place"),
             F.col("StartTime").alias("start_time"),
             F.col("EndTime").alias("end_time"),

@@ -110,6 +110,17 @@ def test_landed_csv_folder_reads_by_name_and_skips_deny_list(spark, scratch):
     assert rows[0].end_time == dt.datetime(2022, 1, 1, 0, 15)
 
 
+def test_names_of_csv_lines_need_no_pattern_search(spark, scratch):
+    # made-up landed files for the test: one plain, one of two part files, one to skip
+    for name in ("load_NL.csv", "source_file=load_DE.csv/part-0.csv", "source_file=load_DE.csv/part-1.csv", "master_load.csv/part-0.csv"):
+        os.makedirs(os.path.dirname(os.path.join(scratch, name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write("StartTime,EndTime,AreaID,UnitName,Load\n2022-01-01T00:00+00:00Z,2022-01-01T01:00+00:00Z,A2,MAW,1.0\n")
+    lines = FS.read_landed_csv_lines(spark, scratch)
+    assert sorted(r.source_file for r in lines.collect()) == ["load_DE.csv", "load_DE.csv", "load_NL.csv"]
+    assert "regexp" not in lines._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_landed_csv_folder_with_generation_files_only(spark, scratch):
     # a made-up landed file for the test
     with open(os.path.join(scratch, "gen_NL_B01.csv"), "w") as fh:
