@@ -216,8 +216,9 @@ def start_document_ingest(doc_stream: DataFrame, countries: DataFrame, store: st
     fetch_log, reading_log, master_log = f"{store}/fetches", f"{store}/readings", f"{store}/master"
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        docs = batch.persist()
-        readings = document_hour_readings(xml.document_points(xml.parse_bodies(docs))).withColumn(
+        # Bodies are read once, to parse them, and never cached: unpacked they are many times as large as their files.
+        docs = batch.drop("body")
+        readings = document_hour_readings(xml.document_points(xml.parse_bodies(xml.spread(batch)))).withColumn(
             "month", F.trunc("time", "month"))
         readings.write.mode("overwrite").partitionBy("country_code", "month").parquet(f"{reading_log}/epoch={epoch}")
         spans = spark.read.schema(readings.schema).parquet(f"{reading_log}/epoch={epoch}").groupBy("doc_id").agg(
@@ -227,7 +228,6 @@ def start_document_ingest(doc_stream: DataFrame, countries: DataFrame, store: st
         _write_epoch(fetched, fetch_log, epoch)
         # Countries of this batch's documents; a request and its earlier fetches share one country.
         countries_touched = [r.country_code for r in docs.select("country_code").distinct().collect()]
-        docs.unpersist()
         fetches = spark.read.schema(fetch_schema).parquet(fetch_log)
         batch_requests = spark.read.schema(fetch_schema).parquet(f"{fetch_log}/epoch={epoch}").select(*xml.REQUEST_KEY).distinct()
         touched_docs = fetches.join(batch_requests, xml.REQUEST_KEY, "left_semi")
