@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcast import schemas
-from gridcast.config import read_if_written
+from gridcast.config import materialize, read_if_written
 from gridcast.functions.time import ceil_hour, parse_landed_time
 from gridcast.operators.lookup import file_country_code, with_country
 from gridcast.operators.rollup import normalize_load
@@ -172,7 +172,7 @@ def start_observed_winner(gen_stream: DataFrame, load_stream: DataFrame, countri
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         _write_epoch(_as_master(batch, countries), master_log, epoch)
-        master = read_master_log(spark, master_log)
+        master = materialize(read_master_log(spark, master_log), "stream-master")  # merged once: bounds, keys and rows are read apart
         fresh = C.observed_winner(C.clean_from_master(master))
         current = read_log(spark, winner_log, ["time"], WINNER_LOG_DDL, before=epoch)
         changed = fresh.alias("n").join(current.alias("o"), "time", "full_outer").where(
