@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.energy import GREEN10
 from gridcast.plans import jobs
+from gridcast.plans.master import csv_master
 from gridcast.sources import files as FS
 from gridcast.sources import tables
 from tests.helpers import assert_same_rows, to_pandas
@@ -146,6 +147,19 @@ def test_master_from_csv_folder_equals_master_from_tables(spark, data_dir, scrat
     assert_same_rows(got, to_pandas(jobs.landed_files_to_master(spark, folder)), ["country_id", "psr_type", "time"])
 
 
+def test_master_from_part_files_names_lines_without_patterns(spark, scratch):
+    # made-up landed part files for the test
+    for k, area in enumerate(["A1", "A2"]):
+        os.makedirs(f"{scratch}/source_file=load_DE.csv", exist_ok=True)
+        with open(f"{scratch}/source_file=load_DE.csv/part-{k}.csv", "w") as fh:
+            fh.write(f"StartTime,EndTime,AreaID,UnitName,Load\n2022-01-01T00:00+00:00Z,2022-01-01T01:00+00:00Z,{area},MAW,1.5\n")
+    countries = spark.createDataFrame([("DE", 2, "Z")], "country_code string, country_id int, zone_area string")
+    master = csv_master(FS.read_landed_csv_lines(spark, scratch), countries)
+    assert [(r.country_id, r.psr_type, r.area_id, r.quantity) for r in master.collect()] == [(2, "All", "A1", 3.0)]
+    plan = master._jdf.queryExecution().optimizedPlan().toString()
+    assert "part-[" not in plan  # only the short file name is searched, for its country
+
+
 def test_row_index_keeps_every_row_when_partitions_are_tiny(spark):
     df = spark.range(0, 300_000, 1, 9).withColumn("k", F.xxhash64("id") % 5000)
     name, old = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
