@@ -23,24 +23,32 @@ DEFAULT_DENY_LIST = ["test.csv", "master_gen.csv", "master_load.csv"]
 
 
 def _series_name(path: Column) -> Column:
-    """Landed file name of a row: the file itself, or the dataset folder (``name`` or ``column=name``) holding part files.
-
-    It is taken for every line, so by plain text functions: a pattern searched from every place of a long path takes far
-    longer than the line itself.
-    """
+    """Landed file name of a path: the file itself, or the dataset folder (``name`` or ``column=name``) holding part files."""
     name = F.substring_index(path, "/", -1)
     folder = F.substring_index(F.substring_index(F.substring_index(path, "/", -2), "/", 1), "=", -1)
     return F.when(name.startswith("part-") & (folder != ""), folder).otherwise(name)
 
 
+def _numbered_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Files of a folder by ``path``: their landed name and their number in path order.
+
+    Only the list of files is read, not what they hold; so all names fit in one window.
+    """
+    path = F.col("_metadata.file_path")
+    listed = spark.read.format("binaryFile").load(pattern).select(path.alias("path"), _series_name(path).alias("source_file"))
+    return listed.withColumn("file", F.row_number().over(Window.orderBy("path")))
+
+
 def read_landed_csv_lines(spark: SparkSession, folder: str,
                           deny: list[str] = DEFAULT_DENY_LIST) -> DataFrame:
     """Lines of landed per-series CSV files whose name contains 'gen' or 'load', times as text.
 
     Generation and load files have different headers, so each kind is its own
     scan with its own declared schema; files on the deny-list are skipped.
-    ``split`` and ``place`` sort the lines of a ``file`` as they stand in it: by the start of
-    their split, then by their place in the task that reads the split.
+    ``file``, ``split`` and ``place`` are numbers that sort the lines as they stand in the files: by
+    path, by the start of their split, then by their place in the task that reads the split.
+    Names are worked out once for each file and joined to its lines: text functions
+    on the path of every line take longer than reading the line.
     """
     root = folder.rstrip("/")
     out = None
@@ -53,15 +61,14 @@ def read_landed_csv_lines(spark: SparkSession, folder: str,
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             continue
-        # One name or none: a filter on the name would work it out again for each of its conditions.
-        name = F.filter(F.array(_series_name(F.col("_metadata.file_path"))), lambda n: ~n.isin(deny) & n.contains(kind))
-        df = raw.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-                        F.explode(name).alias("source_file"))
+        # Chosen after they are numbered: Spark would repeat an earlier filter on names for the path of every line.
+        name = F.col("source_file")
+        files = _numbered_files(spark, f"{root}/*{{gen,load}}*").where(~name.isin(deny) & name.contains(kind))
         value = "quantity" if kind == "gen" else "Load"
-        df = df.select(
-            "source_file",
+        df = raw.select(
             F.lit(kind).alias("kind"),
-            "file", "split",
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             F.col("StartTime").alias("start_time"),
             F.col("EndTime").alias("end_time"),
@@ -69,7 +76,7 @@ def read_landed_csv_lines(spark: SparkSession, folder: str,
             F.col("UnitName").alias("unit_name"),
             (F.col("PsrType") if kind == "gen" else F.lit(None).cast("string")).alias("psr_type"),
             F.col(value).alias("quantity"),
-        )
+        ).join(F.broadcast(files), "path").drop("path")
         out = df if out is None else out.unionByName(df)
     if out is None:
         raise FileNotFoundError(f"no landed generation or load files in {folder}")

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -122,6 +123,20 @@ def test_names_of_csv_lines_need_no_pattern_search(spark, scratch):
     assert "regexp" not in lines._jdf.queryExecution().optimizedPlan().toString().lower()
 
 
+def test_names_of_csv_lines_are_found_once_a_file(spark, scratch):
+    # made-up landed part files for the test
+    for name, area in (("load_NL.csv/part-1.csv", "A3"), ("load_DE.csv/part-1.csv", "A2"), ("load_DE.csv/part-0.csv", "A1")):
+        os.makedirs(os.path.dirname(os.path.join(scratch, name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(f"StartTime,EndTime,AreaID,UnitName,Load\n2022-01-01T00:00+00:00Z,2022-01-01T01:00+00:00Z,{area},MAW,1.0\n")
+    lines = FS.read_landed_csv_lines(spark, scratch)
+    assert [(r.source_file, r.area_id) for r in lines.orderBy("file").collect()] == [
+        ("load_DE.csv", "A1"), ("load_DE.csv", "A2"), ("load_NL.csv", "A3")]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    above = re.findall(r"(.*?)Relation \[[^\]]*\] (\w+)", plan, re.S)  # what is worked out on the rows of each relation
+    assert {source for work, source in above if "substring_index" in work} == {"binaryFile"}
+
+
 def test_landed_csv_folder_with_generation_files_only(spark, scratch):
     # a made-up landed file for the test
     with open(os.path.join(scratch, "gen_NL_B01.csv"), "w") as fh:
